@@ -42,3 +42,9 @@ def row_counts(frames: Mapping[str, DataFrame], label: str, count: str) -> DataF
 def with_largest(rows: DataFrame, column: str) -> DataFrame:
     """The rows that hold the largest value of a column, all ties kept."""
     return rows.where(F.col(column) == rows.agg(F.max(column)).scalar())
+
+
+def within_range_of(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
+    """The rows between `other`'s least and greatest `column`, so that a scan can skip old files."""
+    low, high = other.agg(F.min(column), F.max(column)).first()
+    return rows.where(F.col(column).between(low, high))

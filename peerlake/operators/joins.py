@@ -34,6 +34,11 @@ def lookup(
     )
 
 
+def matching(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose `on` columns occur in `other`. A key may be hot on either side."""
+    return lookup(rows, other.select(*on).distinct(), on, "left_semi")
+
+
 def mark_found(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add `flag`, which is never null: whether the row matches one of the distinct `keys`."""
     found = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left")

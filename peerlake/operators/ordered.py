@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -128,7 +128,12 @@ class OrderedGroups:
         return summaries.select("_group", SLICE, *carries)
 
 
-def _preceding(partition: list[str], order: list[str]):
+def min_slice_rows(spark: SparkSession) -> int:
+    """The number of rows that is never too much for one task."""
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+
+
+def _preceding(partition: list[str], order: list[str]) -> WindowSpec:
     window = Window.partitionBy(*partition).orderBy(*order)
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -137,8 +142,7 @@ def _choose_cuts(positions: DataFrame, size: int) -> list[dict]:
     """Positions that cut every large group into slices of a fraction of a shuffle partition."""
     spark = positions.sparkSession
     slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))
-    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    slice_rows = max(min_rows, size // slices)
+    slice_rows = max(min_slice_rows(spark), size // slices)
     if size <= slice_rows:
         return []
     spacing = min(SAMPLES_PER_SLICE, slice_rows)

@@ -1,0 +1,88 @@
+"""Setting up a programme's data from delimited files alone."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from peerlake.operators.frames import stack
+from peerlake.operators.joins import mark_found
+from peerlake.plans.exporting import current_exports, export_tables
+from peerlake.plans.importing import (
+    BAD_RECORDS,
+    FILE_LOG,
+    LINE,
+    Delivery,
+    first_lines,
+    typed_records,
+)
+from peerlake.plans.loading import load_tables
+from peerlake.schema import RECORD_TABLES
+from peerlake.session import concurrently
+from peerlake.sources.delimited import DelimitedTable, read_import_lines
+from peerlake.sources.files import Location
+from peerlake.sources.scratch import materialize, scratch_scope
+from peerlake.sources.store import Store
+from peerlake.sources.tables import Source, Tables, open_tables
+
+REPEATED_RECORDS = "repeated_records"
+
+
+def bootstrap_from_files(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    export_folder: str | None = None,
+    delimiter: str = ",",
+) -> DataFrame:
+    """Import files, enforce all integrity rules, store the ten tables and export them again.
+
+    The source holds an `import_lines` inbox, an export, or files named `<table>*.csv` that use
+    `delimiter`. Of a table's records with one key, the first by file name and line counts. The
+    store also gets the verdict on each file and the bad, repeated and rejected records. Returns
+    how many records of each table met which fate.
+    """
+    store = Store(spark, target)
+    with scratch_scope(spark):
+        delivery = Delivery(_delivered_lines(spark, source, delimiter))
+        records = materialize(_mark_first_of_key(delivery.imported_records()), "fit_for")
+        firsts = records.where("is_first")
+        raw = {table: typed_records(firsts, spec) for table, spec in RECORD_TABLES.items()}
+        load = load_tables(Tables(spark, raw), store)
+        repeated = records.where("NOT is_first").selectExpr("fit_for AS table_name", *LINE, "fields")
+        quarantine = {BAD_RECORDS: delivery.bad_records(), REPEATED_RECORDS: repeated}
+        store.commit(replace={**load.tables(), FILE_LOG: delivery.files, **quarantine})
+    export_tables(Tables(spark, store.files), RECORD_TABLES, export_folder)
+
+    repeats = store.read(REPEATED_RECORDS).groupBy("table_name").agg(F.count("*").alias("repeated_keys"))
+    return (
+        load.counts(spark)
+        .join(repeats, "table_name", "left")
+        .fillna(0)
+        .withColumn("rows_parsed", F.expr("repeated_keys + rows_rejected + rows_loaded"))
+        .select("table_name", "rows_parsed", "repeated_keys", "rows_rejected", "rows_loaded")
+    )
+
+
+def _delivered_lines(spark: SparkSession, source: Source, delimiter: str) -> DataFrame:
+    tables = open_tables(spark, source)
+    if "import_lines" in tables.contents or tables is source:
+        return tables.import_lines
+    deliveries = current_exports(spark, source).values() or [
+        DelimitedTable(table, f"{source}/{table}*.csv", delimiter)
+        for table in RECORD_TABLES
+        if Location(spark, source).names(f"{table}*.csv")
+    ]
+    if not deliveries:
+        raise FileNotFoundError(f"no import_lines, export or <table>*.csv in {source}")
+    reads = [partial(read_import_lines, spark, d.path, d.table, d.delimiter) for d in deliveries]
+    return stack(concurrently(spark, reads))
+
+
+def _mark_first_of_key(records: DataFrame) -> DataFrame:
+    """Add `is_first`. Numeric keys are compared as numbers, so "007" repeats "7"."""
+    numbered = [table for table, spec in RECORD_TABLES.items() if spec.key == "id"]
+    text = F.col("fields")[0]
+    key = F.when(F.col("fit_for").isin(numbered), text.cast("bigint").cast("string")).otherwise(text)
+    firsts = first_lines(records.withColumn("key", key), ["fit_for", "key"])
+    return mark_found(records, firsts.select(*LINE), "is_first")

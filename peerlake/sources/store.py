@@ -17,6 +17,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerlake.operators.frames import local_frame
 from peerlake.session import concurrently
 from peerlake.sources.files import Location
 from peerlake.sources.scratch import new_folder
@@ -42,6 +43,8 @@ class Files:
             rows = spark.read.schema(schema).parquet(*paths)
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
+        if not self.paths:
+            return local_frame(spark, [], self.schema)
         if not self.key or len(self.paths) == 1:
             return scan(self.schema, self.paths)
         versions = scan(f"{self.schema}, {_VERSION} int", self.paths)
@@ -82,6 +85,12 @@ class Store:
         """A table's current rows. `matching` narrows them to some values of key columns."""
         return self.files[table].read(self.spark, matching)
 
+    def get(self, table: str, schema: str, matching: DataFrame | None = None) -> DataFrame:
+        """Like `read`, but a table that was never written has no rows and the given schema."""
+        if table in self:
+            return self.read(table, matching)
+        return Files(schema, []).read(self.spark)
+
     def new_path(self, table: str) -> str:
         """An unused folder for data of the next version."""
         return f"{self.folder}/{table}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
