@@ -44,6 +44,7 @@ def attendance_habit_clusters(
     stages = [
         VectorAssembler(inputCols=FEATURES, outputCol="unscaled"),
         StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
-        KMeans(k=clusters, seed=1, tol=0.01, predictionCol="cluster_id"),
+        # The block solver fails when there are fewer distinct habits than clusters.
+        KMeans(k=clusters, seed=1, tol=0.01, solver="row", predictionCol="cluster_id"),
     ]
     return Pipeline(stages=stages).fit(habits).transform(habits).select(*habits.columns, "cluster_id")
