@@ -23,11 +23,13 @@ from peerlake.maintenance.batch import (
     DELETIONS,
     DOOR,
     FRIEND,
+    LIFECYCLE,
     REGISTER,
     REVIEW,
     Batch,
     is_accepted,
 )
+from peerlake.maintenance.checks import checks_named_by
 from peerlake.maintenance.edges import EDGE_TABLES
 from peerlake.maintenance.ledger import credit, with_new_starts
 from peerlake.maintenance.reviews import judge_starts
@@ -69,7 +71,7 @@ def record_check_lifecycle(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
     """Record reviews, automated tests and awards together, each call seeing the earlier ones."""
-    calls = _outcomes(spark, source, target, REVIEW, AUTO_TEST, AWARD)
+    calls = _outcomes(spark, source, target, *LIFECYCLE)
     return calls.selectExpr("seq", "kind", "outcome", "recorded_check_id AS check_id", "new_id")
 
 
@@ -134,8 +136,8 @@ def accrue_points(spark: SparkSession, source: Source, target: str | None = None
     tables = Tables(spark, store.files | {"checks": stack([store.read("checks"), promised])})
     with scratch_scope(spark):
         batch = Batch(tables, unseen(starts, store, CREDITED_STARTS, JOURNAL, QUARANTINE))
-        accepted = judge_starts(batch).where(is_accepted()).select(*WRITE_REQUESTS.columns)
-        credited = store.write(CREDITED_STARTS, accepted)
+        judged = judge_starts(batch, checks_named_by(batch.requests, batch.stored("checks")))
+        credited = store.write(CREDITED_STARTS, judged.where(is_accepted()).select(*starts.columns))
     store.commit(
         replace={"points_ledger": credit(tables.points_ledger, credited.read(spark))},
         append={CREDITED_STARTS: credited},

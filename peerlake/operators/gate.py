@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from peerlake.operators.frames import filled, local_frame, stack
+from peerlake.operators.frames import local_frame, stack
 from peerlake.operators.kernels import (
     NEW_DAY,
     NO_SWIPE,
@@ -32,11 +32,16 @@ from peerlake.sources.scratch import materialize
 GUESSES_PER_PASS = 4
 _FIRST_GUESSES = [NEW_DAY, (1, NO_SWIPE, NO_SWIPE)]
 
+_STATE_TYPE = "struct<inside: bigint, latest_entry: bigint, latest_exit: bigint>"
+
 
 def gate_state(inside: Column, latest_entry: Column, latest_exit: Column) -> Column:
     """The `opening` column that `judge_swipes` takes. A null time means no such swipe yet."""
-    times = [F.coalesce(time, F.lit(NO_SWIPE)) for time in (latest_entry, latest_exit)]
-    return F.array(inside.cast("bigint"), *times).alias("opening")
+    return F.struct(
+        inside.cast("bigint").alias("inside"),
+        F.coalesce(latest_entry, F.lit(NO_SWIPE)).alias("latest_entry"),
+        F.coalesce(latest_exit, F.lit(NO_SWIPE)).alias("latest_exit"),
+    ).alias("opening")
 
 
 def state_after_all() -> Column:
@@ -67,24 +72,20 @@ def judge_swipes(
         openings: The `badge`, `event_date` and `opening` state of days that have begun already.
     """
     judged = F.lit(True) if judged is None else judged
-    day = F.zeroifnull(F.unix_date("event_date"))
     shares_day = judged & F.col("event_date").isNotNull()
-    rows = swipes.withColumns(
-        {"_day": day, "_alone": F.when(shares_day, NO_SWIPE).otherwise(F.col(order))}
-    )
-    days = OrderedGroups(rows, [*badge, "_day", "_alone"], [order])
+    rows = swipes.withColumn("_alone", F.when(shares_day, NO_SWIPE).otherwise(F.col(order)))
+    days = OrderedGroups(rows, [*badge, "event_date", "_alone"], [order])
     if days.has_crowded_position:
         rows = rows.distinct()
-    rows = rows.withColumn("opening", F.lit(None).cast("array<bigint>"))
+    rows = rows.withColumn("opening", F.lit(None).cast(_STATE_TYPE))
     if openings is not None:
         # An opening has no place in the order of arrival, so it sorts first in its day.
-        begun = filled(openings, "event_date").withColumns({"_day": day, "_alone": F.lit(NO_SWIPE)})
-        rows = stack([rows, begun])
+        rows = stack([rows, openings.withColumn("_alone", F.lit(NO_SWIPE))])
     rows = days.with_slice(rows)
     if days.has_cuts:
         restated = days.is_cut() & F.col("opening").isNotNull()
         rows = stack([rows.where(~restated), _slice_openings(rows, days, order)])
-    verdicts = _fold(rows, [*days.group, SLICE], order, swipes.columns)
+    verdicts = _fold(rows, [SLICE, *days.group], order, swipes.columns)
     return verdicts.withColumn("reason", F.when(judged, F.col("reason")))
 
 
@@ -120,7 +121,7 @@ def _slice_openings(rows: DataFrame, days: OrderedGroups, order: str) -> DataFra
     extends that chain, and two or three usually complete it, because a fold soon forgets how it
     began. Only a few numbers per slice are collected.
     """
-    keys = [*days.group, SLICE]
+    keys = [SLICE, *days.group]
     cut = materialize(
         rows.where(days.is_cut()).select(*keys, order, "time_us", "direction", "opening")
     )
@@ -138,13 +139,13 @@ def _describe_slices(cut: DataFrame, group: list[str]) -> list[list[_Slice]]:
     summaries = cut.groupBy(F.struct(*group).alias("day"), SLICE).agg(
         F.coalesce(F.max(F.when(is_entry, time)), F.lit(NO_SWIPE)),
         F.coalesce(F.max(F.when(~is_entry, time)), F.lit(NO_SWIPE)),
-        *[F.coalesce(F.max(F.col("opening")[i]), F.lit(value)) for i, value in enumerate(NEW_DAY)],
+        F.max("opening"),
     )
     chains = defaultdict(list)
     in_order = sorted(summaries.collect(), key=lambda summary: summary[SLICE])
-    for day, number, latest_entry, latest_other, *opening in in_order:
+    for day, number, latest_entry, latest_other, opening in in_order:
         keys = {**day.asDict(), SLICE: number}
-        chains[day].append(_Slice(keys, latest_entry, latest_other, tuple(opening)))
+        chains[day].append(_Slice(keys, latest_entry, latest_other, tuple(opening or NEW_DAY)))
     return list(chains.values())
 
 

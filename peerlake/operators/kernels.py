@@ -39,20 +39,22 @@ def judge_sorted_swipes(
         is_swipe = _changes(batch, last_row, order) & ~has_opening
         last_row = batch[-1:]
 
+        swipes_before = np.cumsum(is_swipe) - is_swipe
         resets_state = opens_day | has_opening
-        swipes_before = (np.cumsum(is_swipe) - is_swipe)[resets_state].tolist()
-        resets = dict(zip(swipes_before, batch["opening"].filter(resets_state).to_pylist()))
+        openings = batch["opening"].filter(resets_state).flatten()
+        states = zip(*map(_integers, openings, NEW_DAY))
+        resets = dict(zip(swipes_before[resets_state].tolist(), states))
         swipes = batch.filter(is_swipe)
-        reasons, state = _pass_gate(
-            state,
-            swipes["direction"].fill_null(0).to_numpy().tolist(),
-            swipes["time_us"].fill_null(UNTIMED).to_numpy().tolist(),
-            resets,
-        )
+        directions, times = _integers(swipes["direction"], 0), _integers(swipes["time_us"], UNTIMED)
+        reasons, state = _pass_gate(state, directions, times, resets)
         named = pa.array(_REASONS).take(np.frombuffer(reasons, np.uint8))
         yield swipes.select(keep).append_column("reason", named)
 
 
+def _integers(values: pa.Array, instead_of_null: int) -> list[int]:
+    return values.fill_null(instead_of_null).to_numpy().tolist()
+
+
 def _changes(batch: pa.RecordBatch, last_row: pa.RecordBatch | None, column: str) -> np.ndarray:
     """For each row, whether the column differs from the row before. Nulls always differ."""
     values = batch[column]
@@ -62,14 +64,14 @@ def _changes(batch: pa.RecordBatch, last_row: pa.RecordBatch | None, column: str
 
 
 def _pass_gate(
-    state: GateState, directions: list[int], times: list[int], resets: dict[int, GateState | None]
+    state: GateState, directions: list[int], times: list[int], resets: dict[int, GateState]
 ) -> tuple[bytearray, GateState]:
-    """Judge consecutive swipes. `resets` holds the state before some of them, None for a new day."""
+    """Judge consecutive swipes. `resets` replaces the state before those at some indexes."""
     inside, latest_entry, latest_exit = state
     reasons = bytearray(len(times))
     for index, (direction, time) in enumerate(zip(directions, times)):
         if index in resets:
-            inside, latest_entry, latest_exit = resets[index] or NEW_DAY
+            inside, latest_entry, latest_exit = resets[index]
         if (direction == ENTRY) == inside:
             reasons[index] = _SEQUENCE
         elif time <= (latest_entry if inside else latest_exit):
@@ -80,7 +82,7 @@ def _pass_gate(
                 latest_entry = UNBEATABLE if time == UNTIMED else max(latest_entry, time)
             elif direction == EXIT:
                 latest_exit = UNBEATABLE if time == UNTIMED else max(latest_exit, time)
-    return reasons, resets.get(len(times), (inside, latest_entry, latest_exit)) or NEW_DAY
+    return reasons, resets.get(len(times), (inside, latest_entry, latest_exit))
 
 
 def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

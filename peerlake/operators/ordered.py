@@ -22,7 +22,7 @@ SLICE = "_slice"
 
 # Session setting for the size below which a group is never worth cutting.
 MIN_SLICE_ROWS_SETTING = "spark.peerlake.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
+DEFAULT_MIN_SLICE_ROWS = 100_000
 SLICES_PER_PARTITION = 4
 # These two bound the sample that is collected, the cuts and the broadcast summaries.
 MAX_SLICES = 20_000
@@ -79,19 +79,24 @@ class OrderedGroups:
         return F.expr(f"{self._group_hash} IN ({hashes})") if hashes else F.lit(False)
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add the column `SLICE`, a number that never decreases along a group's order."""
+        """Add the column `SLICE`, a number that rises at each cut along a group's order.
+
+        It starts from a hash of the group, because Spark sorts much faster when the first column
+        already tells most rows apart.
+        """
+        first_slice = F.expr(f"shiftright({self._group_hash}, 1)")
         if not self.has_cuts:
-            return rows.withColumn(SLICE, F.lit(0))
+            return rows.withColumn(SLICE, first_slice)
         listed = F.lit(json.dumps(self._cuts, default=str))
         cuts = F.sort_array(F.from_json(listed, ArrayType(self._position_type)))
         position = F.struct(F.expr(self._group_hash).alias("_group"), *self.order)
-
-        def search(passed: Column, step: Column) -> Column:
-            return passed + F.when(F.get(cuts, passed + step - 1) < position, step).otherwise(0)
-
-        steps = [1 << bit for bit in reversed(range(len(self._cuts).bit_length()))]
-        cuts_passed = F.aggregate(F.lit(steps), F.lit(0), search)
-        return rows.withColumn(SLICE, F.when(self.is_cut(), cuts_passed).otherwise(0))
+        rows = rows.withColumns({"_position": F.when(self.is_cut(), position), "_passed": F.lit(0)})
+        # A binary search for the number of cuts before the row, unrolled so that it is compiled.
+        passed = F.col("_passed")
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            beyond = F.get(cuts, passed + (2**bit - 1)) < F.col("_position")
+            rows = rows.withColumn("_passed", passed + F.when(beyond, 2**bit).otherwise(0))
+        return rows.withColumn(SLICE, first_slice + passed).drop("_position", "_passed")
 
     def before(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add a column for each measure, taken over the rows before each row in its group.
@@ -99,7 +104,7 @@ class OrderedGroups:
         Rows that carry `SLICE` already keep it, so that a second call needs no second shuffle.
         """
         sliced = rows if SLICE in rows.columns else self.with_slice(rows)
-        earlier = _preceding([*self.group, SLICE], self.order)
+        earlier = _preceding([SLICE, *self.group], self.order)
         carried = {name: F.lit(None) for name in measures}
         if self.has_cuts:
             # A struct compares nulls as equal, as grouping does.
