@@ -2,7 +2,7 @@
 
 from peerlake.maintenance import jobs as maintenance
 from peerlake.models import dropout, forecast, habits, review_success
-from peerlake.plans import bootstrap, exporting, importing, loading, publishing
+from peerlake.plans import exporting, importing, ingesting, loading, publishing, upkeep
 from peerlake.reports import (
     attendance,
     checks,
@@ -29,8 +29,12 @@ JOBS = {
         exporting.export_csv,
         exporting.export_dataset,
         loading.load_dataset,
-        bootstrap.bootstrap_from_files,
+        ingesting.bootstrap_from_files,
+        ingesting.merge_imports,
+        ingesting.merge_file,
         publishing.publish_reports,
+        upkeep.stored_table,
+        upkeep.store_contents,
         structure.duplicate_keys,
         structure.duplicate_rows,
         structure.missing_values,
@@ -50,6 +54,7 @@ JOBS = {
         maintenance.append_social_edges,
         maintenance.register_peers,
         maintenance.delete_cascade,
+        maintenance.delete_where,
         maintenance.replay_request_log,
         maintenance.accrue_points,
         points.pairwise_net_points,
@@ -98,6 +103,7 @@ JOBS = {
         attendance.early_arrivals,
         attendance.frequent_leavers,
         attendance.last_arrival,
+        attendance.latest_comers,
         attendance.long_absences,
         attendance.campus_visits,
         attendance.peak_occupancy,

@@ -55,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
         run.add_argument("--master", help="the Spark master, if not given to spark-submit")
         run.add_argument("--output", help="a new folder for the whole result, as Parquet")
         run.add_argument("--show", type=int, default=20, help="how many rows to print")
-        run.add_argument("--expect-empty", action="store_true", help="exit with 1 if there are rows")
+        run.add_argument("--expect-empty", action="store_true", help="exit with 1 on any row")
     return parser
 
 

@@ -44,18 +44,18 @@ def check_results(reviews: DataFrame, auto_tests: DataFrame) -> DataFrame:
     A check passes with a successful review, unless an automated test failed and none succeeded.
     A test that has only started blocks nothing.
     """
-    status, test_status = F.col("status"), F.col("test_status")
+    status, test = F.col("status"), F.col("test")
     events = stack(
         [
             reviews.where(status.isin(*STATUSES)).select("check_id", "status", "time_us"),
-            auto_tests.where(status.isin(*VERDICTS)).selectExpr("check_id", "status AS test_status"),
+            auto_tests.selectExpr("check_id", "status AS test").where(test.isin(*VERDICTS)),
         ]
     )
 
     def has(column: Column, value: str) -> Column:
         return F.bool_or(column.eqNullSafe(value))
 
-    tests_failed = has(test_status, FAILURE) & ~has(test_status, SUCCESS)
+    tests_failed = has(test, FAILURE) & ~has(test, SUCCESS)
     outcome = (
         F.when(has(status, SUCCESS), F.when(tests_failed, FAILED_AUTO_TEST).otherwise(PASSED))
         .when(has(status, FAILURE), FAILED_REVIEW)
@@ -67,7 +67,7 @@ def check_results(reviews: DataFrame, auto_tests: DataFrame) -> DataFrame:
         .groupBy("check_id")
         .agg(
             outcome.alias("outcome"),
-            (has(status, FAILURE) | has(test_status, FAILURE)).alias("has_failure"),
+            (has(status, FAILURE) | has(test, FAILURE)).alias("has_failure"),
             (last_verdict_us() - first_start_us()).alias("review_us"),
         )
     )

@@ -15,6 +15,7 @@ from peerlake.maintenance.apply import (
     QUARANTINE,
     apply_requests,
     decided_requests,
+    delete_matching,
     unseen,
 )
 from peerlake.maintenance.batch import (
@@ -106,6 +107,14 @@ def delete_cascade(spark: SparkSession, source: Source, target: str | None = Non
     return store.get(DELETED_ROWS, "table_name string, row_key string").drop("seq")
 
 
+def delete_where(
+    spark: SparkSession, source: Source, table: str, condition: str, target: str | None = None
+) -> DataFrame:
+    """Delete any table's rows that meet a SQL condition, with their dependants, and list them."""
+    store = continue_store(open_tables(spark, source), target)
+    return delete_matching(store, table, F.expr(condition)).read(spark).drop("seq")
+
+
 def replay_request_log(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Apply every request in call order, registrations and cascading deletions included.
 

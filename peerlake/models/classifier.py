@@ -23,6 +23,7 @@ def with_probability(
         return rows.withColumn(name, F.lit((positives + 1) / (count + 2)))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     regression = LogisticRegression(regParam=REGULARIZATION, tol=1e-4, probabilityCol="chances")
-    model = regression.fit(assembler.transform(examples).withColumn("label", F.col(label).cast("int")))
+    labelled = examples.withColumn("label", F.col(label).cast("int"))
+    model = regression.fit(assembler.transform(labelled))
     scored = model.transform(assembler.transform(rows))
     return scored.select(*rows.columns, vector_to_array("chances")[1].alias(name))

@@ -67,8 +67,9 @@ def predict_dropout(
 
 
 def _active_days(tables: Tables) -> DataFrame:
-    """Each `peer` and `day` with a check or swipe, with its `checks` and how many `failed` review."""
-    failures = tables.reviews.where(F.col("status") == FAILURE).select("check_id", "status").distinct()
+    """Each `peer` and `day` with a check or swipe, its `checks` and how many `failed` review."""
+    failed = tables.reviews.where(F.col("status") == FAILURE)
+    failures = failed.select("check_id", "status").distinct()
     checks = by_check_id(tables.checks).join(failures, "check_id", "left")
     sightings = stack(
         [

@@ -47,4 +47,5 @@ def attendance_habit_clusters(
         # The block solver fails when there are fewer distinct habits than clusters.
         KMeans(k=clusters, seed=1, tol=0.01, solver="row", predictionCol="cluster_id"),
     ]
-    return Pipeline(stages=stages).fit(habits).transform(habits).select(*habits.columns, "cluster_id")
+    model = Pipeline(stages=stages).fit(habits)
+    return model.transform(habits).select(*habits.columns, "cluster_id")

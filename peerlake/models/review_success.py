@@ -56,8 +56,10 @@ def _track_record(checks: DataFrame, name: str, keys: list[str]) -> DataFrame:
 
     Days are summed first, so the calendar bounds the window whatever the key.
     """
-    earlier = Window.partitionBy(*keys).orderBy("check_date").rowsBetween(Window.unboundedPreceding, -1)
-    passes, failures = (F.zeroifnull(F.sum(count).over(earlier)) for count in ("passes", "failures"))
+    by_date = Window.partitionBy(*keys).orderBy("check_date")
+    earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
+    passes = F.zeroifnull(F.sum("passes").over(earlier))
+    failures = F.zeroifnull(F.sum("failures").over(earlier))
     days = checks.groupBy(*keys, "check_date").agg(
         F.count_if("succeeded").alias("passes"), F.count_if(~F.col("succeeded")).alias("failures")
     )

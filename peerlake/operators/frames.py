@@ -21,9 +21,13 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
+def is_filled(*columns: str) -> Column:
+    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+
+
 def filled(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows without a null in `columns`. Unlike `dropna`, the test reaches the file scan."""
-    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+    return rows.where(is_filled(*columns))
 
 
 def row_count(rows: DataFrame) -> Column:
@@ -48,3 +52,8 @@ def within_range_of(rows: DataFrame, other: DataFrame, column: str) -> DataFrame
     """The rows between `other`'s least and greatest `column`, so that a scan can skip old files."""
     low, high = other.agg(F.min(column), F.max(column)).first()
     return rows.where(F.col(column).between(low, high))
+
+
+def not_seen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+    """The distinct rows whose `key`, a number that rises with arrival, is not in `seen`."""
+    return rows.distinct().join(within_range_of(seen, rows, key), key, "left_anti")

@@ -13,9 +13,10 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
-from peerlake.operators.frames import local_frame, stack
+from peerlake.operators.frames import local_frame, stack, within_range_of
+from peerlake.operators.joins import matching
 from peerlake.operators.kernels import (
     NEW_DAY,
     NO_SWIPE,
@@ -44,11 +45,13 @@ def gate_state(inside: Column, latest_entry: Column, latest_exit: Column) -> Col
     ).alias("opening")
 
 
-def state_after_all() -> Column:
-    """Aggregates swipes to the state they leave behind if all of them count, valid or not."""
-    time = F.coalesce("time_us", F.lit(UNBEATABLE))
-    latest = [F.max(F.when(F.col("direction") == side, time)) for side in (ENTRY, EXIT)]
-    return gate_state(F.count("*") % 2, *latest)
+def openings_after(
+    stored: DataFrame, swipes: DataFrame, badge: Sequence[str] = ("peer",)
+) -> DataFrame:
+    """The `openings` of the days of new swipes, after all their stored swipes, valid or not."""
+    recent = within_range_of(stored, swipes, "event_date")
+    earlier = matching(recent, swipes, ["peer", "event_date"]).distinct()
+    return earlier.groupBy(*badge, "event_date").agg(_state_after_all())
 
 
 def judge_swipes(
@@ -89,8 +92,14 @@ def judge_swipes(
     return verdicts.withColumn("reason", F.when(judged, F.col("reason")))
 
 
+def _state_after_all() -> Column:
+    time = F.coalesce("time_us", F.lit(UNBEATABLE))
+    latest = [F.max(F.when(F.col("direction") == side, time)) for side in (ENTRY, EXIT)]
+    return gate_state(F.count("*") % 2, *latest)
+
+
 def _fold(rows: DataFrame, keys: list[str], order: str, keep: list[str]) -> DataFrame:
-    schema = StructType([*(rows.schema[name] for name in keep), StructField("reason", StringType())])
+    schema = StructType([rows.schema[name] for name in keep]).add("reason", StringType())
     judge = partial(judge_sorted_swipes, day_keys=keys, order=order, keep=keep)
     return rows.repartition(*keys).sortWithinPartitions(*keys, order).mapInArrow(judge, schema)
 
@@ -176,7 +185,8 @@ def _try_starts(
     swipes = cut.where("opening IS NULL").join(F.broadcast(starts.drop("opening")), keys)
     rows = stack([swipes, starts]).drop(*keys)
     verdicts = _fold(rows, ["_trial"], order, ["_trial", "time_us", "direction"])
-    gains = dict(verdicts.where("reason IS NULL").groupBy("_trial").agg(state_after_all()).collect())
+    accepted = verdicts.where("reason IS NULL")
+    gains = dict(accepted.groupBy("_trial").agg(_state_after_all()).collect())
     for number, (piece, start) in enumerate(trials):
         turns, *latest = gains.get(number, NEW_DAY)
         piece.ends[start] = (start[0] ^ turns, *map(max, start[1:], latest))

@@ -1,6 +1,6 @@
 """Iterative graph algorithms as joins and aggregations."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from peerlake.operators.frames import stack
@@ -68,11 +68,13 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     spread = 1 / node_count
     for _ in range(iterations):
         sent = (F.zeroifnull("received") + spread) * F.col("share")
+        travelled = Observation()
         received = materialize(
             lookup(shares, received, "node", "left")
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum(sent).alias("received"))
+            .observe(travelled, F.sum("received").alias("total"))
         )
-        spread = (1 - received.agg(F.zeroifnull(F.sum("received"))).first()[0]) / node_count
+        spread = (1 - (travelled.get["total"] or 0)) / node_count
     scores = stack([received, nodes.select("node", F.lit(spread).alias("received"))])
     return scores.groupBy("node").agg(F.sum("received").alias("score"))

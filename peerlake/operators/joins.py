@@ -39,6 +39,14 @@ def matching(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
     return lookup(rows, other.select(*on).distinct(), on, "left_semi")
 
 
+def without(rows: DataFrame, large: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose `on` columns do not occur in a much larger table.
+
+    An anti join cannot broadcast its left side, so the large table is narrowed to matches first.
+    """
+    return lookup(rows, matching(large, rows, on).select(*on).distinct(), on, "left_anti")
+
+
 def mark_found(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add `flag`, which is never null: whether the row matches one of the distinct `keys`."""
     found = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left")

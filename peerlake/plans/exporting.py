@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlake.functions.delimited import split_record, typed_fields
-from peerlake.operators.frames import local_frame, stack
+from peerlake.operators.frames import stack
 from peerlake.schema import RECORD_TABLES
 from peerlake.session import concurrently
 from peerlake.sources.delimited import DelimitedTable
@@ -42,7 +42,7 @@ def export_dataset(
 ) -> DataFrame:
     """Export all ten tables, and profile each column as read back to show that nothing was lost."""
     written = export_tables(open_tables(spark, source), RECORD_TABLES, target, delimiter)
-    return _column_profile(spark, {table: files.read(spark) for table, files in written.items()})
+    return stack(_column_profile(table, files.read(spark)) for table, files in written.items())
 
 
 def export_tables(
@@ -51,7 +51,8 @@ def export_tables(
     """Write some tables, unvalidated, and make them the current exports of the folder together."""
     store = Store(tables.spark, target)
     written = {table: DelimitedTable(table, store.new_path(table), delimiter) for table in names}
-    concurrently(tables.spark, [partial(files.write, tables[table]) for table, files in written.items()])
+    writes = [partial(files.write, tables[table]) for table, files in written.items()]
+    concurrently(tables.spark, writes)
     listed = {
         table: {"path": files.path.removeprefix(f"{store.folder}/"), "delimiter": delimiter}
         for table, files in written.items()
@@ -69,29 +70,12 @@ def current_exports(spark: SparkSession, folder: str) -> dict[str, DelimitedTabl
     }
 
 
-def _column_profile(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, nulls and distinct values of every column, from one pass over each table."""
-    column = ["table_name", "column_name"]
-    cells = stack(
-        rows.selectExpr(f"'{table}' AS table_name", *[f"string({c}) AS {c}" for c in rows.columns])
-        .unpivot("table_name", rows.columns, "column_name", "value")
-        for table, rows in tables.items()
-    )
-    every_column = local_frame(
-        spark,
-        [
-            {"table_name": table, "column_name": name, "count": 0}
-            for table, rows in tables.items()
-            for name in rows.columns
-        ],
-        "table_name string, column_name string, count bigint",
-    )
-    return (
-        stack([cells.groupBy(*column, "value").count(), every_column])
-        .groupBy(*column)
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.sum(F.expr("nvl2(value, 0, count)")).alias("null_values"),
-            F.count("value").alias("distinct_values"),
-        )
+def _column_profile(table: str, rows: DataFrame) -> DataFrame:
+    """Rows, nulls and distinct values of every column, from one pass over a table."""
+    figures = ", ".join(
+        f"'{name}', count(*), count(*) - count({name}), count(DISTINCT {name})"
+        for name in rows.columns
     )
+    names = "column_name, row_count, null_values, distinct_values"
+    profile = rows.selectExpr(f"stack({len(rows.columns)}, {figures}) AS ({names})")
+    return profile.select(F.lit(table).alias("table_name"), "*")

@@ -17,7 +17,7 @@ from peerlake.sources.tables import Source, continue_store, open_tables
 # Where a record stands among all delivered ones.
 LINE = ["file_name", "line_no"]
 
-FILE_LOG, BAD_RECORDS = "delivered_files", "bad_records"
+FILE_LOG, BAD_RECORDS = "staged_files", "bad_records"
 MERGED_DOOR_LINES, REJECTED_DOOR_LINES = "merged_door_lines", "rejected_door_lines"
 
 
@@ -40,21 +40,13 @@ def stage_files(lines: DataFrame, store: Store) -> DataFrame:
     A file that was imported before is skipped; one that was refused is tried again. Returns the
     verdict on every file that the store has been given.
     """
-    if FILE_LOG in store:
-        done = store.read(FILE_LOG).where("imported").select("file_name")
-        lines = lookup(lines, done, "file_name", "left_anti")
     with scratch_scope(store.spark):
-        delivery = Delivery(lines)
-        store.commit(
-            append={
-                f"staged_{table}": typed_records(delivery.imported_records(), spec)
-                for table, spec in RECORD_TABLES.items()
-            },
-            upsert={
-                FILE_LOG: Upsert(delivery.files, ["file_name"]),
-                BAD_RECORDS: Upsert(delivery.bad_records(), LINE),
-            },
-        )
+        delivery = Delivery.of_new_files(lines, store, FILE_LOG)
+        records = delivery.imported_records()
+        staged = {
+            f"staged_{table}": typed_records(records, spec) for table, spec in RECORD_TABLES.items()
+        }
+        store.commit(append=staged, upsert=delivery.verdicts(FILE_LOG))
     return store.read(FILE_LOG)
 
 
@@ -95,7 +87,8 @@ class Delivery:
 
     def __init__(self, lines: DataFrame):
         fields, target = F.col("fields"), F.col("target_table")
-        fits = [F.when(target == name, fits_table(fields, spec)) for name, spec in RECORD_TABLES.items()]
+        specs = RECORD_TABLES.values()
+        fits = [F.when(target == spec.name, fits_table(fields, spec)) for spec in specs]
         is_record = F.col("line_no") > 1
         self._lines = materialize(
             lines.withColumn("fields", split_record(F.col("line_text"), F.col("delim")))
@@ -113,6 +106,21 @@ class Delivery:
             )
         )
 
+    @classmethod
+    def of_new_files(cls, lines: DataFrame, store: Store, log: str) -> "Delivery":
+        """The delivery without the files that the store's table `log` lists as imported."""
+        if log in store:
+            done = store.read(log).where("imported").select("file_name")
+            lines = lookup(lines, done, "file_name", "left_anti")
+        return cls(lines)
+
+    def verdicts(self, log: str) -> dict[str, Upsert]:
+        """The entries for the table `log` of files and for the quarantine of bad records."""
+        return {
+            log: Upsert(self.files, ["file_name"]),
+            BAD_RECORDS: Upsert(self.bad_records(), LINE),
+        }
+
     def bad_records(self) -> DataFrame:
         return self._lines.where("fit_for IS NULL AND bad").select(*IMPORT_LINES.columns)
 
@@ -125,7 +133,8 @@ class Delivery:
 
 def typed_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     """One table's share of `Delivery.imported_records`, as its columns with file and line."""
-    typed = records.where(F.col("fit_for") == spec.name).withColumns(typed_fields(F.col("fields"), spec))
+    own = records.where(F.col("fit_for") == spec.name)
+    typed = own.withColumns(typed_fields(F.col("fields"), spec))
     return typed.select(*spec.columns, *LINE)
 
 

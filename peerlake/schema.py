@@ -162,5 +162,6 @@ RECORD_TABLES = {
         DOOR_EVENTS,
     )
 }
+TABLES_WITH_IDS = tuple(table for table, spec in RECORD_TABLES.items() if spec.key == "id")
 INBOXES = {spec.name: spec for spec in (WRITE_REQUESTS, IMPORT_LINES)}
 ALL_TABLES = RECORD_TABLES | INBOXES

@@ -16,7 +16,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streams remember every id they have seen, which is too much for the heap.
+    # Iterations and stream batches repeat more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Stream state never expires, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

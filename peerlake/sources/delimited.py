@@ -97,7 +97,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     if _has_open_quotes(lines):
         records = _join_quoted_lines(lines, files)
     else:
-        records = files.before(lines, earlier=total(F.lit(1))).withColumn("line_no", F.expr("earlier + 1"))
+        counted = files.before(lines, earlier=total(F.lit(1)))
+        records = counted.withColumn("line_no", F.col("earlier") + 1)
     without_return = F.regexp_replace("line_text", r"\r\z", "").alias("line_text")
     return records.select("file_name", "line_no", without_return)
 

@@ -25,10 +25,13 @@ class Location:
         matches = self._fs.globStatus(self._path.suffix(f"/{pattern}")) or []
         return sorted(status.getPath().getName() for status in matches)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files in the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def signature(self) -> str:
         """A value that changes when the file, or the files of the folder, are rewritten."""
-        size = self._fs.getContentSummary(self._path).getLength()
-        return f"{self}:{size}:{self._fs.getFileStatus(self._path).getModificationTime()}"
+        return f"{self}:{self.size()}:{self._fs.getFileStatus(self._path).getModificationTime()}"
 
     def set_modified(self, name: str, epoch_millis: int) -> None:
         """Set the modification time of one of this folder's files."""

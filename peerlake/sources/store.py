@@ -22,8 +22,13 @@ from peerlake.session import concurrently
 from peerlake.sources.files import Location
 from peerlake.sources.scratch import new_folder
 
-# A table that takes upserts is rewritten as one part when it has grown to this many.
+# A table that takes upserts is rewritten as one folder when it has grown to this many.
 MAX_UPSERT_PARTS = 16
+# When appends have grown a table to this many folders, the smaller half of them are merged.
+MAX_APPEND_PARTS = 64
+
+# What a job does to a store: the keyword arguments of `Store.commit`.
+Changes = dict[str, dict]
 
 _VERSION = "_version"
 
@@ -48,8 +53,9 @@ class Files:
         if not self.key or len(self.paths) == 1:
             return scan(self.schema, self.paths)
         versions = scan(f"{self.schema}, {_VERSION} int", self.paths)
-        row = F.struct(*versions.drop(_VERSION).columns)
-        return versions.groupBy(*self.key).agg(F.max_by(row, _VERSION).alias("row")).select("row.*")
+        columns = versions.columns[:-1]
+        newest = [F.max_by(name, _VERSION).alias(name) for name in columns if name not in self.key]
+        return versions.groupBy(*self.key).agg(*newest).select(*columns)
 
 
 @dataclass(frozen=True)
@@ -141,6 +147,11 @@ class Store:
             return new
         if old.key:
             old = self.write(table, self.read(table))
+        elif len(old.paths) >= MAX_APPEND_PARTS:
+            by_size = sorted(old.paths, key=lambda path: Location(self.spark, path).size())
+            small, large = by_size[: len(by_size) // 2], by_size[len(by_size) // 2 :]
+            merged = self.write(table, Files(old.schema, small).read(self.spark))
+            old = Files(old.schema, [*large, *merged.paths])
         return Files(old.schema, [*old.paths, *new.paths])
 
     def _upserted(self, table: str, change: Upsert) -> Files:

@@ -1,21 +1,19 @@
 """The stream of XP awards."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlake.facts import by_check_id, with_max_xp, with_results
-from peerlake.operators.frames import stack
 from peerlake.operators.joins import lookup
-from peerlake.schema import XP_AWARDS
 from peerlake.sources.scratch import materialize, scratch_scope
-from peerlake.sources.store import Store, Upsert
-from peerlake.sources.tables import Source, Tables, open_tables
-from peerlake.streaming.runner import BACKFILL, Feed, StreamJob
+from peerlake.sources.store import Changes, Store, Upsert
+from peerlake.sources.tables import Source, open_tables
+from peerlake.streaming.runner import BACKFILL, Feed, StreamJob, add_to_totals
 from peerlake.validation.conduct import why_no_award
 
 _TASK = ["peer", "task"]
-_BEST_AWARDS = "peer string, task string, xp bigint"
-_XP_TOTALS = "peer string, tasks_done bigint, xp bigint"
 
 
 def stream_xp_totals(
@@ -24,48 +22,38 @@ def stream_xp_totals(
     """Vet awards as they arrive, and keep `xp_totals`, each peer's sum of best awards, current.
 
     A better retake replaces the earlier amount in `best_awards` and adds the difference to the
-    total. Invalid awards go to `invalid_awards` with a `reason`.
+    total. Invalid awards go to `invalid_awards` with a `reason`. Awards are vetted against the
+    source's checks as they are when the job starts.
     """
-    tables = open_tables(spark, source)
-    job = StreamJob("xp_totals", Store(spark, target), feed)
-
-    def add_awards(awards: DataFrame) -> None:
-        too_much = F.when(F.expr("(xp_amount <= max_xp) IS NOT TRUE"), "bad_amount")
-        ownerless = F.when(F.col("peer").isNull(), "missing_peer")
-        reason = F.coalesce(why_no_award(F.col("outcome")), ownerless, too_much)
-        vetted = materialize(lookup(awards, checks, "check_id", "left").withColumn("reason", reason))
-        offered = vetted.where("reason IS NULL").groupBy(*_TASK).agg(F.max("xp_amount").alias("xp"))
-        held = job.store.get("best_awards", _BEST_AWARDS, offered.select(*_TASK))
-        improved = materialize(
-            offered.join(held.withColumnRenamed("xp", "old_xp"), _TASK, "left").where(
-                "old_xp IS NULL OR xp > old_xp"
-            )
-        )
-        job.commit(
-            append={
-                "invalid_awards": vetted.where("reason IS NOT NULL").select(*XP_AWARDS.columns, "reason")
-            },
-            upsert={
-                "best_awards": Upsert(improved.drop("old_xp"), _TASK),
-                "xp_totals": Upsert(_new_totals(job.store, improved), ["peer"]),
-            },
-        )
-
-    with scratch_scope(spark):
-        checks = materialize(_awardable_checks(tables))
-        job.run(job.read(tables, "xp_awards"), add_awards)
-    return job.store.get("xp_totals", _XP_TOTALS)
-
-
-def _awardable_checks(tables: Tables) -> DataFrame:
+    tables, store = open_tables(spark, source), Store(spark, target)
     results = with_results(by_check_id(tables.checks), tables.reviews, tables.auto_tests)
-    return with_max_xp(results, tables.tasks, "left").select("check_id", *_TASK, "outcome", "max_xp")
+    limits = with_max_xp(results, tables.tasks, "left")
+    with scratch_scope(spark):
+        checks = materialize(limits.select("check_id", *_TASK, "outcome", "max_xp"))
+        job = StreamJob("xp_totals", store, feed)
+        job.run(job.read(tables, "xp_awards"), partial(_add_awards, store, checks))
+    return store.get("xp_totals", "peer string, tasks_done bigint, xp bigint")
 
 
-def _new_totals(store: Store, improved: DataFrame) -> DataFrame:
+def _add_awards(store: Store, checks: DataFrame, awards: DataFrame) -> Changes:
+    reason = F.coalesce(
+        why_no_award(F.col("outcome")),
+        F.when(F.col("peer").isNull(), "missing_peer"),
+        F.when(F.expr("(xp_amount <= max_xp) IS NOT TRUE"), "bad_amount"),
+    )
+    vetted = materialize(lookup(awards, checks, "check_id", "left").withColumn("reason", reason))
+    invalid = vetted.where("reason IS NOT NULL").select(*awards.columns, "reason")
+    offered = vetted.where("reason IS NULL").groupBy(*_TASK).agg(F.max("xp_amount").alias("xp"))
+    held = store.get("best_awards", offered.schema.toDDL(), matching=offered.select(*_TASK))
+    compared = offered.join(held.withColumnRenamed("xp", "old_xp"), _TASK, "left")
+    improved = materialize(compared.where("old_xp IS NULL OR xp > old_xp"))
     gains = improved.selectExpr(
         "peer", "bigint(old_xp IS NULL) AS tasks_done", "xp - coalesce(old_xp, 0) AS xp"
     )
-    held = store.get("xp_totals", _XP_TOTALS, gains.select("peer").distinct())
-    totals = stack([held, gains]).groupBy("peer")
-    return totals.agg(F.sum("tasks_done").alias("tasks_done"), F.sum("xp").alias("xp"))
+    return {
+        "append": {"invalid_awards": invalid},
+        "upsert": {
+            "best_awards": Upsert(improved.drop("old_xp"), _TASK),
+            "xp_totals": add_to_totals(store, "xp_totals", gains, ["peer"]),
+        },
+    }

@@ -1,20 +1,16 @@
-"""Streams of badge swipes.
-
-Swipes arrive up to weeks late and may be resent at any time, so there is no watermark: every id is
-remembered, and a late swipe corrects its own day.
-"""
+"""Streams of badge swipes. A late swipe corrects its own day, however old."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlake.functions.clock import hour_of, within_day
-from peerlake.operators.frames import filled, stack
+from peerlake.operators.frames import filled, is_filled, stack, within_range_of
 from peerlake.operators.gate import gate_state, judge_swipes
 from peerlake.schema import DIRECTIONS, DOOR_EVENTS, ENTRY, EXIT
 from peerlake.sources.scratch import materialize
-from peerlake.sources.store import Files, Store, Upsert
+from peerlake.sources.store import Changes, Files, Store, Upsert
 from peerlake.sources.tables import Source, open_tables
-from peerlake.streaming.runner import BACKFILL, Feed, StreamJob
+from peerlake.streaming.runner import BACKFILL, Feed, StreamJob, add_to_totals
 
 _HOUR = ["event_date", "hour_of_day"]
 _TRAFFIC = "event_date date, hour_of_day int, entries bigint, exits bigint"
@@ -22,8 +18,8 @@ _TRAFFIC = "event_date date, hour_of_day int, entries bigint, exits bigint"
 _DAY = ["peer", "event_date"]
 # `net_us` is the sum of the accepted exit times less that of the accepted entry times.
 _GATE_DAYS = (
-    "peer string, event_date date, accepted bigint, refused bigint, "
-    "latest_entry bigint, latest_exit bigint, net_us bigint"
+    "peer string, event_date date, accepted bigint, refused bigint, net_us bigint, "
+    "latest_entry bigint, latest_exit bigint"
 )
 
 
@@ -31,21 +27,24 @@ def stream_door_traffic(
     spark: SparkSession, source: Source, target: str | None = None, feed: Feed = BACKFILL
 ) -> DataFrame:
     """Keep `door_traffic`, the entries and exits of every hour, current as swipes arrive."""
-    job = StreamJob("door_traffic", Store(spark, target), feed)
+    store = Store(spark, target)
     time, direction = F.col("time_us"), F.col("direction")
-    hours = (
-        filled(job.read(open_tables(spark, source), "door_events"), "event_date")
-        .where(within_day(time) & direction.isin(*DIRECTIONS))
-        .select("id", "event_date", hour_of(time).alias("hour_of_day"), "direction")
-        .dropDuplicates(["id"])
-        .groupBy(*_HOUR)
-        .agg(
+
+    def count(swipes: DataFrame) -> Changes:
+        hours = swipes.groupBy(*_HOUR).agg(
             F.count_if(direction == ENTRY).alias("entries"),
             F.count_if(direction == EXIT).alias("exits"),
         )
+        return {"upsert": {"door_traffic": add_to_totals(store, "door_traffic", hours, _HOUR)}}
+
+    job = StreamJob("door_traffic", store, feed)
+    swipes = (
+        filled(job.read(open_tables(spark, source), "door_events"), "event_date")
+        .where(within_day(time) & direction.isin(*DIRECTIONS))
+        .select("id", "event_date", hour_of(time).alias("hour_of_day"), "direction")
     )
-    job.run(hours, lambda changed: job.commit(upsert={"door_traffic": Upsert(changed, _HOUR)}))
-    return job.store.get("door_traffic", _TRAFFIC)
+    job.run_without_copies(swipes, count)
+    return store.get("door_traffic", _TRAFFIC)
 
 
 def stream_door_gate(
@@ -54,31 +53,33 @@ def stream_door_gate(
     """Accept or refuse swipes as they arrive in id order, and track who is inside on each day.
 
     Swipes go to `accepted_swipes` or, with a `reason`, to `refused_swipes`; incomplete ones are
-    "ignored". The state of each day is a stored table rather than stream state, so that the swipes
-    of a shared badge can be judged by many tasks.
+    "ignored". `gate_days` holds the state of every peer's day.
     """
-    job = StreamJob("door_gate", Store(spark, target), feed)
-    complete = F.expr("peer IS NOT NULL AND event_date IS NOT NULL AND time_us IS NOT NULL")
-    judged = (complete & F.col("direction").isin(*DIRECTIONS)).eqNullSafe(True)
+    store = Store(spark, target)
+    judged = is_filled(*DOOR_EVENTS.columns) & F.col("direction").isin(*DIRECTIONS)
 
-    def judge_batch(swipes: DataFrame) -> None:
-        begun = materialize(job.store.get("gate_days", _GATE_DAYS, swipes.select(*_DAY).distinct()))
+    def judge(swipes: DataFrame) -> Changes:
+        begun = store.get("gate_days", _GATE_DAYS, matching=swipes.select(*_DAY).distinct())
+        begun = materialize(within_range_of(begun, swipes, "event_date"))
         opening = gate_state(_inside(), F.col("latest_entry"), F.col("latest_exit"))
         verdicts = judge_swipes(swipes, judged=judged, openings=begun.select(*_DAY, opening))
-        verdicts = verdicts.withColumn("reason", F.when(judged, F.col("reason")).otherwise("ignored"))
-        accepted, refused = job.store.write_split("swipes", verdicts, F.col("reason").isNull())
+        reason = F.when(judged, F.col("reason")).otherwise("ignored")
+        accepted, refused = store.write_split(
+            "swipes", verdicts.withColumn("reason", reason), F.col("reason").isNull()
+        )
         days = _add_to_days(begun, stack([accepted.read(spark), refused.read(spark).where(judged)]))
-        job.commit(
-            append={
+        return {
+            "append": {
                 "accepted_swipes": Files(DOOR_EVENTS.ddl, accepted.paths),
                 "refused_swipes": refused,
             },
-            upsert={"gate_days": Upsert(days, _DAY)},
-        )
+            "upsert": {"gate_days": Upsert(days, _DAY)},
+        }
 
-    job.run(job.read(open_tables(spark, source), "door_events").dropDuplicates(["id"]), judge_batch)
+    job = StreamJob("door_gate", store, feed)
+    job.run_without_copies(job.read(open_tables(spark, source), "door_events"), judge)
     open_entry = F.when(_inside(), F.col("latest_entry")).otherwise(0)
-    return job.store.get("gate_days", _GATE_DAYS).select(
+    return store.get("gate_days", _GATE_DAYS).select(
         *_DAY,
         "accepted",
         "refused",

@@ -1,21 +1,20 @@
 """Streams of review events and review calls. No event is dropped for being late."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlake.facts import first_start_us
-from peerlake.maintenance.apply import JOURNAL, JOURNAL_SCHEMA, apply_requests
+from peerlake.maintenance.apply import JOURNAL, JOURNAL_SCHEMA, prepare_requests
 from peerlake.maintenance.batch import REVIEW
-from peerlake.operators.frames import filled, stack
+from peerlake.operators.frames import filled
 from peerlake.reports.points import starts_with_reviewed
 from peerlake.schema import START, STATUSES, VERDICTS
 from peerlake.sources.scratch import materialize
-from peerlake.sources.store import Store, Upsert
+from peerlake.sources.store import Changes, Store, Upsert
 from peerlake.sources.tables import Source, continue_store, open_tables
-from peerlake.streaming.runner import BACKFILL, Feed, StreamJob
-
-_PAIR = ["reviewer", "reviewed"]
-_PAIR_POINTS = "reviewer string, reviewed string, points bigint"
+from peerlake.streaming.runner import BACKFILL, Feed, StreamJob, add_to_totals
 
 
 def stream_record_reviews(
@@ -23,35 +22,34 @@ def stream_record_reviews(
 ) -> DataFrame:
     """Keep checks, reviews and the ledger current from review calls that arrive in `seq` order.
 
-    Each batch is applied like `record_reviews`, whose journal also filters out resent calls and
-    repeated batches. Returns the ids that the accepted calls were given.
+    Each batch is applied like `record_reviews`, whose journal also filters out resent calls.
+    Returns the ids that the accepted calls were given.
     """
     inbox = open_tables(spark, source)
-    job = StreamJob("record_reviews", continue_store(inbox, target), feed)
+    store = continue_store(inbox, target)
     is_review = F.col("kind") == REVIEW
-    calls = job.read(inbox, "write_requests").where(is_review)
-    job.run(calls, lambda batch: apply_requests(job.store, batch))
-    accepted = job.store.get(JOURNAL, JOURNAL_SCHEMA).where(is_review)
+    job = StreamJob("record_reviews", store, feed)
+    job.run(job.read(inbox, "write_requests").where(is_review), partial(prepare_requests, store))
+    accepted = store.get(JOURNAL, JOURNAL_SCHEMA).where(is_review)
     return accepted.selectExpr("seq", "new_id AS review_id", "recorded_check_id AS check_id")
 
 
 def stream_points_ledger(
     spark: SparkSession, source: Source, target: str | None = None, feed: Feed = BACKFILL
 ) -> DataFrame:
-    """Keep `pair_points`, a sparse ledger with a point per review Start, creating pairs as needed."""
-    tables = open_tables(spark, source)
-    job = StreamJob("pair_points", Store(spark, target), feed)
+    """Keep `pair_points`, a sparse ledger with a point per review Start, creating new pairs."""
+    tables, store = open_tables(spark, source), Store(spark, target)
+    pair = ["reviewer", "reviewed"]
 
-    def add_points(starts: DataFrame) -> None:
-        pairs = starts_with_reviewed(starts, tables.checks).groupBy(*_PAIR)
+    def add_points(starts: DataFrame) -> Changes:
+        pairs = starts_with_reviewed(starts, tables.checks).groupBy(*pair)
         gained = materialize(pairs.agg(F.count("*").alias("points")))
-        held = job.store.get("pair_points", _PAIR_POINTS, gained.select(*_PAIR))
-        totals = stack([held, gained]).groupBy(*_PAIR).agg(F.sum("points").alias("points"))
-        job.commit(upsert={"pair_points": Upsert(totals, _PAIR)})
+        return {"upsert": {"pair_points": add_to_totals(store, "pair_points", gained, pair)}}
 
+    job = StreamJob("pair_points", store, feed)
     starts = job.read(tables, "reviews").where(F.col("status") == START)
-    job.run(starts.select("id", "check_id", "reviewer").dropDuplicates(["id"]), add_points)
-    return job.store.get("pair_points", _PAIR_POINTS)
+    job.run_without_copies(starts.select("id", "check_id", "reviewer"), add_points)
+    return store.get("pair_points", "reviewer string, reviewed string, points bigint")
 
 
 def stream_review_durations(
@@ -59,7 +57,8 @@ def stream_review_durations(
 ) -> DataFrame:
     """Keep `review_durations`: each reviewer's Start and verdict of a check, in whatever order.
 
-    A review without a verdict is still open.
+    A review without a verdict is still open. Copies cannot change a minimum or a maximum, so this
+    is a plain streaming aggregation.
     """
     job = StreamJob("review_durations", Store(spark, target), feed)
     review, status = ["check_id", "reviewer"], F.col("status")
@@ -72,5 +71,5 @@ def stream_review_durations(
         .selectExpr(*review, "start_us", "last.status AS verdict", "last.time_us AS verdict_us")
         .withColumn("duration_us", F.expr("if(verdict_us > start_us, verdict_us - start_us, NULL)"))
     )
-    job.run(durations, lambda rows: job.commit(upsert={"review_durations": Upsert(rows, review)}))
+    job.run(durations, lambda rows: {"upsert": {"review_durations": Upsert(rows, review)}})
     return job.store.get("review_durations", durations.schema.toDDL())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from peerlake.operators.frames import stack
 from peerlake.plans.importing import LINE, parse_singly
 from peerlake.schema import PEERS
-from peerlake.sources.store import Store, Upsert
+from peerlake.sources.store import Changes, Store, Upsert
 from peerlake.sources.tables import Source, open_tables
 from peerlake.streaming.runner import BACKFILL, Feed, StreamJob
 
@@ -24,21 +24,24 @@ def stream_import_peers(
     job = StreamJob("import_peers", store, feed)
     known = store.read("peers") if "peers" in store else tables.peers
     if "source_file" not in known.columns:
-        unsourced = known.selectExpr("*", "string(NULL) AS source_file", "bigint(NULL) AS source_line")
+        unsourced = known.selectExpr(
+            "*", "string(NULL) AS source_file", "bigint(NULL) AS source_line"
+        )
         store.commit(upsert={"peers": Upsert(unsourced, ["nickname"])})
 
-    def merge(records: DataFrame) -> None:
+    def merge(records: DataFrame) -> Changes:
         offered = records.where("well_formed").selectExpr(
             *PEERS.columns, "file_name AS source_file", "line_no AS source_line"
         )
-        held = store.read("peers", offered.select("nickname").distinct())
+        held = store.read("peers", matching=offered.select("nickname").distinct())
         # A stored peer has no source, which sorts before every file.
         first = F.min(F.struct("source_file", "source_line", "birthday")).alias("first")
         merged = stack([held, offered]).groupBy("nickname").agg(first).select("nickname", "first.*")
         skipped = records.where("NOT well_formed").select(*LINE, "line_text")
-        job.commit(
-            append={"skipped_roster_lines": skipped}, upsert={"peers": Upsert(merged, ["nickname"])}
-        )
+        return {
+            "append": {"skipped_roster_lines": skipped},
+            "upsert": {"peers": Upsert(merged.select(*offered.columns), ["nickname"])},
+        }
 
     job.run(parse_singly(job.read(tables, "import_lines"), PEERS), merge)
     return store.read("peers").select(*PEERS.columns, "source_file")

@@ -1,16 +1,24 @@
-"""Running a stream of delivered files into a store, each batch exactly once."""
+"""Running a stream of delivered files into a store, each batch exactly once.
 
+Events arrive up to weeks late and may be resent at any time, so no watermark could ever expire
+what a job remembers. Most of the jobs therefore keep it in stored tables rather than in Spark's
+state store: a batch reads the rows of its own keys and writes back those that changed.
+"""
+
+import math
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from peerlake.operators.frames import not_seen, stack
 from peerlake.schema import ALL_TABLES
 from peerlake.session import shuffle_partitions
 from peerlake.sources.files import Location
 from peerlake.sources.scratch import materialize, scratch_scope
-from peerlake.sources.store import Store
+from peerlake.sources.store import Changes, Store, Upsert
 from peerlake.sources.tables import Tables
 
 
@@ -37,11 +45,14 @@ BACKFILL = Feed()
 
 
 class StreamJob:
-    """A named stream and the store that holds its results, its progress and its checkpoint."""
+    """A named stream and the store that holds its results, its progress and its checkpoint.
+
+    The backfill and the live feed progress separately, so a job can move on from one to the other.
+    """
 
     def __init__(self, name: str, store: Store, feed: Feed):
         self.name, self.store, self.feed = name, store, feed
-        self._batch_id = -1
+        self._progress = f"{name}.{'live' if feed.feed_folder else 'backfill'}"
 
     def read(self, tables: Tables, table: str) -> DataFrame:
         """The feed of one table, as a stream with the table's declared schema."""
@@ -55,27 +66,26 @@ class StreamJob:
             .parquet(str(folder))
         )
 
-    def run(self, stream: DataFrame, handle: Callable[[DataFrame], None]) -> None:
-        """Pass the new or changed rows of each batch to `handle`, which ends with `commit`.
+    def run(self, stream: DataFrame, handle: Callable[[DataFrame], Changes]) -> None:
+        """Commit what `handle` makes of each batch's new or changed rows, with the batch's number.
 
         After a stop, Spark offers its last unconfirmed batch again. If the store has it already, it
-        is still computed, which restores the stream's state, but not handled a second time.
+        is still computed, which restores any stream state, but not handled a second time.
         """
         spark = self.store.spark
 
         def handle_once(rows: DataFrame, batch_id: int) -> None:
             with scratch_scope(spark):
-                # Read back in the main session, as a stream's own has no adaptive execution.
+                # Read back in the main session, as a stream's own may lack adaptive execution.
                 rows = materialize(rows, reader=spark)
-                if batch_id > self.store.notes.get(f"{self.name}.batch", -1):
-                    self._batch_id = batch_id
-                    handle(rows)
+                if batch_id > self.store.notes.get(self._progress, -1):
+                    self.store.commit(**handle(rows), notes={self._progress: batch_id})
 
         seconds = self.feed.poll_seconds
         trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
         query = (
             stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.store.folder}/_checkpoints/{self.name}")
+            .option("checkpointLocation", f"{self.store.folder}/_checkpoints/{self._progress}")
             .trigger(**trigger)
             .foreachBatch(handle_once)
             .start()
@@ -85,20 +95,38 @@ class StreamJob:
         finally:
             query.stop()
 
-    def commit(self, **changes) -> None:
-        """Commit the current batch's changes to the store together with its number."""
-        self.store.commit(**changes, notes={f"{self.name}.batch": self._batch_id})
+    def run_without_copies(self, stream: DataFrame, handle: Callable[[DataFrame], Changes]) -> None:
+        """Like `run`, but `handle` gets each `id` once, however far apart its copies arrive."""
+        seen = f"{self.name}_seen_ids"
+
+        def handle_new(rows: DataFrame) -> Changes:
+            new = materialize(not_seen(rows, self.store.get(seen, "id bigint"), "id"))
+            changes = handle(new)
+            return changes | {"append": changes.get("append", {}) | {seen: new.select("id")}}
+
+        self.run(stream, handle_new)
 
     def _replay(self, tables: Tables, table: str) -> tuple[str, int]:
         """Lay a table out as files whose age follows its key; a restart finds the same files."""
-        note, spark = f"{self.name}.replay", self.store.spark
-        if note not in self.store.notes:
-            folder, batches = self.store.new_path(f"_replay/{self.name}"), self.feed.replay_batches
-            ranges = max(batches, shuffle_partitions(spark))
-            tables[table].repartitionByRange(ranges, ALL_TABLES[table].key).write.parquet(folder)
-            location, now = Location(spark, folder), int(time.time())
-            names = location.names("part-*")
+        store, replay, batches = self.store, f"{self.name}_replay", self.feed.replay_batches
+        if replay not in store:
+            ranges = max(batches, shuffle_partitions(store.spark))
+            in_order = tables[table].repartitionByRange(ranges, *_replay_order(table))
+            files = store.write(replay, in_order)
+            folder, now = Location(store.spark, files.paths[0]), int(time.time())
+            names = folder.names("part-*")
             for age, name in enumerate(reversed(names)):
-                location.set_modified(name, (now - age) * 1000)
-            self.store.commit(notes={note: [folder, -(-len(names) // batches)]})
-        return self.store.notes[note]
+                folder.set_modified(name, (now - age) * 1000)
+            store.commit(replace={replay: files}, notes={replay: math.ceil(len(names) / batches)})
+        return store.files[replay].paths[0], store.notes[replay]
+
+
+def add_to_totals(store: Store, table: str, gains: DataFrame, key: Sequence[str]) -> Upsert:
+    """The rows of a table of sums per `key` after the other columns of `gains` are added."""
+    held = store.get(table, gains.schema.toDDL(), matching=gains.select(*key).distinct())
+    sums = [F.sum(name).alias(name) for name in gains.columns if name not in key]
+    return Upsert(stack([held, gains]).groupBy(*key).agg(*sums), key)
+
+
+def _replay_order(table: str) -> list[str]:
+    return ["file_name", "line_no"] if table == "import_lines" else [ALL_TABLES[table].key]

@@ -33,6 +33,7 @@ def integrity_summary(spark: SparkSession, source: Source) -> DataFrame:
         )
         for rule, table in RULES
     )
-    sizes = row_counts({table: tables[table] for table in RECORD_TABLES}, "table_name", "table_rows")
+    records = {table: tables[table] for table in RECORD_TABLES}
+    sizes = row_counts(records, "table_name", "table_rows")
     counts = findings.groupBy("table_name", "rule").agg(F.count("*").alias("findings"))
     return counts.join(sizes, "table_name")

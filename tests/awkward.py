@@ -132,7 +132,7 @@ def _lines(rng: random.Random, tables: dict[str, list]) -> list[tuple]:
             rows = rng.sample(tables[table], min(len(tables[table]) - 2, 70))
             texts = [format_record(dict(zip(spec.columns, row)), delimiter) for row in rows]
             if number == 3:
-                texts = [rng.choice(damages)(text) if rng.random() < 0.5 else text for text in texts]
+                texts = [rng.choice(damages)(t) if rng.random() < 0.5 else t for t in texts]
             for line_no, text in enumerate(['any "header', *texts], start=1):
                 lines.append((f"{table}_{number}.csv", line_no, table, delimiter, text))
     return rng.sample(lines, len(lines))

@@ -44,7 +44,7 @@ class Programme:
     """The ten tables in memory."""
 
     def __init__(self, tables: dict[str, list[dict]]):
-        self.tables = {table: [dict(row) for row in tables.get(table, [])] for table in RECORD_TABLES}
+        self.tables = {table: list(map(dict, tables.get(table, []))) for table in RECORD_TABLES}
         self.last_ids = {
             table: max((row.get("id", 0) for row in rows), default=0)
             for table, rows in self.tables.items()
@@ -144,7 +144,8 @@ class Programme:
             if not later(time_us, start["time_us"]):
                 return "too_early"
             check = start["check_id"]
-            if self.find("reviews", check_id=check, reviewer=other_peer, status=status, time_us=time_us):
+            verdict = {"reviewer": other_peer, "status": status, "time_us": time_us}
+            if self.find("reviews", check_id=check, **verdict):
                 return "duplicate"
         return check, self.insert("reviews", check, other_peer, status, time_us)
 
@@ -203,7 +204,8 @@ class Programme:
         if self.is_peer(peer):
             return "duplicate"
         others = [row["nickname"] for row in self.tables["peers"]]
-        for pair in sorted([(peer, other) for other in others] + [(other, peer) for other in others]):
+        pairs = [(peer, other) for other in others] + [(other, peer) for other in others]
+        for pair in sorted(pairs):
             self.opened.append((*pair, 0, seq, self.insert("points_ledger", *pair, 0)))
         self.put("peers", {"nickname": peer, "birthday": birthday})
         return None, None
@@ -218,9 +220,9 @@ class Programme:
         return (None, None) if self.delete("checks", "id", check_id) else "unknown_check"
 
 
-def load(raw: dict[str, list[dict]]) -> dict[str, list[dict]]:
-    """The rows that get in when each is judged against those loaded before it."""
-    loaded = Programme({})
+def load(raw: dict[str, list[dict]], stored: dict | None = None) -> dict[str, list[dict]]:
+    """The tables after judging each raw row against those stored or loaded before it."""
+    loaded = Programme(stored or {})
 
     def admissible(table: str, row: dict) -> bool:
         spec = RECORD_TABLES[table]
@@ -244,7 +246,7 @@ def load(raw: dict[str, list[dict]]) -> dict[str, list[dict]]:
             return loaded.passed(row["check_id"]) and not excessive
         if table == "door_events":
             prior = loaded.find(table, event_date=row["event_date"], peer=row["peer"])
-            return not gate_rejection(row["direction"], row["time_us"], prior)
+            return not gate_rejection(row["direction"], row["time_us"], distinct_in_order(prior))
         return True
 
     for table in RECORD_TABLES:

@@ -1,7 +1,9 @@
 """Writing small tables and comparing results."""
 
+import io
+import re
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from functools import cached_property
 from pathlib import Path
 
@@ -88,6 +90,18 @@ def assert_store_holds(spark, folder: str, tables: dict[str, list[dict]]) -> Non
         assert_same_rows(store.read(table), rows, table)
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode=mode)
+    return printed.getvalue()
+
+
+def assert_plan_scales(rows: DataFrame) -> None:
+    """No join without keys, no row-at-a-time Python and no window over all rows at once."""
+    whole_window = r"Window \[.*\n.*Sort .*\n.*Exchange SinglePartition"
+    assert not re.findall(f"Cartesian|NestedLoop|BatchEvalPython|{whole_window}", plan_of(rows))
+
+
 @contextmanager
 def session_settings(spark, settings: dict[str, str]):
     before = {name: spark.conf.get(name, None) for name in settings}

@@ -28,7 +28,8 @@ def test_campus_visitors(spark, dataset):
         GROUP BY ALL
         """
     )
-    exact, estimated = by_key(exact, 2), by_key(estimates.approx_campus_visitors(spark, dataset.path), 2)
+    exact = by_key(exact, 2)
+    estimated = by_key(estimates.approx_campus_visitors(spark, dataset.path), 2)
     assert estimated.keys() == exact.keys()
     for period, visitors in exact.items():
         assert estimated[period] == pytest.approx(visitors, rel=0.05, abs=2)

@@ -12,9 +12,9 @@ from peerlake import Store
 from peerlake.functions.clock import DAY_US
 from peerlake.functions.delimited import DELIMITERS, fits_table, split_record, typed_fields
 from peerlake.operators.frames import local_frame
-from peerlake.plans.bootstrap import bootstrap_from_files
 from peerlake.plans.exporting import current_exports, export_csv, export_dataset
 from peerlake.plans.importing import import_csv, import_door_files, import_file
+from peerlake.plans.ingesting import bootstrap_from_files, merge_file, merge_imports
 from peerlake.plans.loading import RejectedRows, load_dataset
 from peerlake.schema import DOOR_EVENTS, IMPORT_LINES, RECORD_TABLES
 from peerlake.sources import delimited
@@ -36,16 +36,20 @@ def imported_records(dataset):
 
 
 def as_exported(rows):
-    return [row if 0 <= (row.get("time_us") or 0) < DAY_US else row | {"time_us": None} for row in rows]
+    untimed = {"time_us": None}
+    return [row if 0 <= (row.get("time_us") or 0) < DAY_US else row | untimed for row in rows]
 
 
 def test_parsing_agrees_with_a_plain_parser_on_near_misses(spark):
     rng = random.Random(5)
+    beyond_and_at_limit, long = [str(2**63), str(-(2**63))], '"' + 'x""' * 3000 + '"'
+    ancient = ["0001-01-01", "0000-01-01", "1582-10-10"]
+    with_decimals = ["23:59:59.999999", "09:05:01.", "09:05.5", "00:00:01.05"]
     candidates = [
-        ["7", "-0", "007", '"7"', "+7", " 7", "7\n", "1e3", "7.0", "٧", str(2**63), str(-(2**63)), ""],
-        ["a", '""', '"a""b"', '"a,;|\tb"', 'a"b', '"a"b', '"', '"""', " a ", "\\", '"\r\n"', "x" * 9000],
-        ["2024-02-29", "2023-02-29", "2024-2-9", "0001-01-01", "0000-01-01", "1582-10-10", "", '""'],
-        ["09:05", "23:59:59.999999", "24:00", "9:05", "09:05:60", "09:05:01.", "09:05.5", "00:00:01.05"],
+        ["7", "-0", "007", '"7"', "+7", " 7", "7\n", "1e3", "7.0", "٧", "", *beyond_and_at_limit],
+        ["a", '""', '"a""b"', '"a,;|\tb"', 'a"b', '"a"b', '"', '"""', " a ", "\\", '"\r\n"', long],
+        ["2024-02-29", "2023-02-29", "2024-2-9", "", '""', *ancient],
+        ["09:05", "24:00", "9:05", "09:05:60", *with_decimals],
         ["1", "", "2147483648", "-2147483648", "1,", "0" * 40 + "2"],
     ]
     lines = []
@@ -109,7 +113,9 @@ def test_import_door_files_appends_new_events_once(spark, dataset, target):
     assert_store_holds(spark, target, {"door_events": log})
 
 
-def test_import_file_numbers_records_across_splits_and_line_breaks(spark, tmp_path, target, as_if_large):
+def test_import_file_numbers_records_across_splits_and_line_breaks(
+    spark, tmp_path, target, as_if_large
+):
     peers = [(f'p{n}\n"x"\r\n\n' if n % 3 == 0 else f"p{n}", date(2000, 1, 1)) for n in range(300)]
     records = [format_record({"nickname": name, "birthday": day}, ";") for name, day in peers]
     path = tmp_path / "roster.csv"
@@ -142,7 +148,7 @@ def test_export_csv_returns_the_written_records(spark, dataset):
 @pytest.mark.parametrize("delimiter", [",", "\t"])
 def test_any_text_survives_an_export(spark, make_dataset, target, delimiter):
     rng = random.Random(2)
-    symbols = ["a", " ", ",", '"', "\\", "\n", "\r", "#", "\t", "é", "🦉", "\0", "﻿", "'"]
+    symbols = ["a", " ", ",", '"', "\\", "\n", "\r", "#", "\t", "é", "🦉", "\0", "\ufeff", "'"]
     names = {"".join(rng.choices(symbols, k=rng.randrange(5))) for _ in range(3000)}
     peers = make_dataset(peers=[(name, None) for name in names])
     written = export_csv(spark, peers.path, target, "peers", delimiter)
@@ -218,32 +224,35 @@ def test_load_dataset_rejects_missing_and_clashing_keys(spark, make_dataset, tar
     )
 
 
-def bootstrapped_by_hand(dataset):
-    parsed, firsts = Counter(), defaultdict(dict)
+def ingested_by_hand(dataset, stored=None):
+    stored = stored or defaultdict(list)
+    taken = {(table, row[0]) for table, rows in stored.items() for row in tuples(rows)}
+    parsed, new = Counter(), defaultdict(list)
     for record in imported_records(dataset):
         table, row = record["target_table"], record["row"]
         parsed[table] += 1
-        firsts[table].setdefault(row[RECORD_TABLES[table].key], row)
-    loaded = load({table: list(rows.values()) for table, rows in firsts.items()})
-    counts = [
-        (t, parsed[t], parsed[t] - len(firsts[t]), len(firsts[t]) - len(rows), len(rows))
-        for t, rows in loaded.items()
-    ]
-    return loaded, counts
+        if (key := (table, row[RECORD_TABLES[table].key])) not in taken:
+            taken.add(key)
+            new[table].append(row)
+    tables, counts = load(new, stored), []
+    for table, rows in tables.items():
+        offered, loaded = len(new[table]), len(rows) - len(stored[table])
+        counts.append((table, parsed[table], parsed[table] - offered, offered - loaded, loaded))
+    return tables, counts
 
 
 def test_bootstrap_from_files(spark, dataset, target):
-    loaded, counts = bootstrapped_by_hand(dataset)
+    loaded, counts = ingested_by_hand(dataset)
     assert_same_rows(bootstrap_from_files(spark, dataset.path, target), counts)
     assert_store_holds(spark, target, loaded)
 
 
 def test_bootstrap_loads_every_row_of_its_own_export(spark, awkward, tmp_path, target):
-    loaded, _ = bootstrapped_by_hand(awkward)
+    loaded, _ = ingested_by_hand(awkward)
     export = str(tmp_path / "export")
     bootstrap_from_files(spark, awkward.path, export_folder=export)
     counts = bootstrap_from_files(spark, export, target)
-    assert_same_rows(counts, [(table, len(rows), 0, 0, len(rows)) for table, rows in loaded.items()])
+    assert_same_rows(counts, [(t, len(rows), 0, 0, len(rows)) for t, rows in loaded.items()])
     assert_store_holds(spark, target, loaded)
 
 
@@ -252,3 +261,23 @@ def test_bootstrap_finds_files_by_their_table_name(spark, tmp_path, target):
     (tmp_path / "friends_2024.csv").write_text("id|a|b\n1|ann|bo\n2|ann|cy\n")
     bootstrap_from_files(spark, str(tmp_path), target, delimiter="|")
     assert_store_holds(spark, target, {"friends": [(1, "ann", "bo")]})
+
+
+def test_merge_imports_judges_against_the_stored_rows_once(spark, dataset, target):
+    tables, counts = ingested_by_hand(dataset, dataset.records())
+    assert_same_rows(merge_imports(spark, dataset.path, target), counts)
+    assert_same_rows(merge_imports(spark, dataset.path, target), [(t, 0, 0, 0, 0) for t in tables])
+    assert_store_holds(spark, target, tables)
+
+
+def test_merge_file_takes_a_file_whole_or_not_at_all(spark, make_dataset, tmp_path, target):
+    stored = make_dataset(peers=[("ann", None), ("bo", None)], friends=[(1, "ann", "bo")])
+    load_dataset(spark, stored.path, target)
+    path = tmp_path / "friends.csv"
+    for last_line, problem in (("x,bo,bo", "malformed"), ("1,bo,bo", "taken"), ("3,bo,cy", "rule")):
+        path.write_text(f"id,a,b\n2,bo,ann\n{last_line}\n")
+        with pytest.raises(RejectedRows, match=problem):
+            merge_file(spark, str(path), "friends", target)
+    path.write_text("id,a,b\n2,bo,ann\n")
+    merge_file(spark, str(path), "friends", target)
+    assert_store_holds(spark, target, {"friends": [(1, "ann", "bo"), (2, "bo", "ann")]})

@@ -84,6 +84,18 @@ def test_delete_cascade_leaves_no_new_orphans(spark, dataset, target):
     assert set(tuples(orphan_rows(spark, target))) <= set(tuples(orphan_rows(spark, dataset.path)))
 
 
+@pytest.mark.parametrize(
+    ("table", "column", "value"),
+    [("peers", "birthday", date(2000, 11, 28)), ("reviews", "status", "Start")],
+)
+def test_delete_where(spark, awkward, target, table, column, value):
+    programme = Programme(awkward.records())
+    assert programme.delete(table, column, value)
+    deleted = jobs.delete_where(spark, awkward.path, table, f"{column} = '{value}'", target)
+    assert_same_rows(deleted, programme.deleted)
+    assert_store_holds(spark, target, programme.tables)
+
+
 def test_accrue_points_adds_each_point_once(spark, dataset, target):
     programme, handled = one_by_one(dataset, ["review"])
     starts = Counter((start["other_peer"], start["peer"]) for start in accepted_starts(handled))

@@ -50,9 +50,11 @@ def test_review_success_ignores_verdicts_of_the_same_and_later_days(spark, sampl
     first_days = sample.sql("SELECT id FROM checks WHERE check_date <= DATE '2024-09-02'")
     earlier = sample.sql("SELECT id FROM checks WHERE check_date < DATE '2024-09-02'")
     is_earlier = F.expr(f"check_id IN ({', '.join(map(str, earlier['id'].to_pylist()))})")
-    harsh = F.when(is_earlier | (F.col("status") != "Success"), F.col("status")).otherwise("Failure")
+    status = F.col("status")
+    harsh = F.when(~is_earlier & (status == "Success"), "Failure").otherwise(status)
     sources = (sample.path, altered(spark, sample, reviews=lambda r: r.withColumn("status", harsh)))
-    real, changed = (dict(tuples(predict_review_success(spark, s).drop("succeeded"))) for s in sources)
+    predictions = [predict_review_success(spark, source).drop("succeeded") for source in sources]
+    real, changed = (dict(tuples(rows)) for rows in predictions)
     compared = real.keys() & set(first_days["id"].to_pylist())
     assert compared and all(real[check] == pytest.approx(changed[check]) for check in compared)
     assert real != pytest.approx(changed)
@@ -63,7 +65,10 @@ def test_dropout_covers_the_active_peers(spark, dataset):
     expected = dataset.sql(
         """
         SELECT peer, NOT bool_or(day BETWEEN DATE '2024-10-01' AND DATE '2024-11-29')
-        FROM (SELECT peer, check_date AS day FROM checks UNION SELECT peer, event_date FROM door_events)
+        FROM (
+            SELECT peer, check_date AS day FROM checks
+            UNION SELECT peer, event_date FROM door_events
+        )
         WHERE peer IN (SELECT nickname FROM peers)
         GROUP BY peer
         HAVING bool_or(day BETWEEN DATE '2024-09-01' AND DATE '2024-09-30')
@@ -86,7 +91,8 @@ def test_dropout_risk_ignores_the_future(spark, sample):
         checks=lambda rows: rows.where("check_date <= '2024-09-30'"),
         door_events=lambda rows: rows.where("event_date <= '2024-09-30'"),
     )
-    real, blind = (dict(tuples(predict_dropout(spark, s).drop("dropped_out"))) for s in (sample.path, past))
+    risks = [predict_dropout(spark, source).drop("dropped_out") for source in (sample.path, past)]
+    real, blind = (dict(tuples(rows)) for rows in risks)
     assert real == pytest.approx(blind)
 
 
@@ -147,4 +153,5 @@ def test_forecast_accuracy(spark, request, size, bar):
 
 def test_forecast_ignores_the_future(spark, sample):
     past = altered(spark, sample, door_events=lambda rows: rows.where("event_date < '2024-11-01'"))
-    assert_same_rows(*(forecast_campus_visitors(spark, s).drop("actual") for s in (sample.path, past)))
+    real, blind = (forecast_campus_visitors(spark, source) for source in (sample.path, past))
+    assert_same_rows(real.drop("actual"), blind.drop("actual"))

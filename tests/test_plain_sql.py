@@ -4,7 +4,7 @@ import pytest
 
 from peerlake.catalog import JOBS
 from peerlake.plain_sql import plain_statements
-from tests.support import assert_same_rows
+from tests.support import assert_plan_scales, assert_same_rows
 
 STATEMENTS = plain_statements()
 
@@ -21,7 +21,9 @@ JOBS_THAT_SLICE_GROUPS = [
 
 
 def assert_matches_statement(spark, dataset, name):
-    actual, expected = JOBS[name](spark, dataset.path).toArrow(), dataset.sql(STATEMENTS[name])
+    result = JOBS[name](spark, dataset.path)
+    assert_plan_scales(result)
+    actual, expected = result.toArrow(), dataset.sql(STATEMENTS[name])
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)

@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from peerlake import Store
 from peerlake.catalog import JOBS
@@ -116,7 +117,8 @@ def test_a_stopped_stream_resumes_without_losing_or_doubling(
 
     # First a batch is lost before its commit; then it is committed without Spark learning of it.
     for after_commit in (False, True):
-        with stopping_at_version(monkeypatch, 2, after_commit), pytest.raises(Exception, match="Stop"):
+        stop = stopping_at_version(monkeypatch, 2, after_commit)
+        with stop, pytest.raises(StreamingQueryException, match="Stop"):
             run()
     wanted = expected(awkward) if expected else awkward.sql(plain_statements()[name])
     assert_same_rows(run(), wanted)
