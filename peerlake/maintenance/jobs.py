@@ -32,7 +32,7 @@ from peerlake.maintenance.batch import (
 )
 from peerlake.maintenance.checks import checks_named_by
 from peerlake.maintenance.edges import EDGE_TABLES
-from peerlake.maintenance.ledger import credit, with_new_starts
+from peerlake.maintenance.ledger import credit, ledger_update, with_new_starts
 from peerlake.maintenance.reviews import judge_starts
 from peerlake.operators.frames import stack
 from peerlake.operators.joins import lookup
@@ -147,9 +147,9 @@ def accrue_points(spark: SparkSession, source: Source, target: str | None = None
         batch = Batch(tables, unseen(starts, store, CREDITED_STARTS, JOURNAL, QUARANTINE))
         judged = judge_starts(batch, checks_named_by(batch.requests, batch.stored("checks")))
         credited = store.write(CREDITED_STARTS, judged.where(is_accepted()).select(*starts.columns))
+    gainers = credit(tables.points_ledger, credited.read(spark)).where("new_starts > 0")
     store.commit(
-        replace={"points_ledger": credit(tables.points_ledger, credited.read(spark))},
-        append={CREDITED_STARTS: credited},
+        append={CREDITED_STARTS: credited}, upsert={"points_ledger": ledger_update(gainers)}
     )
     ledger = with_new_starts(store.read("points_ledger"), store.read(CREDITED_STARTS))
     return ledger.select("id", "reviewer", "reviewed", "new_starts", "points")

@@ -88,7 +88,9 @@ def judge_swipes(
     if days.has_cuts:
         restated = days.is_cut() & F.col("opening").isNotNull()
         rows = stack([rows.where(~restated), _slice_openings(rows, days, order)])
-    verdicts = _fold(rows, [SLICE, *days.group], order, swipes.columns)
+    # Sorting by date first is free, and lets readers of the written swipes skip other dates.
+    by_date = F.shiftleft(F.unix_date("event_date").cast("bigint"), 32) + F.hash(SLICE)
+    verdicts = _fold(rows, [SLICE, *days.group], order, swipes.columns, [by_date])
     return verdicts.withColumn("reason", F.when(judged, F.col("reason")))
 
 
@@ -98,10 +100,13 @@ def _state_after_all() -> Column:
     return gate_state(F.count("*") % 2, *latest)
 
 
-def _fold(rows: DataFrame, keys: list[str], order: str, keep: list[str]) -> DataFrame:
+def _fold(
+    rows: DataFrame, keys: list[str], order: str, keep: list[str], sort_first: Sequence[Column] = ()
+) -> DataFrame:
     schema = StructType([rows.schema[name] for name in keep]).add("reason", StringType())
     judge = partial(judge_sorted_swipes, day_keys=keys, order=order, keep=keep)
-    return rows.repartition(*keys).sortWithinPartitions(*keys, order).mapInArrow(judge, schema)
+    in_order = rows.repartition(*keys).sortWithinPartitions(*sort_first, *keys, order)
+    return in_order.mapInArrow(judge, schema)
 
 
 @dataclass

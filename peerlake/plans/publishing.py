@@ -82,6 +82,6 @@ def _fingerprint(tables: Tables, settings: ReportSettings) -> str | None:
     contents = tables.contents.values()
     if not all(isinstance(content, Files) for content in contents):
         return None
-    paths = [path for files in contents for path in files.paths]
+    paths = [path for files in contents for path in files.folders]
     inputs = [Location(tables.spark, path).signature() for path in paths]
     return hashlib.sha256(repr((settings, inputs)).encode()).hexdigest()

@@ -20,7 +20,7 @@ def store_contents(spark: SparkSession, folder: str) -> DataFrame:
     a stopped run, and can go once no job and no store that was started from this one reads it.
     """
     store = Store(spark, folder)
-    uses = [(path, table) for table, files in store.files.items() for path in files.paths]
+    uses = [(path, table) for table, files in store.files.items() for path in files.folders]
     uses += [(export.path, table) for table, export in current_exports(spark, folder).items()]
     paths = [
         f"{store.folder}/{parent}/{name}"

@@ -17,12 +17,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlake.operators.frames import local_frame
+from peerlake.operators.frames import local_frame, stack
 from peerlake.session import concurrently
 from peerlake.sources.files import Location
 from peerlake.sources.scratch import new_folder
 
-# A table that takes upserts is rewritten as one folder when it has grown to this many.
+# A table is rewritten with its upserts applied when it has gathered this many of them.
 MAX_UPSERT_PARTS = 16
 # When appends have grown a table to this many folders, the smaller half of them are merged.
 MAX_APPEND_PARTS = 64
@@ -30,37 +30,47 @@ MAX_APPEND_PARTS = 64
 # What a job does to a store: the keyword arguments of `Store.commit`.
 Changes = dict[str, dict]
 
-_VERSION = "_version"
-
 
 @dataclass(frozen=True)
 class Files:
-    """The folders that hold a table. With a `key`, rows of later folders supersede earlier ones."""
+    """The folders that hold a table. Rows in `updates` supersede older ones with the same `key`."""
 
     schema: str
     paths: Sequence[str]
     key: Sequence[str] = ()
+    updates: Sequence[str] = ()
+
+    @property
+    def folders(self) -> list[str]:
+        return [*self.paths, *self.updates]
 
     def read(self, spark: SparkSession, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with `matching`, only those that agree with a row of it."""
 
-        def scan(schema: str, paths: Sequence[str]) -> DataFrame:
-            rows = spark.read.schema(schema).parquet(*paths)
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+        def scan(*paths: str) -> DataFrame:
+            if not paths:
+                return local_frame(spark, [], self.schema)
+            rows = spark.read.schema(self.schema).parquet(*paths)
+            if matching is None:
+                return rows
+            return rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
 
-        if not self.paths:
-            return local_frame(spark, [], self.schema)
-        if not self.key or len(self.paths) == 1:
-            return scan(self.schema, self.paths)
-        versions = scan(f"{self.schema}, {_VERSION} int", self.paths)
-        columns = versions.columns[:-1]
-        newest = [F.max_by(name, _VERSION).alias(name) for name in columns if name not in self.key]
-        return versions.groupBy(*self.key).agg(*newest).select(*columns)
+        base = scan(*self.paths)
+        if not self.updates:
+            return base
+        updates = [scan(path).withColumn("_age", F.lit(-n)) for n, path in enumerate(self.updates)]
+        newest = [F.min_by(c, "_age").alias(c) for c in base.columns if c not in self.key]
+        updated = stack(updates).groupBy(*self.key).agg(*newest)
+        untouched = base.join(stack(updates), list(self.key), "left_anti")
+        return untouched.unionByName(updated).select(*base.columns)
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """Rows, unique by `key`, that are added to a table or replace its rows with the same key."""
+    """Rows, unique by `key`, that are added to a table or replace its rows with the same key.
+
+    They may bring further columns, which are null in the table's other rows.
+    """
 
     rows: DataFrame
     key: Sequence[str]
@@ -145,23 +155,21 @@ class Store:
         old, new = self.files.get(table), self._replaced(table, content)
         if old is None:
             return new
-        if old.key:
-            old = self.write(table, self.read(table))
-        elif len(old.paths) >= MAX_APPEND_PARTS:
-            by_size = sorted(old.paths, key=lambda path: Location(self.spark, path).size())
-            small, large = by_size[: len(by_size) // 2], by_size[len(by_size) // 2 :]
-            merged = self.write(table, Files(old.schema, small).read(self.spark))
-            old = Files(old.schema, [*large, *merged.paths])
-        return Files(old.schema, [*old.paths, *new.paths])
+        paths = list(old.paths)
+        if len(paths) >= MAX_APPEND_PARTS:
+            paths.sort(key=lambda path: Location(self.spark, path).size())
+            small = slice(len(paths) // 2)
+            paths[small] = self.write(table, Files(old.schema, paths[small]).read(self.spark)).paths
+        return Files(old.schema, [*paths, *new.paths], old.key, old.updates)
 
     def _upserted(self, table: str, change: Upsert) -> Files:
-        rows, key, old = change.rows, list(change.key), self.files.get(table)
-        kept = old.paths if old else []
-        if old and (list(old.key) != key or len(kept) >= MAX_UPSERT_PARTS):
-            untouched = self.read(table).join(rows, key, "left_anti")
-            rows, kept = rows.unionByName(untouched, allowMissingColumns=True), []
-        new = self.write(table, rows.withColumn(_VERSION, F.lit(self.version + 1)))
-        return Files(_ddl(rows), [*kept, *new.paths], key)
+        old, new = self.files.get(table), self.write(table, change.rows)
+        if old is None:
+            return new
+        files = Files(new.schema, old.paths, list(change.key), [*old.updates, *new.paths])
+        if len(files.updates) >= MAX_UPSERT_PARTS:
+            return self.write(table, files.read(self.spark))
+        return files
 
     def _manifest(self, version: int) -> Location:
         return Location(self.spark, f"{self.folder}/_versions/{version:010d}.json")
@@ -170,13 +178,16 @@ class Store:
         manifest = json.loads(self._manifest(self.version).read_text())
         self.notes = manifest["notes"]
         for table, entry in manifest["tables"].items():
-            paths = [path if ":" in path else f"{self.folder}/{path}" for path in entry["paths"]]
-            self.files[table] = Files(entry["schema"], paths, entry["key"])
+            for part in ("paths", "updates"):
+                entry[part] = [p if ":" in p else f"{self.folder}/{p}" for p in entry[part]]
+            self.files[table] = Files(**entry)
 
     def _save_manifest(self, files: dict[str, Files], notes: dict) -> None:
+        """Paths inside the folder are saved relative to it, so that it can be moved or copied."""
         tables = {table: asdict(entry) for table, entry in files.items()}
         for entry in tables.values():
-            entry["paths"] = [path.removeprefix(f"{self.folder}/") for path in entry["paths"]]
+            for part in ("paths", "updates"):
+                entry[part] = [path.removeprefix(f"{self.folder}/") for path in entry[part]]
         manifest = json.dumps({"tables": tables, "notes": notes}, indent=1)
         self._manifest(self.version + 1).create_text(manifest)
         self.files, self.notes, self.version = files, notes, self.version + 1

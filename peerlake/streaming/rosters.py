@@ -1,15 +1,19 @@
 """The stream of delivered roster files."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlake.operators.frames import stack
 from peerlake.plans.importing import LINE, parse_singly
 from peerlake.schema import PEERS
-from peerlake.sources.store import Changes, Store, Upsert
-from peerlake.sources.tables import Source, open_tables
+from peerlake.sources.store import Changes, Upsert
+from peerlake.sources.tables import Source, continue_store, open_tables
 from peerlake.streaming.runner import BACKFILL, Feed, StreamJob
 
+_SOURCED_PEERS = f"{PEERS.ddl}, source_file string, source_line bigint"
+
 
 def stream_import_peers(
     spark: SparkSession, source: Source, target: str | None = None, feed: Feed = BACKFILL
@@ -20,14 +24,10 @@ def stream_import_peers(
     another. Invalid records go to `skipped_roster_lines`.
     """
     tables = open_tables(spark, source)
-    store = Store(spark, target)
+    store = continue_store(tables, target)
     job = StreamJob("import_peers", store, feed)
-    known = store.read("peers") if "peers" in store else tables.peers
-    if "source_file" not in known.columns:
-        unsourced = known.selectExpr(
-            "*", "string(NULL) AS source_file", "bigint(NULL) AS source_line"
-        )
-        store.commit(upsert={"peers": Upsert(unsourced, ["nickname"])})
+    if store.files["peers"].schema != _SOURCED_PEERS:
+        store.commit(replace={"peers": replace(store.files["peers"], schema=_SOURCED_PEERS)})
 
     def merge(records: DataFrame) -> Changes:
         offered = records.where("well_formed").selectExpr(

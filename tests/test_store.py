@@ -42,7 +42,7 @@ def test_compaction_keeps_the_rows_and_bounds_the_folders(spark, target, monkeyp
     store = Store(spark, target)
     assert_same_rows(store.read("latest"), [(n, n) for n in range(7)] + [(7, None), (8, None)])
     assert store.read("log").count() == 16
-    assert len(store.files["latest"].paths) <= 3 and len(store.files["log"].paths) <= 4
+    assert len(store.files["latest"].folders) <= 3 and len(store.files["log"].folders) <= 4
 
 
 def test_a_store_can_be_copied_elsewhere(spark, tmp_path, target):

@@ -127,4 +127,4 @@ def test_a_stopped_stream_resumes_without_losing_or_doubling(
 def test_a_backfill_takes_several_batches_and_is_not_repeated(spark, awkward, target):
     for _ in range(2):
         JOBS["stream_review_durations"](spark, awkward.path, target, Feed(replay_batches=4))
-        assert len(Store(spark, target).files["review_durations"].paths) == 4
+        assert len(Store(spark, target).files["review_durations"].folders) == 4
