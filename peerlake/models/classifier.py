@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +21,10 @@ def with_probability(
     if positives in (0, count):
         return rows.withColumn(name, F.lit((positives + 1) / (count + 2)))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    regression = LogisticRegression(regParam=REGULARIZATION, tol=1e-4, probabilityCol="chances")
+    regression = LogisticRegression(regParam=REGULARIZATION, tol=1e-4)
     labelled = examples.withColumn("label", F.col(label).cast("int"))
     model = regression.fit(assembler.transform(labelled))
-    scored = model.transform(assembler.transform(rows))
-    return scored.select(*rows.columns, vector_to_array("chances")[1].alias(name))
+    # Scoring with an expression is compiled, and does not ship the model's training summary.
+    weights = model.coefficients.toArray().tolist()
+    terms = [F.col(feature) * weight for feature, weight in zip(features, weights)]
+    return rows.withColumn(name, 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))

@@ -1,6 +1,6 @@
 """Iterative graph algorithms as joins and aggregations."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.operators.frames import stack
@@ -56,25 +56,27 @@ def _relabel(rows: DataFrame, merges: DataFrame, column: str) -> DataFrame:
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The `score` of each `node` after a fixed number of iterations from an even start.
 
-    `edges` are distinct pairs of nodes, `source` and `target`. Whatever score does not travel
-    along an edge, through damping or because a node has none, is spread evenly, so the scores
-    always sum to 1. Only the part that arrives along edges is stored between iterations.
+    `edges` are distinct pairs of nodes, `source` and `target`. Whatever score does not travel along
+    an edge, through damping or because a node has none, is spread evenly, so the scores sum to 1.
+
+    A final score is made of each iteration's even spread, carried along the edges for the remaining
+    iterations. So a unit on every node is carried step by step, without waiting for any total in
+    between, and the steps are weighted with the spreads at the end.
     """
-    node_count = max(nodes.count(), 1)
     degrees = edges.groupBy("source").agg((damping / F.count("*")).alias("share"))
     shares = materialize(lookup(edges, degrees, "source").withColumnRenamed("source", "node"))
-
-    received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
-    spread = 1 / node_count
+    carried = [nodes.select("node", F.lit(1.0).alias("amount"))]
     for _ in range(iterations):
-        sent = (F.zeroifnull("received") + spread) * F.col("share")
-        travelled = Observation()
-        received = materialize(
-            lookup(shares, received, "node", "left")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(sent).alias("received"))
-            .observe(travelled, F.sum("received").alias("total"))
+        sent = lookup(shares, carried[-1], "node").groupBy(F.col("target").alias("node"))
+        carried.append(materialize(sent.agg(F.sum(F.expr("amount * share")).alias("amount"))))
+
+    steps = stack(rows.withColumn("step", F.lit(step)) for step, rows in enumerate(carried))
+    totals = dict(steps.groupBy("step").sum("amount").collect())
+    latest_spreads_first = []
+    for _ in carried:
+        travelling = sum(
+            spread * totals.get(step, 0) for step, spread in enumerate(latest_spreads_first, 1)
         )
-        spread = (1 - (travelled.get["total"] or 0)) / node_count
-    scores = stack([received, nodes.select("node", F.lit(spread).alias("received"))])
-    return scores.groupBy("node").agg(F.sum("received").alias("score"))
+        latest_spreads_first.insert(0, (1 - travelling) / totals.get(0, 1))
+    weighted = F.col("amount") * F.get(F.lit(latest_spreads_first), "step")
+    return steps.groupBy("node").agg(F.sum(weighted).alias("score"))

@@ -1,19 +1,15 @@
 """The stream of delivered roster files."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlake.operators.frames import stack
+from peerlake.operators.frames import local_frame, stack
 from peerlake.plans.importing import LINE, parse_singly
 from peerlake.schema import PEERS
 from peerlake.sources.store import Changes, Upsert
 from peerlake.sources.tables import Source, continue_store, open_tables
 from peerlake.streaming.runner import BACKFILL, Feed, StreamJob
 
-_SOURCED_PEERS = f"{PEERS.ddl}, source_file string, source_line bigint"
-
 
 def stream_import_peers(
     spark: SparkSession, source: Source, target: str | None = None, feed: Feed = BACKFILL
@@ -26,8 +22,6 @@ def stream_import_peers(
     tables = open_tables(spark, source)
     store = continue_store(tables, target)
     job = StreamJob("import_peers", store, feed)
-    if store.files["peers"].schema != _SOURCED_PEERS:
-        store.commit(replace={"peers": replace(store.files["peers"], schema=_SOURCED_PEERS)})
 
     def merge(records: DataFrame) -> Changes:
         offered = records.where("well_formed").selectExpr(
@@ -44,4 +38,5 @@ def stream_import_peers(
         }
 
     job.run(parse_singly(job.read(tables, "import_lines"), PEERS), merge)
-    return store.read("peers").select(*PEERS.columns, "source_file")
+    sourced = local_frame(spark, [], f"{PEERS.ddl}, source_file string")
+    return stack([sourced, store.read("peers")]).select(*sourced.columns)
