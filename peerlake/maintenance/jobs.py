@@ -112,7 +112,7 @@ def delete_where(
 ) -> DataFrame:
     """Delete any table's rows that meet a SQL condition, with their dependants, and list them."""
     store = continue_store(open_tables(spark, source), target)
-    return delete_matching(store, table, F.expr(condition)).read(spark).drop("seq")
+    return delete_matching(store, table, F.expr(condition)).drop("seq")
 
 
 def replay_request_log(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.operators.frames import not_seen, stack
@@ -128,5 +128,6 @@ def add_to_totals(store: Store, table: str, gains: DataFrame, key: Sequence[str]
     return Upsert(stack([held, gains]).groupBy(*key).agg(*sums), key)
 
 
-def _replay_order(table: str) -> list[str]:
-    return ["file_name", "line_no"] if table == "import_lines" else [ALL_TABLES[table].key]
+def _replay_order(table: str) -> list[Column | str]:
+    """The table's key, and then the input partition, which spreads a flood of copies."""
+    return [ALL_TABLES[table].key, F.spark_partition_id()]
