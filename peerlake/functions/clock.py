@@ -31,15 +31,20 @@ def hour_of(time_us: Column) -> Column:
     return quotient(time_us, HOUR_US).cast("int")
 
 
+def is_time(text: Column) -> Column:
+    """Whether the text is HH:MM, or HH:MM:SS with up to six decimals, below 24:00."""
+    return text.rlike(_TIME)
+
+
 def parse_time(text: Column) -> Column:
-    """Read HH:MM, or HH:MM:SS with up to six decimals. Anything else gives null."""
+    """Read a text for which `is_time` holds. Anything else gives null."""
     padded = F.rpad(text, len("HH:MM:SS.ffffff"), "0")
 
     def digits(start: int, length: int) -> Column:
         return F.substring(padded, start, length).cast("bigint")
 
     whole = digits(1, 2) * HOUR_US + digits(4, 2) * MINUTE_US + digits(7, 2) * SECOND_US
-    return F.when(text.rlike(_TIME), whole + digits(10, 6))
+    return F.when(is_time(text), whole + digits(10, 6))
 
 
 def format_time(time_us: Column) -> Column:
@@ -49,5 +54,5 @@ def format_time(time_us: Column) -> Column:
         return F.lpad(value.cast("string"), length, "0")
 
     units = [digits(quotient(time_us, unit) % 60, 2) for unit in (HOUR_US, MINUTE_US, SECOND_US)]
-    decimals = F.rtrim(digits(F.nullifzero(time_us % SECOND_US), 6), F.lit("0"))
+    decimals = F.regexp_replace(digits(F.nullifzero(time_us % SECOND_US), 6), "0+$", "")
     return F.when(within_day(time_us), F.concat_ws(".", F.concat_ws(":", *units), decimals))

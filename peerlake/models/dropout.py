@@ -61,7 +61,7 @@ def predict_dropout(
     snapshots = materialize(of_known_peers(snapshots, tables.peers))
     is_past = F.col("cutoff") < as_of
     scored = with_probability(
-        snapshots.where(~is_past), snapshots.where(is_past), features, "dropped_out", "risk"
+        snapshots.where(~is_past), snapshots.where(is_past), list(features), "dropped_out", "risk"
     )
     return scored.select("peer", "dropped_out", "risk")
 

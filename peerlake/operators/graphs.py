@@ -10,6 +10,8 @@ from peerlake.sources.scratch import materialize
 
 # What is left of a graph after contraction is finished in one task once it has this few links.
 SMALL_REMAINDER_LINKS = 200_000
+# PageRank steps that are written together, and so share one shuffle of the edges.
+STEPS_PER_JOB = 4
 
 
 def connected_components(
@@ -65,15 +67,20 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     """
     degrees = edges.groupBy("source").agg((damping / F.count("*")).alias("share"))
     shares = materialize(lookup(edges, degrees, "source").withColumnRenamed("source", "node"))
-    carried = [nodes.select("node", F.lit(1.0).alias("amount"))]
-    for _ in range(iterations):
-        sent = lookup(shares, carried[-1], "node").groupBy(F.col("target").alias("node"))
-        carried.append(materialize(sent.agg(F.sum(F.expr("amount * share")).alias("amount"))))
+    carried = nodes.selectExpr("node", "1D AS amount", "0 AS step")
+    written, unwritten = [carried], []
+    for step in range(1, iterations + 1):
+        sent = lookup(shares, carried, "node").groupBy(F.col("target").alias("node"))
+        carried = sent.agg(F.expr("sum(amount * share) AS amount"), F.lit(step).alias("step"))
+        unwritten.append(carried)
+        if len(unwritten) == STEPS_PER_JOB or step == iterations:
+            written.append(materialize(stack(unwritten)))
+            carried, unwritten = written[-1].where(F.col("step") == step), []
 
-    steps = stack(rows.withColumn("step", F.lit(step)) for step, rows in enumerate(carried))
+    steps = stack(written)
     totals = dict(steps.groupBy("step").sum("amount").collect())
     latest_spreads_first = []
-    for _ in carried:
+    for _ in range(iterations + 1):
         travelling = sum(
             spread * totals.get(step, 0) for step, spread in enumerate(latest_spreads_first, 1)
         )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from peerlake.functions.delimited import fits_table, split_record, typed_fields
 from peerlake.operators.frames import stack
-from peerlake.operators.joins import lookup, mark_found
+from peerlake.operators.joins import lookup, mark_found, without
 from peerlake.schema import DOOR_EVENTS, IMPORT_LINES, RECORD_TABLES, TableSpec
 from peerlake.sources.delimited import read_import_lines
 from peerlake.sources.scratch import materialize, scratch_scope
@@ -65,8 +65,7 @@ def import_door_files(spark: SparkSession, source: Source, target: str | None =
     with scratch_scope(spark):
         records = materialize(parse_singly(lines, DOOR_EVENTS))
         firsts = first_lines(records.where("well_formed"), ["id"])
-        known = lookup(store.read("door_events").select("id"), firsts, "id", "left_semi").distinct()
-        new = firsts.join(known, "id", "left_anti").select(*LINE)
+        new = without(firsts, store.read("door_events"), ["id"]).select(*LINE)
         judged = mark_found(records, new, "is_new").selectExpr(
             *LINE,
             "if(is_new, 'new', if(well_formed, 'duplicate_key', 'malformed')) AS outcome",
@@ -87,12 +86,10 @@ class Delivery:
 
     def __init__(self, lines: DataFrame):
         fields, target = F.col("fields"), F.col("target_table")
-        specs = RECORD_TABLES.values()
-        fits = [F.when(target == spec.name, fits_table(fields, spec)) for spec in specs]
         is_record = F.col("line_no") > 1
         self._lines = materialize(
             lines.withColumn("fields", split_record(F.col("line_text"), F.col("delim")))
-            .withColumn("bad", is_record & ~F.coalesce(*fits, F.lit(False)))
+            .withColumn("bad", is_record & ~fits_table(fields, target))
             .withColumn("line_text", F.expr("if(bad, line_text, NULL)"))
             .withColumn("fit_for", F.when(is_record & ~F.col("bad"), target)),
             partition_by="fit_for",
@@ -142,7 +139,7 @@ def parse_singly(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """The records for one table with its columns, which are all null unless `well_formed`."""
     fields = F.col("fields")
     values = typed_fields(fields, spec)
-    well_formed = fits_table(fields, spec)
+    well_formed = fits_table(fields, F.lit(spec.name))
     for column in spec.required:
         well_formed &= values[column].isNotNull()
     return (

@@ -60,7 +60,7 @@ def stream_review_durations(
     A review without a verdict is still open. Copies cannot change a minimum or a maximum, so this
     is a plain streaming aggregation.
     """
-    job = StreamJob("review_durations", Store(spark, target), feed)
+    job = StreamJob("review_durations", Store(spark, target), feed, stateful=True)
     review, status = ["check_id", "reviewer"], F.col("status")
     verdict = F.when(status.isin(*VERDICTS), F.struct("time_us", "id", "status"))
     durations = (

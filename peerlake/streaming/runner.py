@@ -10,12 +10,11 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.operators.frames import not_seen, stack
 from peerlake.schema import ALL_TABLES
-from peerlake.session import shuffle_partitions
 from peerlake.sources.files import Location
 from peerlake.sources.scratch import materialize, scratch_scope
 from peerlake.sources.store import Changes, Store, Upsert
@@ -47,12 +46,16 @@ BACKFILL = Feed()
 class StreamJob:
     """A named stream and the store that holds its results, its progress and its checkpoint.
 
-    The backfill and the live feed progress separately, so a job can move on from one to the other.
+    The backfill and the live feed progress separately, so a job can move on from one to the other,
+    unless it is `stateful`: Spark's own stream state cannot change its source.
     """
 
-    def __init__(self, name: str, store: Store, feed: Feed):
+    def __init__(self, name: str, store: Store, feed: Feed, stateful: bool = False):
         self.name, self.store, self.feed = name, store, feed
-        self._progress = f"{name}.{'live' if feed.feed_folder else 'backfill'}"
+        mode, other = ("live", "backfill") if feed.feed_folder else ("backfill", "live")
+        if stateful and f"{name}.{other}" in store.notes:
+            raise ValueError(f"The state of {name} in this target belongs to its {other} run.")
+        self._progress = f"{name}.{mode}"
 
     def read(self, tables: Tables, table: str) -> DataFrame:
         """The feed of one table, as a stream with the table's declared schema."""
@@ -110,9 +113,10 @@ class StreamJob:
         """Lay a table out as files whose age follows its key; a restart finds the same files."""
         store, replay, batches = self.store, f"{self.name}_replay", self.feed.replay_batches
         if replay not in store:
-            ranges = max(batches, shuffle_partitions(store.spark))
-            in_order = tables[table].repartitionByRange(ranges, *_replay_order(table))
-            files = store.write(replay, in_order)
+            ranges = batches * store.spark.sparkContext.defaultParallelism
+            # The input partition breaks ties, which spreads a flood of copies of one row.
+            order = [ALL_TABLES[table].key, F.spark_partition_id()]
+            files = store.write(replay, tables[table].repartitionByRange(ranges, *order))
             folder, now = Location(store.spark, files.paths[0]), int(time.time())
             names = folder.names("part-*")
             for age, name in enumerate(reversed(names)):
@@ -126,8 +130,3 @@ def add_to_totals(store: Store, table: str, gains: DataFrame, key: Sequence[str]
     held = store.get(table, gains.schema.toDDL(), matching=gains.select(*key).distinct())
     sums = [F.sum(name).alias(name) for name in gains.columns if name not in key]
     return Upsert(stack([held, gains]).groupBy(*key).agg(*sums), key)
-
-
-def _replay_order(table: str) -> list[Column | str]:
-    """The table's key, and then the input partition, which spreads a flood of copies."""
-    return [ALL_TABLES[table].key, F.spark_partition_id()]

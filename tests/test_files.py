@@ -62,7 +62,7 @@ def test_parsing_agrees_with_a_plain_parser_on_near_misses(spark):
     parsed = (
         local_frame(spark, lines, IMPORT_LINES.ddl)
         .withColumn("fields", split_record(F.col("line_text"), F.col("delim")))
-        .where(fits_table(fields, DOOR_EVENTS))
+        .where(fits_table(fields, F.col("target_table")))
         .select("line_no", *typed_fields(fields, DOOR_EVENTS).values())
     )
     expected = [(line["line_no"], *row.values()) for line in lines if (row := parse_record(line))]

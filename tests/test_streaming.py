@@ -11,16 +11,15 @@ from peerlake import Store
 from peerlake.catalog import JOBS
 from peerlake.plain_sql import plain_statements
 from peerlake.streaming.doors import stream_door_gate
-from peerlake.streaming.reviews import stream_record_reviews
+from peerlake.streaming.reviews import (
+    stream_points_ledger,
+    stream_record_reviews,
+    stream_review_durations,
+)
 from peerlake.streaming.rosters import stream_import_peers
 from peerlake.streaming.runner import Feed
 from tests.row_by_row import Programme, distinct_in_order, records_in_order
-from tests.support import (
-    assert_same_rows,
-    assert_store_holds,
-    stopping_at_version,
-    write_rows,
-)
+from tests.support import assert_same_rows, assert_store_holds, stopping_at_version, write_rows
 
 
 def gate_by_hand(dataset):
@@ -126,5 +125,21 @@ def test_a_stopped_stream_resumes_without_losing_or_doubling(
 
 def test_a_backfill_takes_several_batches_and_is_not_repeated(spark, awkward, target):
     for _ in range(2):
-        JOBS["stream_review_durations"](spark, awkward.path, target, Feed(replay_batches=4))
+        stream_review_durations(spark, awkward.path, target, Feed(replay_batches=4))
         assert len(Store(spark, target).files["review_durations"].folders) == 4
+
+
+def test_a_live_feed_continues_a_backfill(spark, awkward, make_dataset, tmp_path, target):
+    reviews = awkward.rows("reviews")
+    history = make_dataset(checks=awkward.rows("checks"), reviews=reviews[:400])
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    write_rows(folder / "overlapping.parquet", "reviews", reviews[300:])
+
+    stream_points_ledger(spark, history.path, target)
+    ledger = stream_points_ledger(spark, history.path, target, Feed(str(folder)))
+    assert_same_rows(ledger, awkward.sql(plain_statements()["stream_points_ledger"]))
+
+    stream_review_durations(spark, history.path, target)
+    with pytest.raises(ValueError, match="backfill"):
+        stream_review_durations(spark, history.path, target, Feed(str(folder)))
