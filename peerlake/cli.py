@@ -3,11 +3,13 @@
 import argparse
 import dataclasses
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date, time, timedelta
 
 from peerlake.catalog import JOBS
 from peerlake.functions.clock import micros
+from peerlake.plans.loading import RejectedRows
 from peerlake.session import build_session
 from peerlake.sources.scratch import scratch_scope
 
@@ -24,6 +26,10 @@ _READERS = {
     time: time.fromisoformat,
     timedelta: duration,
 }
+_HINTS = {
+    "source": "a folder of <table>.parquet entries, or a store",
+    "target": "the store to write to; by default a new folder under spark.checkpoint.dir",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -31,7 +37,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     job, spark = JOBS[options.job], build_session(options.master)
     with scratch_scope(spark):
-        result = job(spark, **_arguments(job, options))
+        try:
+            result = job(spark, **_arguments(job, options))
+        except (FileNotFoundError, RejectedRows) as refusal:
+            print(f"peerlake {options.job}: {refusal}", file=sys.stderr)
+            return 1
         if options.output:
             result.write.parquet(options.output)
             result = spark.read.parquet(options.output)
@@ -67,12 +77,12 @@ def _add_parameters(command: argparse.ArgumentParser, group, function: Callable)
             fields = command.add_argument_group(parameter.name, inspect.getdoc(kind))
             _add_parameters(command, fields, kind)
         elif default is parameter.empty:
-            group.add_argument(parameter.name)
+            group.add_argument(parameter.name, help=_HINTS.get(parameter.name))
         elif kind is bool:
             group.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         else:
-            reader = _READERS.get(kind, str)
-            group.add_argument(flag, type=reader, default=default, help="default: %(default)s")
+            hint = _HINTS.get(parameter.name, "default: %(default)s")
+            group.add_argument(flag, type=_READERS.get(kind, str), default=default, help=hint)
 
 
 def _arguments(function: Callable, options: argparse.Namespace) -> dict:

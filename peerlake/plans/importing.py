@@ -17,7 +17,7 @@ from peerlake.sources.tables import Source, continue_store, open_tables
 # Where a record stands among all delivered ones.
 LINE = ["file_name", "line_no"]
 
-FILE_LOG, BAD_RECORDS = "staged_files", "bad_records"
+FILE_LOG, BAD_RECORDS, REFUSED_LINES = "staged_files", "bad_records", "refused_lines"
 MERGED_DOOR_LINES, REJECTED_DOOR_LINES = "merged_door_lines", "rejected_door_lines"
 
 
@@ -87,7 +87,8 @@ class Delivery:
     def __init__(self, lines: DataFrame):
         fields, target = F.col("fields"), F.col("target_table")
         is_record = F.col("line_no") > 1
-        self._lines = materialize(
+        self._delivered = lines
+        self._parsed = materialize(
             lines.withColumn("fields", split_record(F.col("line_text"), F.col("delim")))
             .withColumn("bad", is_record & ~fits_table(fields, target))
             .withColumn("line_text", F.expr("if(bad, line_text, NULL)"))
@@ -95,7 +96,7 @@ class Delivery:
             partition_by="fit_for",
         )
         self.files = materialize(
-            self._lines.groupBy("file_name").agg(
+            self._parsed.groupBy("file_name").agg(
                 F.count_if(is_record).alias("records"),
                 F.count_if("bad").alias("bad_records"),
                 F.expr("min(line_no) FILTER (WHERE bad) AS first_bad_line"),
@@ -112,20 +113,27 @@ class Delivery:
         return cls(lines)
 
     def verdicts(self, log: str) -> dict[str, Upsert]:
-        """The entries for the table `log` of files and for the quarantine of bad records."""
+        """Entries for the table `log` of files, and the quarantine of bad records and their files.
+
+        `refused_lines` has the shape of `import_lines`, so it can be mended and delivered again.
+        """
+        refused = lookup(self._delivered, self._refused_files(), "file_name", "left_semi")
         return {
             log: Upsert(self.files, ["file_name"]),
             BAD_RECORDS: Upsert(self.bad_records(), LINE),
+            REFUSED_LINES: Upsert(refused, LINE),
         }
 
     def bad_records(self) -> DataFrame:
-        return self._lines.where("fit_for IS NULL AND bad").select(*IMPORT_LINES.columns)
+        return self._parsed.where("fit_for IS NULL AND bad").select(*IMPORT_LINES.columns)
 
     def imported_records(self) -> DataFrame:
         """The `fields` of every record of the imported files, with the table it is `fit_for`."""
-        refused = self.files.where("NOT imported").select("file_name")
-        records = self._lines.where("fit_for IS NOT NULL").select(*LINE, "fit_for", "fields")
-        return lookup(records, refused, "file_name", "left_anti")
+        records = self._parsed.where("fit_for IS NOT NULL").select(*LINE, "fit_for", "fields")
+        return lookup(records, self._refused_files(), "file_name", "left_anti")
+
+    def _refused_files(self) -> DataFrame:
+        return self.files.where("NOT imported").select("file_name")
 
 
 def typed_records(records: DataFrame, spec: TableSpec) -> DataFrame:

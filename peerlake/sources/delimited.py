@@ -57,9 +57,10 @@ class DelimitedTable:
     def read_texts(self, spark: SparkSession) -> DataFrame:
         """The written records as `line_text`, without the headers."""
         lines = spark.read.text(self.path, lineSep="\n").toDF("line_text")
-        records = read_records(spark, self.path) if _has_open_quotes(lines) else lines
+        if _has_open_quotes(lines):
+            lines = read_import_lines(spark, self.path, self.table, self.delimiter)
         header = self.delimiter.join(RECORD_TABLES[self.table].columns)
-        return records.select("line_text").where(F.col("line_text") != header)
+        return lines.select("line_text").where(F.col("line_text") != header)
 
     def _dialect(self) -> dict:
         return {
@@ -73,17 +74,13 @@ class DelimitedTable:
         }
 
 
-def read_import_lines(spark: SparkSession, path: str, table: str, delimiter: str) -> DataFrame:
-    """The records of a file, folder or glob in the shape of the `import_lines` inbox."""
-    labels = {"target_table": F.lit(table), "delim": F.lit(delimiter)}
-    return read_records(spark, path).withColumns(labels)
-
-
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The `file_name`, `line_no` and `line_text` of each record; the header is number 1.
+def read_import_lines(
+    spark: SparkSession, path: str | list[str], table: str, delimiter: str
+) -> DataFrame:
+    """The records of some files, folders or globs in the shape of the `import_lines` inbox.
 
     Large files are read in parallel. A line break belongs to a record if an odd number of quotes
-    precedes it in the file.
+    precedes it in the file, and the header is record number 1.
     """
     lines = materialize(
         spark.read.text(path, lineSep="\n").selectExpr(
@@ -99,8 +96,13 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     else:
         counted = files.before(lines, earlier=total(F.lit(1)))
         records = counted.withColumn("line_no", F.col("earlier") + 1)
-    without_return = F.regexp_replace("line_text", r"\r\z", "").alias("line_text")
-    return records.select("file_name", "line_no", without_return)
+    return records.select(
+        "file_name",
+        "line_no",
+        F.lit(table).alias("target_table"),
+        F.lit(delimiter).alias("delim"),
+        F.regexp_replace("line_text", r"\r\z", "").alias("line_text"),
+    )
 
 
 def _has_open_quotes(lines: DataFrame) -> bool:

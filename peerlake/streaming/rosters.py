@@ -1,42 +1,61 @@
 """The stream of delivered roster files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlake.operators.frames import local_frame, stack
 from peerlake.plans.importing import LINE, parse_singly
 from peerlake.schema import PEERS
-from peerlake.sources.store import Changes, Upsert
+from peerlake.sources.delimited import read_import_lines
+from peerlake.sources.scratch import materialize
+from peerlake.sources.store import Changes, Store, Upsert
 from peerlake.sources.tables import Source, continue_store, open_tables
 from peerlake.streaming.runner import BACKFILL, Feed, StreamJob
 
 
 def stream_import_peers(
-    spark: SparkSession, source: Source, target: str | None = None, feed: Feed = BACKFILL
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    feed: Feed = BACKFILL,
+    delimiter: str | None = None,
 ) -> DataFrame:
-    """Merge the roster records of arriving `import_lines` into `peers`; known peers stay as is.
+    """Merge roster records into `peers` as they are delivered, never overwriting a known peer.
 
-    A new peer comes from their first valid record by file name and line, even if that arrives after
+    The feed holds `import_lines` or, if a `delimiter` is given, the roster files themselves. A new
+    peer comes from their first valid record by file name and line, even if that arrives after
     another. Invalid records go to `skipped_roster_lines`.
     """
     tables = open_tables(spark, source)
     store = continue_store(tables, target)
     job = StreamJob("import_peers", store, feed)
 
-    def merge(records: DataFrame) -> Changes:
-        offered = records.where("well_formed").selectExpr(
-            *PEERS.columns, "file_name AS source_file", "line_no AS source_line"
-        )
-        held = store.read("peers", matching=offered.select("nickname").distinct())
-        # A stored peer has no source, which sorts before every file.
-        first = F.min(F.struct("source_file", "source_line", "birthday")).alias("first")
-        merged = stack([held, offered]).groupBy("nickname").agg(first).select("nickname", "first.*")
-        skipped = records.where("NOT well_formed").select(*LINE, "line_text")
-        return {
-            "append": {"skipped_roster_lines": skipped},
-            "upsert": {"peers": Upsert(merged.select(*offered.columns), ["nickname"])},
-        }
-
-    job.run(parse_singly(job.read(tables, "import_lines"), PEERS), merge)
+    def merge_files(files: DataFrame) -> Changes:
+        paths = [file.path for file in files.collect()]
+        return _merge(store, read_import_lines(spark, paths, PEERS.name, delimiter))
+
+    if delimiter and feed.feed_folder:
+        job.run(job.read_paths(), merge_files)
+    else:
+        rosters = job.read(tables, "import_lines").where(F.col("target_table") == PEERS.name)
+        job.run(rosters, partial(_merge, store))
     sourced = local_frame(spark, [], f"{PEERS.ddl}, source_file string")
     return stack([sourced, store.read("peers")]).select(*sourced.columns)
+
+
+def _merge(store: Store, lines: DataFrame) -> Changes:
+    records = materialize(parse_singly(lines, PEERS))
+    offered = records.where("well_formed").selectExpr(
+        *PEERS.columns, "file_name AS source_file", "line_no AS source_line"
+    )
+    held = store.read("peers", matching=offered.select("nickname").distinct())
+    # A stored peer has no source, which sorts before every file.
+    first = F.min(F.struct("source_file", "source_line", "birthday")).alias("first")
+    merged = stack([held, offered]).groupBy("nickname").agg(first).select("nickname", "first.*")
+    skipped = records.where("NOT well_formed").select(*LINE, "line_text")
+    return {
+        "append": {"skipped_roster_lines": skipped},
+        "upsert": {"peers": Upsert(merged.select(*offered.columns), ["nickname"])},
+    }

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from peerlake.operators.frames import not_seen, stack
 from peerlake.schema import ALL_TABLES
@@ -62,12 +63,13 @@ class StreamJob:
         folder, files_per_batch = self.feed.feed_folder, self.feed.files_per_batch
         if folder is None:
             folder, files_per_batch = self._replay(tables, table)
-        return (
-            self.store.spark.readStream.schema(ALL_TABLES[table].ddl)
-            # By default, Spark ignores files that are a week older than the newest.
-            .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-            .parquet(str(folder))
-        )
+        return self._reader(files_per_batch).schema(ALL_TABLES[table].ddl).parquet(folder)
+
+    def read_paths(self) -> DataFrame:
+        """The `path` of each file in the feed folder, at most `files_per_batch` in a batch."""
+        reader = self._reader(self.feed.files_per_batch).format("binaryFile")
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        return reader.schema(schema).load(self.feed.feed_folder).select("path")
 
     def run(self, stream: DataFrame, handle: Callable[[DataFrame], Changes]) -> None:
         """Commit what `handle` makes of each batch's new or changed rows, with the batch's number.
@@ -109,6 +111,11 @@ class StreamJob:
 
         self.run(stream, handle_new)
 
+    def _reader(self, files_per_batch: int) -> DataStreamReader:
+        # By default, Spark ignores files that are a week older than the newest.
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        return self.store.spark.readStream.options(**options)
+
     def _replay(self, tables: Tables, table: str) -> tuple[str, int]:
         """Lay a table out as files whose age follows its key; a restart finds the same files."""
         store, replay, batches = self.store, f"{self.name}_replay", self.feed.replay_batches

@@ -91,6 +91,8 @@ def test_import_csv_takes_files_whole_and_only_once(spark, dataset, target):
     assert_store_holds(spark, target, staged)
     quarantined = Store(spark, target).read("bad_records").select("file_name", "line_no")
     assert_same_rows(quarantined, [(name, line_no) for name in bad for line_no in bad[name]])
+    refused = [line for line in lines if bad[line["file_name"]]]
+    assert_store_holds(spark, target, {"refused_lines": refused})
 
 
 def test_import_door_files_appends_new_events_once(spark, dataset, target):

@@ -67,6 +67,11 @@ def test_findings_can_fail_the_command(spark, awkward, empty, capsys):
     assert "C10_Behind" in capsys.readouterr().out
 
 
+def test_a_refusal_is_reported_without_a_traceback(spark, awkward, capsys):
+    assert main(["load_dataset", awkward.path, "--strict"]) == 1
+    assert "a row of tasks breaks a rule" in capsys.readouterr().err
+
+
 def test_every_job_explains_itself(capsys):
     for name, job in JOBS.items():
         with pytest.raises(SystemExit):

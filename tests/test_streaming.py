@@ -143,3 +143,24 @@ def test_a_live_feed_continues_a_backfill(spark, awkward, make_dataset, tmp_path
     stream_review_durations(spark, history.path, target)
     with pytest.raises(ValueError, match="backfill"):
         stream_review_durations(spark, history.path, target, Feed(str(folder)))
+
+
+def test_roster_files_are_picked_up_as_they_are_delivered(
+    spark, make_dataset, tmp_path, target, monkeypatch
+):
+    known, folder = make_dataset(peers=[("ann", None)]), tmp_path / "rosters"
+    folder.mkdir()
+    (folder / "b.csv").write_text("name;born\nann;2000-01-01\nbo;2000-01-02\ncy;someday\n")
+    stop = stopping_at_version(monkeypatch, 2, after_commit=True)
+    with stop, pytest.raises(StreamingQueryException, match="Stop"):
+        stream_import_peers(spark, known.path, target, Feed(str(folder), poll_seconds=1), ";")
+
+    (folder / "a.csv").write_text('name;born\nbo;\n"d\nd";\n')
+    (folder / "blank.csv").write_text("")
+    peers = stream_import_peers(spark, known.path, target, Feed(str(folder), 1), ";")
+    assert_same_rows(
+        peers.selectExpr("nickname", "birthday", "substring_index(source_file, '/', -1)"),
+        [("ann", None, None), ("bo", None, "a.csv"), ("d\nd", None, "a.csv")],
+    )
+    skipped = Store(spark, target).read("skipped_roster_lines")
+    assert_same_rows(skipped.drop("file_name"), [(4, "cy;someday")])
