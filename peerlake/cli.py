@@ -42,10 +42,12 @@ def main(argv: Sequence[str] | None = None) -> int:
         except (FileNotFoundError, RejectedRows) as refusal:
             print(f"peerlake {options.job}: {refusal}", file=sys.stderr)
             return 1
+        if options.order_by:
+            result = spark.sql(f"SELECT * FROM {{rows}} ORDER BY {options.order_by}", rows=result)
         if options.output:
             result.write.parquet(options.output)
-            result = spark.read.parquet(options.output)
-        result.show(options.show, truncate=60)
+        else:
+            result.show(options.show, truncate=60)
         return int(options.expect_empty and not result.isEmpty())
 
 
@@ -63,7 +65,8 @@ def _parser() -> argparse.ArgumentParser:
         _add_parameters(command, command, job)
         run = command.add_argument_group("running")
         run.add_argument("--master", help="the Spark master, if not given to spark-submit")
-        run.add_argument("--output", help="a new folder for the whole result, as Parquet")
+        run.add_argument("--order-by", help='how to sort the result, such as "xp DESC, peer"')
+        run.add_argument("--output", help="a new folder for the whole result, instead of printing")
         run.add_argument("--show", type=int, default=20, help="how many rows to print")
         run.add_argument("--expect-empty", action="store_true", help="exit with 1 on any row")
     return parser

@@ -1,4 +1,4 @@
-"""What the event tables say about each check.
+"""Definitions that many jobs share, above all what the event tables say about each check.
 
 Events are aggregated per check before any join, so repeated rows and hot checks shrink on the map
 side.
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from peerlake.operators.frames import filled, stack
 from peerlake.operators.joins import lookup
-from peerlake.schema import FAILURE, START, STATUSES, SUCCESS, VERDICTS
+from peerlake.schema import ENTRY, FAILURE, START, STATUSES, SUCCESS, VERDICTS
 
 PASSED = "passed"
 FAILED_AUTO_TEST = "failed_auto_test"
@@ -23,6 +23,16 @@ def by_check_id(checks: DataFrame) -> DataFrame:
     return checks.withColumnRenamed("id", "check_id")
 
 
+def of_known_peers(rows: DataFrame, peers: DataFrame, column: str = "peer") -> DataFrame:
+    """The rows whose `column` is the nickname of a peer."""
+    return lookup(rows, peers.select(F.col("nickname").alias(column)), column, "left_semi")
+
+
+def entries(door_events: DataFrame) -> DataFrame:
+    """The swipes by which a named peer entered."""
+    return filled(door_events, "peer").where(F.col("direction") == ENTRY)
+
+
 def with_max_xp(rows: DataFrame, tasks: DataFrame, how: str = "inner") -> DataFrame:
     """Add the `max_xp` of each row's `task`."""
     return lookup(rows, tasks.selectExpr("title AS task", "max_xp"), "task", how)

@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 from peerlake.maintenance.apply import (
     CREDITED_STARTS,
     DELETED_ROWS,
-    JOURNAL,
     OPENED_LEDGER_ROWS,
-    QUARANTINE,
     apply_requests,
+    credit_starts,
     decided_requests,
     delete_matching,
-    unseen,
 )
 from peerlake.maintenance.batch import (
     AUTO_TEST,
@@ -27,19 +25,14 @@ from peerlake.maintenance.batch import (
     LIFECYCLE,
     REGISTER,
     REVIEW,
-    Batch,
     is_accepted,
 )
-from peerlake.maintenance.checks import checks_named_by
 from peerlake.maintenance.edges import EDGE_TABLES
-from peerlake.maintenance.ledger import credit, ledger_update, with_new_starts
-from peerlake.maintenance.reviews import judge_starts
-from peerlake.operators.frames import stack
+from peerlake.maintenance.ledger import with_new_starts
 from peerlake.operators.joins import lookup
-from peerlake.schema import FRIENDS, RECOMMENDATIONS, START, WRITE_REQUESTS
-from peerlake.sources.scratch import scratch_scope
+from peerlake.schema import FRIENDS, RECOMMENDATIONS, START
 from peerlake.sources.store import Store
-from peerlake.sources.tables import Source, Tables, continue_store, open_tables
+from peerlake.sources.tables import Source, continue_store, open_tables
 
 
 def record_reviews(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -130,27 +123,19 @@ def replay_request_log(spark: SparkSession, source: Source, target: str | None =
     )
 
 
-def accrue_points(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def accrue_points(
+    spark: SparkSession, source: Source, target: str | None = None, create_pairs: bool = False
+) -> DataFrame:
     """Add a point to the ledger for each acceptable review Start, without recording the reviews.
 
-    The credited Starts are kept, so that neither a rerun nor `record_reviews` credits them again.
-    Returns the whole ledger, with the number of these Starts of each row's pair.
+    A pair that has no ledger row gets one only with `create_pairs`. The credited Starts are kept,
+    so that neither a rerun nor `record_reviews` credits them again. Returns the whole ledger, with
+    the number of these Starts of each row's pair.
     """
     inbox = open_tables(spark, source)
     store = continue_store(inbox, target)
-    starts = inbox.write_requests.where((F.col("kind") == REVIEW) & (F.col("status") == START))
-    promised = store.get(CREDITED_STARTS, WRITE_REQUESTS.ddl).selectExpr(
-        "peer", "task", "request_date AS check_date"
-    )
-    tables = Tables(spark, store.files | {"checks": stack([store.read("checks"), promised])})
-    with scratch_scope(spark):
-        batch = Batch(tables, unseen(starts, store, CREDITED_STARTS, JOURNAL, QUARANTINE))
-        judged = judge_starts(batch, checks_named_by(batch.requests, batch.stored("checks")))
-        credited = store.write(CREDITED_STARTS, judged.where(is_accepted()).select(*starts.columns))
-    gainers = credit(tables.points_ledger, credited.read(spark)).where("new_starts > 0")
-    store.commit(
-        append={CREDITED_STARTS: credited}, upsert={"points_ledger": ledger_update(gainers)}
-    )
+    is_start = (F.col("kind") == REVIEW) & (F.col("status") == START)
+    credit_starts(store, inbox.write_requests.where(is_start), create_pairs)
     ledger = with_new_starts(store.read("points_ledger"), store.read(CREDITED_STARTS))
     return ledger.select("id", "reviewer", "reviewed", "new_starts", "points")
 

@@ -5,10 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlake.facts import by_check_id
+from peerlake.facts import by_check_id, of_known_peers
 from peerlake.models.classifier import with_probability
 from peerlake.operators.frames import filled, stack
-from peerlake.reports.progress import of_known_peers
 from peerlake.schema import FAILURE
 from peerlake.sources.scratch import materialize
 from peerlake.sources.tables import Source, Tables, open_tables

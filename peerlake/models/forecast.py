@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerlake.facts import entries
 from peerlake.functions.clock import hour_of, within_day
 from peerlake.functions.numbers import quotient
 from peerlake.operators.frames import filled
-from peerlake.reports.attendance import entries
 from peerlake.sources.scratch import materialize
 from peerlake.sources.tables import Source, open_tables
 

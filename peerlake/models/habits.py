@@ -6,10 +6,9 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerlake.facts import entries, of_known_peers
 from peerlake.functions.clock import HOUR_US
 from peerlake.operators.frames import filled
-from peerlake.reports.attendance import entries
-from peerlake.reports.progress import of_known_peers
 from peerlake.sources.scratch import materialize
 from peerlake.sources.tables import Source, open_tables
 

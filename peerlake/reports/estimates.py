@@ -5,10 +5,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlake.facts import by_check_id, first_start_us, last_verdict_us
+from peerlake.facts import by_check_id, entries, first_start_us, last_verdict_us
 from peerlake.functions.blocks import block_of
 from peerlake.operators.frames import filled
-from peerlake.reports.attendance import entries
 from peerlake.schema import BLOCKS
 from peerlake.sources.tables import Source, open_tables
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from peerlake.facts import entries
 from peerlake.operators.frames import filled, stack
-from peerlake.reports.attendance import entries
 from peerlake.reports.progress import best_award_totals
 from peerlake.reports.social import friends_both_ways
 from peerlake.schema import START

@@ -17,6 +17,7 @@ class ReportSettings:
         good_percent: The rounded share of a task's maximum XP that makes a check good.
         early_before, early_entries: An entry before that time is early; that many make a habit.
         leaver_days, leaver_exits: Look back that many days for more than that many exits.
+        later_exits: Whether exits dated after the reporting date count too.
         absence: The total of a day's breaks above which a peer was long absent.
     """
 
@@ -33,6 +34,7 @@ class ReportSettings:
     early_entries: int = 3
     leaver_days: int = 3
     leaver_exits: int = 3
+    later_exits: bool = True
     absence: timedelta = timedelta(minutes=20)
 
     @property

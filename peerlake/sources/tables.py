@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlake.schema import ALL_TABLES, RECORD_TABLES
+from peerlake.schema import ALL_TABLES, INBOXES, RECORD_TABLES
 from peerlake.sources.files import Location
 from peerlake.sources.store import Files, Store
 
@@ -52,19 +52,21 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
         if f"{table}.parquet" in entries
     }
     stored = Store(spark, root).files if "_versions" in entries else {}
-    return Tables(spark, plain | {table: stored[table] for table in ALL_TABLES if table in stored})
+    return Tables(spark, plain | stored)
 
 
 def continue_store(tables: Tables, target: str | None) -> Store:
     """Open the store that a job changes, starting it from `tables` where it lacks a record table.
 
-    Tables that are files already are referred to, not copied, so they must stay where they are.
+    Tables that are files already are referred to, not copied, so they must stay where they are. A
+    new store that starts from another also takes over its journals, so it repeats none of its work.
     """
     store = Store(tables.spark, target)
+    wanted = RECORD_TABLES if store.version else tables.contents.keys() - INBOXES
     missing = {
         table: content
         for table, content in tables.contents.items()
-        if table in RECORD_TABLES and table not in store
+        if table in wanted and table not in store
     }
     if missing:
         store.commit(replace=missing)

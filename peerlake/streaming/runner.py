@@ -119,7 +119,7 @@ class StreamJob:
     def _replay(self, tables: Tables, table: str) -> tuple[str, int]:
         """Lay a table out as files whose age follows its key; a restart finds the same files."""
         store, replay, batches = self.store, f"{self.name}_replay", self.feed.replay_batches
-        if replay not in store:
+        if replay not in store.notes:
             ranges = batches * store.spark.sparkContext.defaultParallelism
             # The input partition breaks ties, which spreads a flood of copies of one row.
             order = [ALL_TABLES[table].key, F.spark_partition_id()]

@@ -1,5 +1,6 @@
 """The set-based request jobs give the results and tables of handling requests one by one."""
 
+import shutil
 from collections import Counter
 from datetime import date
 from operator import itemgetter
@@ -107,6 +108,25 @@ def test_accrue_points_adds_each_point_once(spark, dataset, target):
         assert_same_rows(jobs.accrue_points(spark, dataset.path, target), expected)
 
 
+def test_accrue_points_can_create_the_missing_pairs(spark, sample):
+    programme, handled = one_by_one(sample, ["review"])
+    starts = Counter((start["other_peer"], start["peer"]) for start in accepted_starts(handled))
+    for (reviewer, reviewed), count in starts.items():
+        if not programme.find("points_ledger", reviewer=reviewer, reviewed=reviewed):
+            programme.insert("points_ledger", reviewer, reviewed, count)
+    assert len(programme.tables["points_ledger"]) > len(sample.rows("points_ledger"))
+    ledger = jobs.accrue_points(spark, sample.path, create_pairs=True)
+    assert_same_rows(ledger.drop("new_starts"), programme.tables["points_ledger"])
+
+
+def test_a_store_started_from_another_repeats_none_of_its_requests(spark, awkward, tmp_path):
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    jobs.append_social_edges(spark, awkward.path, first)
+    shutil.copy(f"{awkward.path}/write_requests.parquet", first)
+    jobs.append_social_edges(spark, first, second)
+    assert_store_matches(spark, second, *one_by_one(awkward, ["friend", "recommend"]))
+
+
 def test_recording_reviews_skips_points_accrued_ahead(spark, awkward, target):
     jobs.accrue_points(spark, awkward.path, target)
     jobs.record_reviews(spark, awkward.path, target)

@@ -10,7 +10,7 @@ from peerlake.catalog import JOBS
 from peerlake.cli import main
 from peerlake.plain_sql import plain_statements
 from peerlake.plans.publishing import publish_reports
-from peerlake.reports.attendance import early_arrivals
+from peerlake.reports.attendance import early_arrivals, frequent_leavers
 from peerlake.reports.settings import ReportSettings
 from peerlake.validation.summary import RULES, integrity_summary
 from tests.row_by_row import rejected_swipes
@@ -61,6 +61,20 @@ def test_options_reach_the_job_and_its_result_is_written(spark, awkward, target)
     assert_same_rows(spark.read.parquet(target), expected)
 
 
+def test_the_printed_result_can_be_sorted(spark, awkward, capsys):
+    main(["prerequisite_depth", awkward.path, "--order-by", "prev_count DESC", "--show", "2"])
+    printed = capsys.readouterr().out
+    assert printed.index("A🦉_") < printed.index("C3_RingBuffer") and "C1_ByteKit" not in printed
+
+
+def test_exits_after_the_reporting_date_can_be_left_out(spark, make_dataset):
+    exits = [(day, "ann", date(2024, 11, day), None, 2) for day in range(20, 31)]
+    source = make_dataset(door_events=exits).path
+    assert tuples(frequent_leavers(spark, source)) == [("ann", 5)]
+    bounded = ReportSettings(later_exits=False)
+    assert tuples(frequent_leavers(spark, source, bounded)) == [("ann", 4)]
+
+
 def test_findings_can_fail_the_command(spark, awkward, empty, capsys):
     assert main(["invalid_task_names", empty.path, "--expect-empty"]) == 0
     assert main(["invalid_task_names", awkward.path, "--expect-empty"]) == 1
