@@ -87,15 +87,16 @@ class OrderedGroups:
         first_slice = F.expr(f"shiftright({self._group_hash}, 1)")
         if not self.has_cuts:
             return rows.withColumn(SLICE, first_slice)
-        listed = F.lit(json.dumps(self._cuts, default=str))
-        cuts = F.sort_array(F.from_json(listed, ArrayType(self._position_type)))
         position = F.struct(F.expr(self._group_hash).alias("_group"), *self.order)
         rows = rows.withColumns({"_position": F.when(self.is_cut(), position), "_passed": F.lit(0)})
         # A binary search for the number of cuts before the row, unrolled so that it is compiled.
+        # Each step finds one more bit of that number, and holds only the cuts that it may look at.
         passed = F.col("_passed")
         for bit in reversed(range(len(self._cuts).bit_length())):
-            beyond = F.get(cuts, passed + (2**bit - 1)) < F.col("_position")
-            rows = rows.withColumn("_passed", passed + F.when(beyond, 2**bit).otherwise(0))
+            listed = json.dumps(self._cuts[2**bit - 1 :: 2 ** (bit + 1)], default=str)
+            cut = F.get(F.from_json(F.lit(listed), ArrayType(self._position_type)), passed)
+            beyond = F.when(cut < F.col("_position"), 1).otherwise(0)
+            rows = rows.withColumn("_passed", passed * 2 + beyond)
         return rows.withColumn(SLICE, first_slice + passed).drop("_position", "_passed")
 
     def before(self, rows: DataFrame, **measures: Measure) -> DataFrame:
