@@ -4,55 +4,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.operators.frames import stack
-from peerlake.operators.joins import lookup
-from peerlake.operators.kernels import label_components
+from peerlake.operators.joins import lookup, salted_lookup
 from peerlake.sources.scratch import materialize
 
-# What is left of a graph after contraction is finished in one task once it has this few links.
-SMALL_REMAINDER_LINKS = 200_000
 # PageRank steps that are written together, and so share one shuffle of the edges.
 STEPS_PER_JOB = 4
 
 
-def connected_components(
-    nodes: DataFrame, links: DataFrame, small_remainder: int = SMALL_REMAINDER_LINKS
-) -> DataFrame:
-    """Add `component`, a label that two nodes share exactly if a chain of links joins them.
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add `component`: one of the nodes that a chain of links joins, the same for all of them.
 
-    `nodes` has a unique bigint `node`, and `links` names two of them as `a` and `b`.
+    `nodes` has a bigint `node`, and `links` names two of them as `a` and `b`.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Each step scrambles the labels, with a hash that is one-to-one on bigints,
-    and merges every node into its least neighbour. The graph shrinks by a constant factor whatever
-    its shape, so long chains take logarithmically many steps, and hubs only feed aggregates.
+    analysis", 2020). Each step ranks the nodes by a hash and merges every node into its
+    first-ranked neighbour, until no link is left. The graph shrinks by a constant factor whatever
+    its shape, so long chains take logarithmically many steps. A ranking is kept for two steps,
+    which finishes a star of any size.
     """
-    labelled = nodes.withColumn("label", F.col("node"))
+    steps = []
     links = materialize(links.where("a != b").select("a", "b"))
-    while True:
-        scrambled = links.select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b"))
-        ends = scrambled.select(
-            F.explode(F.array("a", "b")).alias("label"), F.least("a", "b").alias("least")
+    while not links.isEmpty():
+        rank_a, rank_b = (F.xxhash64(F.lit(len(steps) // 2), end) for end in "ab")
+        ends = links.select(
+            F.explode(F.array("a", "b")).alias("label"),
+            F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b")).alias("first"),
+            F.least(rank_a, rank_b).alias("rank"),
         )
-        merges = materialize(ends.groupBy("label").agg(F.min("least").alias("merged")))
-        labelled = _relabel(labelled.withColumn("label", F.xxhash64("label")), merges, "label")
+        merges = materialize(ends.groupBy("label").agg(F.min_by("first", "rank").alias("merged")))
+        steps.append(merges)
         links = materialize(
-            _relabel(_relabel(scrambled, merges, "a"), merges, "b")
+            _relabel(_relabel(links, merges, "a"), merges, "b")
             .where("a != b")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
         )
-        remaining = links.count()
-        if remaining <= small_remainder:
-            break
-    if remaining:
-        merges = links.coalesce(1).mapInArrow(label_components, "label bigint, merged bigint")
-        labelled = _relabel(labelled, merges, "label")
-    return labelled.withColumnRenamed("label", "component")
+    labelled = nodes.withColumn("component", F.col("node"))
+    if not steps:
+        return labelled
+    final = steps.pop()
+    for merges in reversed(steps):
+        final = materialize(_relabel(merges, final, "merged"))
+    return _relabel(labelled, final, "component")
 
 
 def _relabel(rows: DataFrame, merges: DataFrame, column: str) -> DataFrame:
-    merged = lookup(rows, merges.withColumnRenamed("label", column), column, "left")
-    return merged.withColumn(column, F.coalesce("merged", column)).drop("merged")
+    moves = merges.select(F.col("label").alias(column), F.col("merged").alias("_moved"))
+    moved = salted_lookup(rows, moves, column, "left")
+    return moved.withColumn(column, F.coalesce("_moved", column)).drop("_moved")
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -1,5 +1,6 @@
 """Joins that keep a hot key from landing in one task."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -8,11 +9,9 @@ from pyspark.sql import functions as F
 
 from peerlake.operators.frames import stack
 from peerlake.session import shuffle_partitions
+from peerlake.sources.scratch import materialize
 
 TILE_ROWS = 1_000_000
-# Only the keys with the most combinations are tiled, which bounds the list that is broadcast.
-# Any others are joined whole.
-MAX_TILED_KEYS = 50_000
 
 
 def lookup(
@@ -25,7 +24,7 @@ def lookup(
     relies on the join's partitioning; an aggregate on the same key before or after the join rules
     that out. Joining on a hash of the key as well gives the join a partitioning of its own.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _hashable_keys(rows, table, on)
     key_hash = F.hash(*keys)
     return (
         rows.withColumn("_key_hash", key_hash)
@@ -34,6 +33,51 @@ def lookup(
     )
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    sizes_from: DataFrame | None = None,
+) -> DataFrame:
+    """Like `lookup`, but splits hot keys itself, whatever the session's skew settings are.
+
+    A first pass finds the keys that would fill over half a partition. Their rows are dealt by
+    content to as many salts as they need, and their rows of `table` are repeated for each salt.
+    Null keys match nothing and are dealt too. If `rows` are costly to compute twice, `sizes_from`
+    can give the first pass a cheaper frame with the same keys.
+    """
+    keys = _hashable_keys(rows, table, on)
+    key_hash = F.xxhash64(*keys)
+    hot = _salts_of_hot_keys((sizes_from or rows).select(key_hash.alias("key")))
+    salts = F.lit(1)
+    if hot:
+        entries = ", ".join(f"{key}L, {needed}" for key, needed in hot.items())
+        salts = F.when(key_hash.isin(*hot), F.expr(f"map({entries})")[key_hash]).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salts_of_hot_keys(keys: DataFrame) -> dict[int, int]:
+    """At most two keys per shuffle partition, hottest first, from a frequent-items sketch."""
+    shares = 2 * shuffle_partitions(keys.sparkSession)
+    tracked = min(max(16 * shares, 1024), 1_000_000)
+    total, top = keys.selectExpr("count(*)", f"approx_top_k(key, {shares}, {tracked})").first()
+    needed = {key: math.ceil(count * shares / total) for key, count in top if count > 1}
+    return {key: salts for key, salts in needed.items() if salts > 1}
+
+
+def _hashable_keys(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> list[str]:
+    """The key columns. Equal values of different types hash differently, so those are refused."""
+    keys = [on] if isinstance(on, str) else list(on)
+    left, right = dict(rows.dtypes), dict(table.dtypes)
+    for key in keys:
+        if left[key] != right[key]:
+            raise TypeError(f"cannot look up {key} of type {left[key]} among {right[key]} values")
+    return keys
+
+
 def matching(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose `on` columns occur in `other`. A key may be hot on either side."""
     return lookup(rows, other.select(*on).distinct(), on, "left_semi")
@@ -66,16 +110,14 @@ def tiled_join(
     edge = tile_rows ** (1 / len(sides))
     marks = stack(rows.select(*keys, F.lit(1).alias(axis)) for rows, axis in zip(sides, axes))
     tiles = F.expr(" * ".join(f"double({axis}_size)" for axis in axes))
-    grids = F.broadcast(
+    grids = materialize(
         marks.groupBy(*keys)
         .agg(*[F.ceil(F.count(axis) / edge).alias(f"{axis}_size") for axis in axes])
         .where(tiles > 1)
-        .orderBy(tiles.desc(), *keys)
-        .limit(MAX_TILED_KEYS)
     )
 
     def dealt(rows: DataFrame, own_axis: str) -> DataFrame:
-        placed = rows.join(grids, keys, "left")
+        placed = lookup(rows, grids, keys, "left")
         for axis in axes:
             size = F.coalesce(f"{axis}_size", F.lit(1))
             one = F.pmod(F.xxhash64(*rows.columns), size)

@@ -83,22 +83,3 @@ def _pass_gate(
             elif direction == EXIT:
                 latest_exit = UNBEATABLE if time == UNTIMED else max(latest_exit, time)
     return reasons, resets.get(len(times), (inside, latest_entry, latest_exit))
-
-
-def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Map each node of a small set of links (`a`, `b`) to the least node connected with it."""
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            low, high = sorted((root(a), root(b)))
-            parents[high] = low
-    nodes = list(parents)
-    columns = {"label": nodes, "merged": [root(node) for node in nodes]}
-    yield pa.record_batch({name: pa.array(values, pa.int64()) for name, values in columns.items()})

@@ -20,6 +20,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def names(self, pattern: str) -> list[str]:
         """Sorted names of this folder's entries that match a glob pattern."""
         matches = self._fs.globStatus(self._path.suffix(f"/{pattern}")) or []

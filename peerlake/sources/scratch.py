@@ -6,7 +6,7 @@ unlike a checkpoint, it gives Spark column pruning and true sizes for choosing l
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -53,6 +53,19 @@ def materialize(
 ) -> DataFrame:
     """Compute `rows` once and return them as a scan, in the session `reader` if one is given."""
     spark = reader or rows.sparkSession
-    path = f"{_scope.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    path = _new_table(spark)
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def without_leftovers(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and remove the tables that it materialized on the way."""
+    path = _new_table(spark)
+    with scratch_scope(spark):
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _new_table(spark: SparkSession) -> str:
+    return f"{_scope.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
