@@ -52,8 +52,3 @@ def within_range_of(rows: DataFrame, other: DataFrame, column: str) -> DataFrame
     """The rows between `other`'s least and greatest `column`, so that a scan can skip old files."""
     low, high = other.agg(F.min(column), F.max(column)).first()
     return rows.where(F.col(column).between(low, high))
-
-
-def not_seen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
-    """The distinct rows whose `key`, a number that rises with arrival, is not in `seen`."""
-    return rows.distinct().join(within_range_of(seen, rows, key), key, "left_anti")

@@ -1,40 +1,52 @@
 """Iterative graph algorithms as joins and aggregations."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.operators.frames import stack
-from peerlake.operators.joins import lookup, salted_lookup
+from peerlake.operators.joins import hot_keys, lookup, salted_lookup
 from peerlake.sources.scratch import materialize
 
 # PageRank steps that are written together, and so share one shuffle of the edges.
 STEPS_PER_JOB = 4
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def first_of_each_link(links: DataFrame) -> DataFrame:
+    """Offer both ends of each link, as `label`, the `first`-ranked of the two, with its `rank`."""
+    return links.selectExpr(
+        "explode(array(a, b)) AS label",
+        "if(rank_a < rank_b, a, b) AS first",
+        "least(rank_a, rank_b) AS rank",
+    )
+
+
+def connected_components(
+    nodes: DataFrame,
+    links: DataFrame,
+    offers: Callable[[DataFrame], DataFrame] = first_of_each_link,
+) -> DataFrame:
     """Add `component`: one of the nodes that a chain of links joins, the same for all of them.
 
     `nodes` has a bigint `node`, and `links` names two of them as `a` and `b`.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Each step ranks the nodes by a hash and merges every node into its
-    first-ranked neighbour, until no link is left. The graph shrinks by a constant factor whatever
-    its shape, so long chains take logarithmically many steps. A ranking is kept for two steps,
-    which finishes a star of any size.
+    analysis", 2020). Each step ranks the nodes by a hash and merges every node into the first-ranked
+    of those that `offers` finds connected to it, by default its neighbours, until no link is left.
+    The graph shrinks by a constant factor whatever its shape, so long chains take logarithmically
+    many steps. A ranking is kept for two steps, which finishes a star of any size.
     """
     steps = []
     links = materialize(links.where("a != b").select("a", "b"))
     while not links.isEmpty():
-        rank_a, rank_b = (F.xxhash64(F.lit(len(steps) // 2), end) for end in "ab")
-        ends = links.select(
-            F.explode(F.array("a", "b")).alias("label"),
-            F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b")).alias("first"),
-            F.least(rank_a, rank_b).alias("rank"),
-        )
-        merges = materialize(ends.groupBy("label").agg(F.min_by("first", "rank").alias("merged")))
+        ranks = {f"rank_{end}": F.xxhash64(F.lit(len(steps) // 2), end) for end in "ab"}
+        offered = offers(links.withColumns(ranks)).groupBy("label")
+        merges = materialize(offered.agg(F.min_by("first", "rank").alias("merged")))
         steps.append(merges)
+        hubs = hot_keys(links.select(F.explode(F.array("a", "b"))), "col")
         links = materialize(
-            _relabel(_relabel(links, merges, "a"), merges, "b")
+            _relabel(_relabel(links, merges, "a", hubs), merges, "b", hubs)
             .where("a != b")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
@@ -48,9 +60,9 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return _relabel(labelled, final, "component")
 
 
-def _relabel(rows: DataFrame, merges: DataFrame, column: str) -> DataFrame:
+def _relabel(rows: DataFrame, merges: DataFrame, column: str, hot: dict | None = None) -> DataFrame:
     moves = merges.select(F.col("label").alias(column), F.col("merged").alias("_moved"))
-    moved = salted_lookup(rows, moves, column, "left")
+    moved = salted_lookup(rows, moves, column, "left", hot)
     return moved.withColumn(column, F.coalesce("_moved", column)).drop("_moved")
 
 

@@ -1,13 +1,13 @@
 """Joins that keep a hot key from landing in one task."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.operators.frames import stack
+from peerlake.operators.frames import stack, within_range_of
 from peerlake.session import shuffle_partitions
 from peerlake.sources.scratch import materialize
 
@@ -38,18 +38,17 @@ def salted_lookup(
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    sizes_from: DataFrame | None = None,
+    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Like `lookup`, but splits hot keys itself, whatever the session's skew settings are.
 
-    A first pass finds the keys that would fill over half a partition. Their rows are dealt by
-    content to as many salts as they need, and their rows of `table` are repeated for each salt.
-    Null keys match nothing and are dealt too. If `rows` are costly to compute twice, `sizes_from`
-    can give the first pass a cheaper frame with the same keys.
+    The rows of a hot key are dealt by content to as many salts as they need, and its rows of `table`
+    are repeated for each salt. Null keys match nothing and are dealt too. Finding the `hot_keys`
+    takes a pass over `rows`, which a caller can spare by passing those of a cheaper frame as `hot`.
     """
     keys = _hashable_keys(rows, table, on)
     key_hash = F.xxhash64(*keys)
-    hot = _salts_of_hot_keys((sizes_from or rows).select(key_hash.alias("key")))
+    hot = hot_keys(rows, *keys) if hot is None else hot
     salts = F.lit(1)
     if hot:
         entries = ", ".join(f"{key}L, {needed}" for key, needed in hot.items())
@@ -59,11 +58,14 @@ def salted_lookup(
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _salts_of_hot_keys(keys: DataFrame) -> dict[int, int]:
-    """At most two keys per shuffle partition, hottest first, from a frequent-items sketch."""
-    shares = 2 * shuffle_partitions(keys.sparkSession)
-    tracked = min(max(16 * shares, 1024), 1_000_000)
-    total, top = keys.selectExpr("count(*)", f"approx_top_k(key, {shares}, {tracked})").first()
+def hot_keys(rows: DataFrame, *keys: Column | str) -> dict[int, int]:
+    """The hash of each key that would fill over half a partition, and the salts that it needs.
+
+    They come from a frequent-items sketch, and are at most two per shuffle partition.
+    """
+    shares = 2 * shuffle_partitions(rows.sparkSession)
+    sketch = f"approx_top_k(key, {shares}, {min(max(16 * shares, 1024), 1_000_000)})"
+    total, top = rows.select(F.xxhash64(*keys).alias("key")).selectExpr("count(*)", sketch).first()
     needed = {key: math.ceil(count * shares / total) for key, count in top if count > 1}
     return {key: salts for key, salts in needed.items() if salts > 1}
 
@@ -91,6 +93,28 @@ def without(rows: DataFrame, large: DataFrame, on: Sequence[str]) -> DataFrame:
     return lookup(rows, matching(large, rows, on).select(*on).distinct(), on, "left_anti")
 
 
+def not_seen(rows: DataFrame, seen: DataFrame, key: str, highest: int | None = None) -> DataFrame:
+    """The distinct rows whose `key`, a number that rises with arrival, is not in a long history.
+
+    Only keys up to the `highest` one `seen` can be copies. They are few, and are written so that
+    Spark knows it; the history is scanned within their range, and only its matches are shuffled.
+    """
+    if highest is None:
+        highest = within_range_of(seen, rows, key).agg(F.max(key)).first()[0]
+    suspects = materialize(rows.where(F.col(key) <= highest).select(key).distinct())
+    copies = within_range_of(seen, suspects, key).join(suspects, key, "left_semi")
+    return rows.distinct().join(copies, key, "left_anti")
+
+
+def missing_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The distinct values of `rows`, in the columns of `keys`, that are not among those.
+
+    Hot values shrink before the shuffle. The result is written, so that Spark sees how small it is
+    and can join it back to the rows without shuffling them.
+    """
+    return materialize(rows.select(keys.columns).distinct().join(keys, keys.columns, "left_anti"))
+
+
 def mark_found(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add `flag`, which is never null: whether the row matches one of the distinct `keys`."""
     found = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left")

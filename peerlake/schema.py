@@ -1,7 +1,7 @@
 """The programme's tables: their columns, keys and declared integrity rules."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 START, SUCCESS, FAILURE = "Start", "Success", "Failure"
 VERDICTS = (SUCCESS, FAILURE)
@@ -145,6 +145,18 @@ IMPORT_LINES = TableSpec(
         "line_text": "string",
     },
 )
+CORRECTION_REQUESTS = replace(WRITE_REQUESTS, name="correction_requests")
+FOLLOWUP_LINES = replace(IMPORT_LINES, name="followup_lines")
+DELETE_CONDITIONS = TableSpec(
+    "delete_conditions",
+    {
+        "rule_id": "bigint",
+        "target_table": "string",
+        "column_name": "string",
+        "op": "string",
+        "operands": "array<string>",
+    },
+)
 
 # The record tables in load order: every table comes after those it refers to.
 RECORD_TABLES = {
@@ -163,5 +175,14 @@ RECORD_TABLES = {
     )
 }
 TABLES_WITH_IDS = tuple(table for table, spec in RECORD_TABLES.items() if spec.key == "id")
-INBOXES = {spec.name: spec for spec in (WRITE_REQUESTS, IMPORT_LINES)}
+INBOXES = {
+    spec.name: spec
+    for spec in (
+        WRITE_REQUESTS,
+        CORRECTION_REQUESTS,
+        IMPORT_LINES,
+        FOLLOWUP_LINES,
+        DELETE_CONDITIONS,
+    )
+}
 ALL_TABLES = RECORD_TABLES | INBOXES

@@ -22,13 +22,16 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
     # Iterations and stream batches repeat more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Stream state never expires, which is too much for the heap.
+    # Recording the Python call site of every expression slows plan building severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Stream state never expires, which is too much for the heap.
+STREAM_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every expression slows plan building severalfold.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 MAX_CONCURRENT_JOBS = 8

@@ -1,6 +1,8 @@
 """Small file operations on whichever Hadoop file system a path belongs to."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,9 +38,12 @@ class Location:
         """A value that changes when the file, or the files of the folder, are rewritten."""
         return f"{self}:{self.size()}:{self._fs.getFileStatus(self._path).getModificationTime()}"
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        """Set the modification time of one of this folder's files."""
-        self._fs.setTimes(self._path.suffix(f"/{name}"), epoch_millis, -1)
+    def move_to(self, path: str) -> None:
+        """Give the file or folder a new path, which must be free."""
+        destination = Location(self._spark, path)
+        self._fs.mkdirs(destination._path.getParent())
+        if destination.exists() or not self._fs.rename(self._path, destination._path):
+            raise FileExistsError(str(destination))
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -48,17 +53,37 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Create the file whole or not at all. Raises FileExistsError if it is there already."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(str(self))
 
 
+@contextmanager
+def replacing_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """Yield a draft folder to write, which becomes `<parent>/<name>` if the block succeeds.
+
+    Any tool that reads that path sees one whole output. The earlier one is kept, under
+    `<parent>/_superseded`, and a draft that was never finished stays under `<parent>/_drafts`.
+    """
+    current, label = Location(spark, f"{parent}/{name}"), f"{name}-{uuid.uuid4().hex[:12]}"
+    if Location(spark, f"{parent}/_versions").exists():
+        raise FileExistsError(f"{parent} is a store; give this output a folder of its own")
+    draft = Location(spark, f"{parent}/_drafts/{label}")
+    yield str(draft)
+    if current.exists():
+        current.move_to(f"{parent}/_superseded/{label}")
+    draft.move_to(str(current))
+
+
 class TemporaryFolder(Location):
     """A new, uniquely named folder inside `parent` that is removed when its block ends."""
 

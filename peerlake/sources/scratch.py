@@ -5,16 +5,19 @@ unlike a checkpoint, it gives Spark column pruning and true sizes for choosing l
 """
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlake.sources.files import TemporaryFolder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_choosing_folder = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,8 +28,14 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="peerlake-"))
-    return context.getCheckpointDir()
+    with _choosing_folder:
+        return f"file:{_local_folder().name}"
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """This process's own folder, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="peerlake-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

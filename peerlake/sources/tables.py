@@ -1,5 +1,6 @@
 """One consistent state of the programme's tables, read with their declared schemas."""
 
+import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,9 @@ class Tables:
                 raise KeyError(f"no table {table!r} in the source, which has {list(self.contents)}")
             content = self.contents[table]
             rows = content.read(self.spark) if isinstance(content, Files) else content
-            self._opened[table] = rows.selectExpr(*ALL_TABLES[table].columns)
+            declared = ALL_TABLES[table].columns.items()
+            typed = [f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in declared]
+            self._opened[table] = rows.selectExpr(*typed)
         return self._opened[table]
 
     def __getattr__(self, table: str) -> DataFrame:
@@ -31,6 +34,15 @@ class Tables:
             raise AttributeError(table)
         return self[table]
 
+    def fingerprint(self, *settings) -> str | None:
+        """Identifies the record tables' files and some settings. DataFrames cannot be identified."""
+        contents = [self.contents[table] for table in RECORD_TABLES if table in self.contents]
+        if not all(isinstance(content, Files) for content in contents):
+            return None
+        paths = [path for files in contents for path in files.folders]
+        inputs = [Location(self.spark, path).signature() for path in paths]
+        return hashlib.sha256(repr((settings, inputs)).encode()).hexdigest()
+
 
 Source = str | Tables
 

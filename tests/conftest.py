@@ -5,8 +5,9 @@ import pytest
 
 from peerlake import build_session
 from peerlake.operators.ordered import MIN_SLICE_ROWS_SETTING
+from peerlake.session import session_settings
 from tests.awkward import awkward_programme
-from tests.support import Dataset, session_settings
+from tests.support import Dataset
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +28,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

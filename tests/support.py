@@ -1,6 +1,7 @@
 """Writing small tables and comparing results."""
 
 import io
+import itertools
 import re
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
@@ -13,9 +14,16 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from peerlake.schema import ALL_TABLES, RECORD_TABLES
+from peerlake.sources.files import Location
 from peerlake.sources.store import Store
 
-_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "date": pa.date32()}
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "date": pa.date32(),
+    "array<string>": pa.list_(pa.string()),
+}
 
 
 class Stop(Exception):
@@ -103,18 +111,18 @@ def assert_plan_scales(rows: DataFrame) -> None:
 
 
 @contextmanager
-def session_settings(spark, settings: dict[str, str]):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+def stopping_after_folders(monkeypatch, count: int):
+    """Stop whichever job is about to finish the draft of more exports or reports than that."""
+    create, started = Location.create_text, itertools.count()
+
+    def create_or_stop(location, text):
+        if next(started) >= count:
+            raise Stop
+        create(location, text)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Location, "create_text", create_or_stop)
         yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
 
 
 @contextmanager

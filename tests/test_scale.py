@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from peerlake.operators.joins import lookup
-from peerlake.reports import attendance, checks, points
+from peerlake.operators.joins import lookup, not_seen, salted_lookup
+from peerlake.reports import attendance, checks, points, progress
+from peerlake.session import session_settings
 from peerlake.validation import structure
-from tests.support import plan_of, session_settings
+from tests.support import assert_same_rows, plan_of, tuples
 
 
 def test_lookup_lets_spark_split_a_hot_key_between_aggregates(spark):
@@ -67,3 +68,34 @@ def test_pairing_and_numbering_visits_share_one_shuffle(spark, sample):
 def test_ledger_sums_need_one_scan_and_no_join(spark, sample, report):
     plan = plan_of(report(spark, sample.path))
     assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_a_salted_lookup_spreads_hot_and_null_keys_without_adaptive_execution(spark):
+    rows = spark.range(30_000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id")
+    table = spark.range(0, 30_000, 2).selectExpr("id AS key", "-id AS value")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings | {"spark.sql.shuffle.partitions": "40"}):
+        joined = salted_lookup(rows, table, "key", "left")
+        assert_same_rows(joined, rows.join(table, "key", "left"))
+        sizes = dict(tuples(joined.groupBy(F.spark_partition_id()).count()))
+    assert max(sizes.values()) < 30_000 / 10
+
+
+@pytest.mark.parametrize("report", [progress.total_xp, progress.most_xp])
+def test_totals_per_peer_meet_the_roster_without_another_shuffle(spark, sample, as_if_large, report):
+    assert not re.search(r"hashpartitioning\(peer#\d+, _key_hash", plan_of(report(spark, sample.path)))
+
+
+def test_orphans_are_found_without_shuffling_references_by_name(spark, sample):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "6k"}):
+        plan = plan_of(structure.orphan_rows(spark, sample.path))
+    assert re.search("BroadcastHashJoin .*LeftSemi", plan)
+    assert not re.search("SortMergeJoin .*LeftSemi", plan)
+
+
+def test_an_old_resent_id_does_not_shuffle_the_history(spark):
+    history, batch = spark.range(1_000_000), spark.range(1_000_000, 1_100_000).union(spark.range(1))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        new = not_seen(batch, history, "id")
+        assert re.search("BroadcastHashJoin .*LeftSemi", plan_of(new))
+        assert new.count() == 100_000
