@@ -1,17 +1,17 @@
 """The campus gate: each peer's swipes of a day must alternate between entry and exit.
 
-Whether a swipe is accepted depends on which earlier ones were, so no window can express the rule.
-Spark groups and sorts the swipes, and a small fold runs over them batch by batch with three
-numbers of state. A day too large for one task, such as that of a shared badge, is cut into slices
-that are folded in parallel, after `_slice_openings` has found the exact state each one starts in.
+Whether a swipe is accepted depends on which earlier ones were. Up to a day's first offender all of
+them were, so windows settle those swipes, and with them every clean day. Only the rest of a day is
+folded, with three numbers of state. A day too large for one task, such as that of a shared badge,
+is cut into slices that are judged in parallel, after `_slice_openings` has found the exact state
+each one starts in.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -69,7 +69,7 @@ def judge_swipes(
 
     Args:
         swipes: Rows with `event_date`, `time_us` and `direction`. They are read several times.
-        order: The column that gives the order of arrival. Rows equal in it are returned once.
+        order: The column that gives the order of arrival. Copies of a row are returned once.
         badge: The columns that say whose swipes alternate; not null in judged rows.
         judged: Which rows to judge. The others are passed on without a reason.
         openings: The `badge`, `event_date` and `opening` state of days that have begun already.
@@ -90,41 +90,84 @@ def judge_swipes(
         rows = stack([rows.where(~restated), _slice_openings(rows, days, order)])
     # Sorting by date first is free, and lets readers of the written swipes skip other dates.
     by_date = F.shiftleft(F.unix_date("event_date").cast("bigint"), 32) + F.hash(SLICE)
-    verdicts = _fold(rows, [SLICE, *days.group], order, swipes.columns, [by_date])
+    rows = rows.withColumn("_by_date", by_date)
+    verdicts = _fold(rows, ["_by_date", SLICE, *days.group], order, swipes.columns)
     return verdicts.withColumn("reason", F.when(judged, F.col("reason")))
 
 
 def _state_after_all() -> Column:
-    time = F.coalesce("time_us", F.lit(UNBEATABLE))
-    latest = [F.max(F.when(F.col("direction") == side, time)) for side in (ENTRY, EXIT)]
-    return gate_state(F.count("*") % 2, *latest)
+    return gate_state(F.count("*") % 2, _latest_time(ENTRY), _latest_time(EXIT))
 
 
-def _fold(
-    rows: DataFrame, keys: list[str], order: str, keep: list[str], sort_first: Sequence[Column] = ()
-) -> DataFrame:
+def _latest_time(direction: int) -> Column:
+    time = F.coalesce("time_us", F.lit(UNBEATABLE))
+    return F.max(F.when(F.col("direction") == direction, time))
+
+
+def _fold(rows: DataFrame, keys: list[str], order: str, keep: list[str]) -> DataFrame:
+    """The columns `keep` and a `reason`. A row with an `opening` is no swipe but sets the state."""
+    day = Window.partitionBy(*keys).orderBy(order)
+    so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    swipe = F.struct(order, "time_us", "direction")
+    opened = "coalesce(opening.inside - 1, 0)"
+    traced = rows.select(
+        *dict.fromkeys([*keys, order, *keep]),
+        (F.col("opening").isNull() & ~F.lag(swipe).over(day).eqNullSafe(swipe)).alias("_counts"),
+        ((F.dense_rank().over(day) + F.first(F.expr(opened)).over(so_far) + 1) % 2).alias("_inside"),
+        *[
+            F.greatest(
+                _latest_time(side).over(day.rowsBetween(Window.unboundedPreceding, -1)),
+                F.first(f"opening.{name}").over(so_far),
+                F.lit(NO_SWIPE),
+            ).alias(f"_{name}")
+            for side, name in ((ENTRY, "latest_entry"), (EXIT, "latest_exit"))
+        ],
+    ).where("_counts")
+    offends = F.expr(
+        f"(direction <=> {ENTRY}) = (_inside = 1)"
+        f" OR coalesce(time_us, {UNTIMED}L) <= if(_inside = 1, _latest_entry, _latest_exit)"
+    )
+    traced = traced.withColumn("_offences", F.count_if(offends).over(so_far))
+    state = F.struct("_inside", "_latest_entry", "_latest_exit")
     schema = StructType([rows.schema[name] for name in keep]).add("reason", StringType())
-    judge = partial(judge_sorted_swipes, day_keys=keys, order=order, keep=keep)
-    in_order = rows.repartition(*keys).sortWithinPartitions(*sort_first, *keys, order)
-    return in_order.mapInArrow(judge, schema)
+    folded = (
+        traced.where("_offences > 0")
+        .sortWithinPartitions(*keys, order)
+        .select(*keep, F.when(offends & (F.col("_offences") == 1), state).alias("opening"))
+        .mapInArrow(judge_sorted_swipes, schema)
+    )
+    return stack([folded, traced.where("_offences = 0").select(*keep)])
 
 
 @dataclass
 class _Slice:
-    """What is known of a slice: its latest times, and where some starting states lead."""
+    """What is known of a slice: the range of its times, and where some starting states lead."""
 
     keys: dict
-    latest_entry: int
-    latest_other: int
+    entry_times: tuple[int, int]
+    other_times: tuple[int, int]
     start: GateState
     ends: dict[GateState, GateState] = field(default_factory=dict)
 
-    def end_from(self, start: GateState) -> GateState | None:
+    def felt(self, start: GateState) -> GateState:
+        """A start without the times that are too early to refuse any swipe of the slice."""
         inside, latest_entry, latest_exit = start
-        rejects_all = (
-            self.latest_other <= latest_entry if inside else self.latest_entry <= latest_exit
+        return (
+            inside,
+            latest_entry if latest_entry >= self.other_times[0] else NO_SWIPE,
+            latest_exit if latest_exit >= self.entry_times[0] else NO_SWIPE,
         )
-        return start if rejects_all else self.ends.get(start)
+
+    def end_from(self, start: GateState) -> GateState | None:
+        inside, latest_entry, latest_exit = start
+        if self.other_times[1] <= latest_entry if inside else self.entry_times[1] <= latest_exit:
+            return start
+        end = self.ends.get(self.felt(start))
+        return end and _with_times_of(start, end)
+
+
+def _with_times_of(earlier: GateState, state: GateState) -> GateState:
+    return (state[0], *map(max, earlier[1:], state[1:]))
 
 
 def _slice_openings(rows: DataFrame, days: OrderedGroups, order: str) -> DataFrame:
@@ -150,16 +193,16 @@ def _describe_slices(cut: DataFrame, group: list[str]) -> list[list[_Slice]]:
     """Each cut day's slices in order. The first starts in the day's opening state."""
     time = F.when(F.col("opening").isNull(), F.coalesce("time_us", F.lit(UNTIMED)))
     is_entry = F.col("direction").eqNullSafe(ENTRY)
-    summaries = cut.groupBy(F.struct(*group).alias("day"), SLICE).agg(
-        F.coalesce(F.max(F.when(is_entry, time)), F.lit(NO_SWIPE)),
-        F.coalesce(F.max(F.when(~is_entry, time)), F.lit(NO_SWIPE)),
-        F.max("opening"),
-    )
+    ranges = [
+        F.struct(F.coalesce(F.min(own), F.lit(UNBEATABLE)), F.coalesce(F.max(own), F.lit(NO_SWIPE)))
+        for own in (F.when(is_entry, time), F.when(~is_entry, time))
+    ]
+    summaries = cut.groupBy(F.struct(*group).alias("day"), SLICE).agg(*ranges, F.max("opening"))
     chains = defaultdict(list)
     in_order = sorted(summaries.collect(), key=lambda summary: summary[SLICE])
-    for day, number, latest_entry, latest_other, opening in in_order:
+    for day, number, entry_times, other_times, opening in in_order:
         keys = {**day.asDict(), SLICE: number}
-        chains[day].append(_Slice(keys, latest_entry, latest_other, tuple(opening or NEW_DAY)))
+        chains[day].append(_Slice(keys, entry_times, other_times, tuple(opening or NEW_DAY)))
     return list(chains.values())
 
 
@@ -173,8 +216,10 @@ def _follow(chain: list[_Slice]) -> Iterator[tuple[_Slice, GateState]]:
         piece.start = states[0]
         ends = [piece.end_from(state) for state in states]
         if None in ends:
-            yield from ((piece, state) for state, end in zip(states, ends) if end is None)
-            ends += list(reversed(piece.ends.values())) or _FIRST_GUESSES
+            untried = {piece.felt(state): None for state, end in zip(states, ends) if end is None}
+            yield from ((piece, state) for state in untried)
+            guesses = list(reversed(piece.ends.values())) or _FIRST_GUESSES
+            ends += [_with_times_of(piece.start, guesses[0]), *guesses]
         states = list(dict.fromkeys(filter(None, ends)))[:GUESSES_PER_PASS]
 
 
@@ -194,4 +239,4 @@ def _try_starts(
     gains = dict(accepted.groupBy("_trial").agg(_state_after_all()).collect())
     for number, (piece, start) in enumerate(trials):
         turns, *latest = gains.get(number, NEW_DAY)
-        piece.ends[start] = (start[0] ^ turns, *map(max, start[1:], latest))
+        piece.ends[start] = _with_times_of(start, (start[0] ^ turns, *latest))

@@ -1,11 +1,10 @@
-"""The two steps that run in Python inside tasks, on Arrow batches that Spark has partitioned."""
+"""The two sequential rules that run in Python inside tasks, on rows that Spark has sorted."""
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from peerlake.schema import ENTRY, EXIT
@@ -25,44 +24,22 @@ _REASONS = (None, "sequence", "too_early")
 _SEQUENCE, _TOO_EARLY = 1, 2
 
 
-def judge_sorted_swipes(
-    batches: Iterator[pa.RecordBatch], day_keys: Sequence[str], order: str, keep: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
-    """Return the columns `keep` and a `reason` for swipes sorted by `day_keys` and `order`.
-
-    A row with an `opening` is no swipe but sets the state. Rows equal in `order` count once.
-    """
-    state, last_row = NEW_DAY, None
+def judge_sorted_swipes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace `opening` by a `reason`. A run of swipes begins with one that has its opening state."""
+    state = NEW_DAY
     for batch in filter(len, batches):
-        opens_day = np.logical_or.reduce([_changes(batch, last_row, key) for key in day_keys])
-        has_opening = batch["opening"].is_valid().to_numpy(zero_copy_only=False)
-        is_swipe = _changes(batch, last_row, order) & ~has_opening
-        last_row = batch[-1:]
-
-        swipes_before = np.cumsum(is_swipe) - is_swipe
-        resets_state = opens_day | has_opening
-        openings = batch["opening"].filter(resets_state).flatten()
-        states = zip(*map(_integers, openings, NEW_DAY))
-        resets = dict(zip(swipes_before[resets_state].tolist(), states))
-        swipes = batch.filter(is_swipe)
-        directions, times = _integers(swipes["direction"], 0), _integers(swipes["time_us"], UNTIMED)
-        reasons, state = _pass_gate(state, directions, times, resets)
+        firsts = np.flatnonzero(batch["opening"].is_valid())
+        states = zip(*(part.to_pylist() for part in batch["opening"].take(firsts).flatten()))
+        directions, times = _integers(batch["direction"], 0), _integers(batch["time_us"], UNTIMED)
+        reasons, state = _pass_gate(state, directions, times, dict(zip(firsts.tolist(), states)))
         named = pa.array(_REASONS).take(np.frombuffer(reasons, np.uint8))
-        yield swipes.select(keep).append_column("reason", named)
+        yield batch.drop_columns("opening").append_column("reason", named)
 
 
 def _integers(values: pa.Array, instead_of_null: int) -> list[int]:
     return values.fill_null(instead_of_null).to_numpy().tolist()
 
 
-def _changes(batch: pa.RecordBatch, last_row: pa.RecordBatch | None, column: str) -> np.ndarray:
-    """For each row, whether the column differs from the row before. Nulls always differ."""
-    values = batch[column]
-    carried = pa.nulls(1, values.type) if last_row is None else last_row[column]
-    differs = pc.not_equal(values, pa.concat_arrays([carried, values[:-1]]))
-    return differs.fill_null(True).to_numpy(zero_copy_only=False)
-
-
 def _pass_gate(
     state: GateState, directions: list[int], times: list[int], resets: dict[int, GateState]
 ) -> tuple[bytearray, GateState]:
@@ -82,4 +59,25 @@ def _pass_gate(
                 latest_entry = UNBEATABLE if time == UNTIMED else max(latest_entry, time)
             elif direction == EXIT:
                 latest_exit = UNBEATABLE if time == UNTIMED else max(latest_exit, time)
-    return reasons, resets.get(len(times), (inside, latest_entry, latest_exit))
+    return reasons, (inside, latest_entry, latest_exit)
+
+
+def find_restarts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `seq` of each repeated Start whose slot a deletion has freed, from events in call order.
+
+    An event is (`seq`, `slot`, `is_repeat`, `id`). Without a slot it deletes the check with that id.
+    Otherwise it is a Start, and the id is the one it would get if no repeat were ever accepted.
+    """
+    holders, slots, restarts = {}, {}, 0
+    for batch in batches:
+        accepted = []
+        for seq, slot, is_repeat, check in zip(*(column.to_pylist() for column in batch.columns)):
+            if slot is None:
+                holders.pop(slots.pop(check, None), None)
+            elif not (is_repeat and slot in holders):
+                slots.pop(holders.get(slot), None)
+                holders[slot], slots[check + restarts] = check + restarts, slot
+                if is_repeat:
+                    accepted.append(seq)
+                    restarts += 1
+        yield pa.record_batch({"seq": pa.array(accepted, pa.int64())})
