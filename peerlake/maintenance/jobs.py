@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from peerlake.maintenance.apply import (
     CREDITED_STARTS,
     DELETED_ROWS,
+    DELETED_ROWS_SCHEMA,
     OPENED_LEDGER_ROWS,
     apply_requests,
     credit_starts,
     decided_requests,
-    delete_matching,
 )
 from peerlake.maintenance.batch import (
     AUTO_TEST,
@@ -97,15 +97,7 @@ def delete_cascade(spark: SparkSession, source: Source, target: str | None = Non
     Child tasks stay, and so do points that were earned with a deleted check.
     """
     store = _apply(spark, source, target, *DELETIONS)
-    return store.get(DELETED_ROWS, "table_name string, row_key string").drop("seq")
-
-
-def delete_where(
-    spark: SparkSession, source: Source, table: str, condition: str, target: str | None = None
-) -> DataFrame:
-    """Delete any table's rows that meet a SQL condition, with their dependants, and list them."""
-    store = continue_store(open_tables(spark, source), target)
-    return delete_matching(store, table, F.expr(condition)).drop("seq")
+    return store.get(DELETED_ROWS, DELETED_ROWS_SCHEMA).drop("seq")
 
 
 def replay_request_log(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -30,27 +30,38 @@ MAX_APPEND_PARTS = 64
 # What a job does to a store: the keyword arguments of `Store.commit`.
 Changes = dict[str, dict]
 
+# A data file's name and that of its folder, which stay the same when a store is moved.
+_FILE = "substring_index(_metadata.file_path, '/', -2)"
+
 
 @dataclass(frozen=True)
 class Files:
-    """The folders that hold a table. Rows in `updates` supersede older ones with the same `key`."""
+    """The folders that hold a table. Rows in `updates` supersede older ones with the same `key`.
+
+    The `dropped` files of those folders no longer count, because a deletion has rewritten them.
+    """
 
     schema: str
     paths: Sequence[str]
     key: Sequence[str] = ()
     updates: Sequence[str] = ()
+    dropped: Sequence[str] = ()
 
     @property
     def folders(self) -> list[str]:
         return [*self.paths, *self.updates]
 
+    def scan(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        rows = spark.read.schema(self.schema).parquet(*paths)
+        return rows.where(~F.expr(_FILE).isin(*self.dropped)) if self.dropped else rows
+
     def read(self, spark: SparkSession, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with `matching`, only those that agree with a row of it."""
 
         def scan(*paths: str) -> DataFrame:
             if not paths:
                 return local_frame(spark, [], self.schema)
-            rows = spark.read.schema(self.schema).parquet(*paths)
+            rows = self.scan(spark, paths)
             if matching is None:
                 return rows
             return rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
@@ -133,40 +144,68 @@ class Store:
         replace: Mapping[str, DataFrame | Files] | None = None,
         append: Mapping[str, DataFrame | Files] | None = None,
         upsert: Mapping[str, Upsert] | None = None,
+        delete: Mapping[str, DataFrame] | None = None,
         notes: Mapping | None = None,
     ) -> None:
-        """Publish all changes as one new version. Other tables and notes carry over."""
-        changes = {
-            table: partial(change, table, content)
-            for change, contents in (
-                (self._replaced, replace),
-                (self._appended, append),
-                (self._upserted, upsert),
-            )
-            for table, content in (contents or {}).items()
-        }
-        files = self.files | dict(zip(changes, concurrently(self.spark, changes.values())))
-        self._save_manifest(files, {**self.notes, **(notes or {})})
-
-    def _replaced(self, table: str, content: DataFrame | Files) -> Files:
+        """Publish all changes as one new version. Other tables and notes carry over.
+
+        `delete` names rows by the values of some columns. A table with several changes is first
+        replaced, then loses rows, then gets the appended ones and last the upserts.
+        """
+        steps = (
+            (self._replaced, replace or {}),
+            (self._without, delete or {}),
+            (self._appended, append or {}),
+            (self._upserted, upsert or {}),
+        )
+
+        def change(table: str) -> Files:
+            files = self.files.get(table)
+            for step, contents in steps:
+                if table in contents:
+                    files = step(table, files, contents[table])
+            return files
+
+        tables = list(dict.fromkeys(table for _, contents in steps for table in contents))
+        changed = concurrently(self.spark, [partial(change, table) for table in tables])
+        self._save_manifest(self.files | dict(zip(tables, changed)), self.notes | dict(notes or {}))
+
+    def _replaced(self, table: str, old: Files | None, content: DataFrame | Files) -> Files:
         return content if isinstance(content, Files) else self.write(table, content)
 
-    def _appended(self, table: str, content: DataFrame | Files) -> Files:
-        old, new = self.files.get(table), self._replaced(table, content)
+    def _without(self, table: str, old: Files, keys: DataFrame) -> Files:
+        """Rewrite only the files that hold one of the keys. Pending upserts are applied first."""
+        if old.updates:
+            kept = old.read(self.spark)
+            return self.write(table, kept.join(keys, keys.columns, "left_anti").select(kept.columns))
+        if not old.paths:
+            return old
+        rows = old.scan(self.spark, old.paths)
+        hits = rows.selectExpr(*keys.columns, f"{_FILE} AS file").join(keys, keys.columns, "semi")
+        touched = [hit.file for hit in hits.select("file").distinct().collect()]
+        if not touched:
+            return old
+        kept = rows.where(F.expr(_FILE).isin(touched)).join(keys, keys.columns, "left_anti")
+        rewritten = self.write(table, kept.select(rows.columns))
+        return Files(old.schema, [*old.paths, *rewritten.paths], dropped=[*old.dropped, *touched])
+
+    def _appended(self, table: str, old: Files | None, content: DataFrame | Files) -> Files:
+        new = self._replaced(table, old, content)
         if old is None:
             return new
         paths = list(old.paths)
         if len(paths) >= MAX_APPEND_PARTS:
             paths.sort(key=lambda path: Location(self.spark, path).size())
             small = slice(len(paths) // 2)
-            paths[small] = self.write(table, Files(old.schema, paths[small]).read(self.spark)).paths
-        return Files(old.schema, [*paths, *new.paths], old.key, old.updates)
+            paths[small] = self.write(table, old.scan(self.spark, paths[small])).paths
+        return Files(old.schema, [*paths, *new.paths], old.key, old.updates, old.dropped)
 
-    def _upserted(self, table: str, change: Upsert) -> Files:
-        old, new = self.files.get(table), self.write(table, change.rows)
+    def _upserted(self, table: str, old: Files | None, change: Upsert) -> Files:
+        new = self.write(table, change.rows)
         if old is None:
             return new
-        files = Files(new.schema, old.paths, list(change.key), [*old.updates, *new.paths])
+        updates = [*old.updates, *new.paths]
+        files = Files(new.schema, old.paths, list(change.key), updates, old.dropped)
         if len(files.updates) >= MAX_UPSERT_PARTS:
             return self.write(table, files.read(self.spark))
         return files

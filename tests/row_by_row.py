@@ -89,6 +89,11 @@ class Programme:
                         self.delete(child.name, reference, key)
         return bool(doomed)
 
+    def credit(self, reviewer: str, reviewed: str) -> None:
+        for row in self.find("points_ledger", reviewed=reviewed, reviewer=reviewer):
+            if row["points"] is not None:
+                row["points"] += 1
+
     def is_peer(self, *names) -> bool:
         return all(self.find("peers", nickname=name) for name in names)
 
@@ -134,9 +139,7 @@ class Programme:
             if self.find("checks", peer=peer, task=task, check_date=request_date):
                 return "duplicate"
             check = self.insert("checks", peer, task, request_date)
-            for row in self.find("points_ledger", reviewed=peer, reviewer=other_peer):
-                if row["points"] is not None:
-                    row["points"] += 1
+            self.credit(other_peer, peer)
         else:
             start = self.newest("reviews", peer, task, reviewer=other_peer, status="Start")
             if not start:
@@ -220,8 +223,11 @@ class Programme:
         return (None, None) if self.delete("checks", "id", check_id) else "unknown_check"
 
 
-def load(raw: dict[str, list[dict]], stored: dict | None = None) -> dict[str, list[dict]]:
-    """The tables after judging each raw row against those stored or loaded before it."""
+def load(raw: dict, stored: dict | None = None, live: bool = False) -> dict[str, list[dict]]:
+    """The tables after judging each raw row against those stored or loaded before it.
+
+    In `live` tables a Start earns a point, and an award needs a maximum.
+    """
     loaded = Programme(stored or {})
 
     def admissible(table: str, row: dict) -> bool:
@@ -243,7 +249,8 @@ def load(raw: dict[str, list[dict]], stored: dict | None = None) -> dict[str, li
             return loaded.has("reviews", row["check_id"], "Success")
         if table == "xp_awards":
             excessive = later(row["xp_amount"], loaded.max_xp(row["check_id"]))
-            return loaded.passed(row["check_id"]) and not excessive
+            unlimited = live and loaded.max_xp(row["check_id"]) is None
+            return loaded.passed(row["check_id"]) and not excessive and not unlimited
         if table == "door_events":
             prior = loaded.find(table, event_date=row["event_date"], peer=row["peer"])
             return not gate_rejection(row["direction"], row["time_us"], distinct_in_order(prior))
@@ -253,6 +260,9 @@ def load(raw: dict[str, list[dict]], stored: dict | None = None) -> dict[str, li
         for row in distinct_in_order(raw.get(table, [])):
             if admissible(table, row):
                 loaded.put(table, row)
+                if live and table == "reviews" and row["status"] == "Start":
+                    (check,) = loaded.find("checks", id=row["check_id"])
+                    loaded.credit(row["reviewer"], check["peer"])
     return loaded.tables
 
 
@@ -280,7 +290,7 @@ def parse_record(line: dict) -> dict | None:
     try:
         fields = _split(line["line_text"], line["delim"])
         row = {
-            column: None if text is None else _typed(text, column, sql_type)
+            column: None if text is None else typed(text, column, sql_type)
             for (column, sql_type), text in zip(spec.columns.items(), fields, strict=True)
         }
     except ValueError:
@@ -309,7 +319,7 @@ def _split(text: str, delimiter: str) -> list[str | None]:
     return fields
 
 
-def _typed(text: str, column: str, sql_type: str):
+def typed(text: str, column: str, sql_type: str):
     if sql_type == "string":
         return text
     if column == "time_us":

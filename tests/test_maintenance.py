@@ -4,13 +4,17 @@ import shutil
 from collections import Counter
 from datetime import date
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from peerlake import Store
-from peerlake.maintenance import jobs
+from peerlake.maintenance import jobs, reviews
 from peerlake.maintenance.apply import QUARANTINE
 from peerlake.maintenance.batch import DELETIONS
+from peerlake.maintenance.clearing import delete_matching
+from peerlake.schema import RECORD_TABLES
 from peerlake.validation.structure import orphan_rows
 from tests.row_by_row import Programme, distinct_in_order
 from tests.support import Stop, assert_same_rows, assert_store_holds, stopping_at_version, tuples
@@ -89,10 +93,10 @@ def test_delete_cascade_leaves_no_new_orphans(spark, dataset, target):
     ("table", "column", "value"),
     [("peers", "birthday", date(2000, 11, 28)), ("reviews", "status", "Start")],
 )
-def test_delete_where(spark, awkward, target, table, column, value):
+def test_delete_matching(spark, awkward, target, table, column, value):
     programme = Programme(awkward.records())
     assert programme.delete(table, column, value)
-    deleted = jobs.delete_where(spark, awkward.path, table, f"{column} = '{value}'", target)
+    deleted = delete_matching(spark, awkward.path, table, f"{column} = '{value}'", target)
     assert_same_rows(deleted, programme.deleted)
     assert_store_holds(spark, target, programme.tables)
 
@@ -208,3 +212,38 @@ def test_the_id_of_a_deleted_row_is_not_given_out_again(spark, school, target):
     jobs.delete_cascade(spark, school(calls(delete_check(7)), checks=stored), target)
     jobs.record_reviews(spark, school(calls(review("Start", 10), first_seq=2)), target)
     assert tuples(Store(spark, target).read("checks")) == [(8, "ann", "C1_x", DAY)]
+
+
+def test_many_restarts_are_settled_with_one_judgement_of_the_starts(spark, school, monkeypatch):
+    requests = []
+    for check in range(1, 51):
+        requests += [review("Start", check), review("Start", check), delete_check(check)]
+    judgements, judge_starts = [], reviews.judge_starts
+
+    def counting(*arguments):
+        judgements.append(judge_starts(*arguments))
+        return judgements[-1]
+
+    monkeypatch.setattr(reviews, "judge_starts", counting)
+    outcomes = jobs.replay_request_log(spark, school(calls(*requests))).where("kind = 'review'")
+    assert tuples(outcomes.orderBy("seq").select("outcome", "check_id")) == [
+        outcome for check in range(1, 51) for outcome in (("accepted", check), ("duplicate", None))
+    ]
+    assert len(judgements) == 1
+
+
+def test_a_deletion_rewrites_only_the_files_that_lose_rows(spark, school, target):
+    stored = {"door_events": [(1, "ann", DAY, 5, 1)], "friends": [(1, "ann", "ann")]}
+    nobody = calls({"kind": "delete_peer", "peer": "stranger"})
+    jobs.delete_cascade(spark, school(nobody, **stored), target)
+    assert not any(Path(target, table).exists() for table in RECORD_TABLES)
+
+    store = Store(spark, target)
+    first_files = store.read("door_events").inputFiles()
+    later = store.read("door_events").withColumns({"id": F.lit(2).cast("long"), "peer": F.lit("bo")})
+    store.commit(append={"door_events": later})
+    bo = calls({"kind": "delete_peer", "peer": "bo"}, first_seq=2)
+    jobs.delete_cascade(spark, school(bo), target)
+    swipes = Store(spark, target).read("door_events").select("id", F.input_file_name())
+    assert tuples(swipes) == [(1, *first_files)]
+    assert not Path(target, "friends").exists()
