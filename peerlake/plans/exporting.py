@@ -1,23 +1,28 @@
 """Exporting record tables as delimited files.
 
-An export folder is versioned like a store. A new export replaces the earlier one at the moment it
-is complete, and `current_exports` says where each table's files are.
+Each table goes to `<target>/<table>/`, where any tool can read it. A new export takes that place
+once it is complete; nothing else in the target is touched.
 """
 
 from collections.abc import Iterable
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlake.functions.delimited import split_record, typed_fields
+from peerlake.functions.delimited import first_field, typed_value
 from peerlake.operators.frames import stack
 from peerlake.schema import RECORD_TABLES
 from peerlake.session import concurrently
 from peerlake.sources.delimited import DelimitedTable
-from peerlake.sources.store import Store
+from peerlake.sources.files import Location, replacing_folder
+from peerlake.sources.scratch import new_folder
 from peerlake.sources.tables import Source, Tables, open_tables
 
+# Beside a table's files, this one holds their delimiter. Readers skip it for its underscore.
+_DELIMITER_FILE = "_delimiter"
+
 
 def export_csv(
     spark: SparkSession,
@@ -27,12 +32,14 @@ def export_csv(
     delimiter: str = ",",
 ) -> DataFrame:
     """Export one table, and return each written record's key and `record_text`."""
-    spec = RECORD_TABLES[table]
-    written = export_tables(open_tables(spark, source), [table], target, delimiter)[table]
-    key = typed_fields(F.col("fields"), spec)[spec.key]
+    spec, tables = RECORD_TABLES[table], open_tables(spark, source)
+    written = export_tables(tables, [table], target, delimiter)[table]
+    texts = [name for name, sql_type in spec.columns.items() if sql_type == "string"]
+    line_breaks = any(tables[table].where(F.col(name).contains("\n")).head() for name in texts)
+    key = typed_value(F.col("field"), spec, spec.key)
     return (
-        written.read_texts(spark)
-        .withColumn("fields", split_record(F.col("line_text"), F.lit(delimiter)))
+        written.read_texts(spark, line_breaks)
+        .withColumn("field", first_field(F.col("line_text"), delimiter))
         .select(key.alias(spec.key), F.col("line_text").alias("record_text"))
     )
 
@@ -48,25 +55,27 @@ def export_dataset(
 def export_tables(
     tables: Tables, names: Iterable[str], target: str | None, delimiter: str = ","
 ) -> dict[str, DelimitedTable]:
-    """Write some tables, unvalidated, and make them the current exports of the folder together."""
-    store = Store(tables.spark, target)
-    written = {table: DelimitedTable(table, store.new_path(table), delimiter) for table in names}
-    writes = [partial(files.write, tables[table]) for table, files in written.items()]
-    concurrently(tables.spark, writes)
-    listed = {
-        table: {"path": files.path.removeprefix(f"{store.folder}/"), "delimiter": delimiter}
-        for table, files in written.items()
-    }
-    store.commit(notes={"exports": store.notes.get("exports", {}) | listed})
-    return written
+    """Write some tables, unvalidated, and replace their earlier exports once all are complete."""
+    spark = tables.spark
+    target = str(Location(spark, target or new_folder(spark, "export")))
+
+    def write(table: str, draft: str) -> None:
+        DelimitedTable(table, draft, delimiter).write(tables[table])
+        Location(spark, f"{draft}/{_DELIMITER_FILE}").create_text(delimiter)
+
+    with ExitStack() as folders:
+        drafts = {name: folders.enter_context(replacing_folder(spark, target, name)) for name in names}
+        concurrently(spark, [partial(write, *draft) for draft in drafts.items()])
+    return {table: DelimitedTable(table, f"{target}/{table}", delimiter) for table in drafts}
 
 
 def current_exports(spark: SparkSession, folder: str) -> dict[str, DelimitedTable]:
-    """The latest complete export of each table in a folder."""
-    store = Store(spark, folder)
+    """The exported tables in a folder."""
+    marks = {name: Location(spark, f"{folder}/{name}/{_DELIMITER_FILE}") for name in RECORD_TABLES}
     return {
-        table: DelimitedTable(table, f"{store.folder}/{entry['path']}", entry["delimiter"])
-        for table, entry in store.notes.get("exports", {}).items()
+        table: DelimitedTable(table, f"{folder}/{table}", mark.read_text())
+        for table, mark in marks.items()
+        if mark.exists()
     }
 
 

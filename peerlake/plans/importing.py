@@ -11,7 +11,7 @@ from peerlake.operators.joins import lookup, mark_found, without
 from peerlake.schema import DOOR_EVENTS, IMPORT_LINES, RECORD_TABLES, TableSpec
 from peerlake.sources.delimited import read_import_lines
 from peerlake.sources.scratch import materialize, scratch_scope
-from peerlake.sources.store import Store, Upsert
+from peerlake.sources.store import Changes, Store, Upsert
 from peerlake.sources.tables import Source, continue_store, open_tables
 
 # Where a record stands among all delivered ones.
@@ -46,7 +46,9 @@ def stage_files(lines: DataFrame, store: Store) -> DataFrame:
         staged = {
             f"staged_{table}": typed_records(records, spec) for table, spec in RECORD_TABLES.items()
         }
-        store.commit(append=staged, upsert=delivery.verdicts(FILE_LOG))
+        changes = delivery.changes(store, FILE_LOG)
+        changes["append"] |= staged
+        store.commit(**changes)
     return store.read(FILE_LOG)
 
 
@@ -112,17 +114,27 @@ class Delivery:
             lines = lookup(lines, done, "file_name", "left_anti")
         return cls(lines)
 
-    def verdicts(self, log: str) -> dict[str, Upsert]:
+    def verdicts(self, log: str) -> dict[str, DataFrame]:
         """Entries for the table `log` of files, and the quarantine of bad records and their files.
 
         `refused_lines` has the shape of `import_lines`, so it can be mended and delivered again.
         """
         refused = lookup(self._delivered, self._refused_files(), "file_name", "left_semi")
-        return {
-            log: Upsert(self.files, ["file_name"]),
-            BAD_RECORDS: Upsert(self.bad_records(), LINE),
-            REFUSED_LINES: Upsert(refused, LINE),
+        return {log: self.files, BAD_RECORDS: self.bad_records(), REFUSED_LINES: refused}
+
+    def changes(self, store: Store, log: str) -> Changes:
+        """Add the verdicts to a store. A file that is judged again loses its earlier entries."""
+        quarantines = self.verdicts(log)
+        upsert = {log: Upsert(quarantines.pop(log), ["file_name"])}
+        judged = self.files.select("file_name")
+        earlier = store.get(BAD_RECORDS, IMPORT_LINES.ddl, matching=judged)
+        if BAD_RECORDS not in store or earlier.isEmpty():
+            return {"upsert": upsert, "append": quarantines}
+        replace = {
+            table: stack([lookup(store.read(table), judged, "file_name", "left_anti"), rows])
+            for table, rows in quarantines.items()
         }
+        return {"upsert": upsert, "append": {}, "replace": replace}
 
     def bad_records(self) -> DataFrame:
         return self._parsed.where("fit_for IS NULL AND bad").select(*IMPORT_LINES.columns)

@@ -11,12 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerlake.maintenance.apply import deleted_before
+from peerlake.maintenance.ledger import ledger_after_import
 from peerlake.operators.frames import stack
 from peerlake.operators.joins import mark_found, without
 from peerlake.plans.exporting import current_exports, export_tables
 from peerlake.plans.importing import LINE, Delivery, first_lines, typed_records
 from peerlake.plans.loading import Load, load_tables, refuse_any
-from peerlake.schema import RECORD_TABLES, TABLES_WITH_IDS
+from peerlake.schema import FOLLOWUP_LINES, RECORD_TABLES, TABLES_WITH_IDS
 from peerlake.session import concurrently
 from peerlake.sources.delimited import DelimitedTable, read_import_lines
 from peerlake.sources.files import Location
@@ -43,24 +45,38 @@ def bootstrap_from_files(
     with scratch_scope(spark):
         delivery = Delivery(_delivered_lines(spark, source, delimiter))
         ingested = _ingest(delivery, store)
-        verdicts = {table: change.rows for table, change in delivery.verdicts(FILE_LOG).items()}
-        store.commit(replace=ingested.tables() | verdicts)
+        store.commit(replace=ingested.tables() | delivery.verdicts(FILE_LOG))
     export_tables(Tables(spark, store.files), RECORD_TABLES, export_folder)
     return ingested.counts(spark)
 
 
 def merge_imports(
-    spark: SparkSession, source: Source, target: str | None = None, strict: bool = False
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    strict: bool = False,
+    open_ledger: bool = False,
+    inbox: str = "import_lines",
 ) -> DataFrame:
-    """Append the files of the `import_lines` inbox to the stored tables, as far as the rules allow.
-
-    New rows are judged against the stored ones, so a stored key counts as repeated. With `strict`,
-    one bad, repeated or rejected record raises RejectedRows and nothing is appended. Files that the
-    target has taken before are skipped.
+    """Append the files of an inbox of lines to the stored tables, as far as the rules allow.
+
+    New rows are judged against the stored ones, so a stored key counts as repeated. They have the
+    effects of live changes: a review Start earns its reviewer a point in the pair's stored ledger
+    rows, and an award needs a task with a maximum. With `open_ledger`, a new peer also gets a zero
+    row to and from every other, which is twice the roster each. With `strict`, one bad, repeated or
+    rejected record raises RejectedRows and nothing is appended. Files that the target has taken
+    before are skipped.
     """
-    inbox = open_tables(spark, source)
+    tables = open_tables(spark, source)
     with scratch_scope(spark):
-        return _merge(inbox.import_lines, continue_store(inbox, target), strict)
+        return _merge(tables[inbox], continue_store(tables, target), strict, open_ledger)
+
+
+def merge_followup_files(
+    spark: SparkSession, source: Source, target: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Append the school's own next files, in `followup_lines`, as `merge_imports` does."""
+    return merge_imports(spark, source, target, strict, inbox=FOLLOWUP_LINES.name)
 
 
 def merge_file(
@@ -70,11 +86,15 @@ def merge_file(
     target: str,
     delimiter: str = ",",
     strict: bool = True,
+    open_ledger: bool = False,
 ) -> DataFrame:
-    """Append a file, folder or glob to one table of a store; by default whole or not at all."""
+    """Append a file, folder or glob to one table of a store; by default whole or not at all.
+
+    The new rows have the same effects as in `merge_imports`.
+    """
     with scratch_scope(spark):
         lines = read_import_lines(spark, path, table, delimiter)
-        return _merge(lines, Store(spark, target), strict)
+        return _merge(lines, Store(spark, target), strict, open_ledger)
 
 
 @dataclass(frozen=True)
@@ -98,10 +118,17 @@ class _Ingested:
         )
 
 
-def _merge(lines: DataFrame, store: Store, strict: bool) -> DataFrame:
-    delivery = Delivery.of_new_files(lines, store, FILE_LOG)
-    ingested = _ingest(delivery, store, Tables(store.spark, store.files), strict)
-    store.commit(append=ingested.tables(), upsert=delivery.verdicts(FILE_LOG))
+def _merge(lines: DataFrame, store: Store, strict: bool, open_ledger: bool) -> DataFrame:
+    delivery, stored = Delivery.of_new_files(lines, store, FILE_LOG), Tables(store.spark, store.files)
+    ingested = _ingest(delivery, store, stored, strict)
+    changes = delivery.changes(store, FILE_LOG)
+    changes["append"] |= ingested.tables()
+    loaded = ingested.load.loaded
+    if loaded["reviews"].paths or (open_ledger and loaded["peers"].paths):
+        imported = Tables(store.spark, loaded)
+        effects = ledger_after_import(stored, imported, open_ledger, deleted_before(store))
+        changes["upsert"]["points_ledger"] = effects
+    store.commit(**changes)
     return ingested.counts(store.spark)
 
 

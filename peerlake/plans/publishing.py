@@ -1,19 +1,20 @@
 """Publishing the standard reports."""
 
-import hashlib
-import threading
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from peerlake.operators.frames import row_counts
 from peerlake.reports import attendance, checks, curriculum, points, progress, reviews, social
 from peerlake.reports.settings import DEFAULTS, ReportSettings
 from peerlake.session import concurrently
-from peerlake.sources.files import Location
-from peerlake.sources.scratch import scratch_scope
-from peerlake.sources.store import Files, Store
-from peerlake.sources.tables import Source, Tables, open_tables
+from peerlake.sources.files import Location, replacing_folder
+from peerlake.sources.scratch import new_folder, scratch_scope
+from peerlake.sources.tables import Source, open_tables
+
+# In each report's folder, this file identifies the tables and settings that it was made from.
+_RUN_FILE = "_run"
 
 _FIXED_REPORTS = (
     curriculum.prerequisite_depth,
@@ -51,37 +52,30 @@ def publish_reports(
     target: str | None = None,
     settings: ReportSettings = DEFAULTS,
 ) -> DataFrame:
-    """Run the 24 standard reports on one state of the tables, store each, and count its rows.
+    """Run the 24 standard reports on one state of the tables, publish each, and count its rows.
 
-    Each report replaces its older output once it is complete. A run that was stopped is resumed
-    with the missing reports, provided that the input and the settings are still the same.
+    A report is Parquet in `<target>/<report>/`, and replaces its older output once it is complete.
+    A run that was stopped is resumed with the missing reports, provided that the input and the
+    settings are still the same.
     """
-    tables, store = open_tables(spark, source), Store(spark, target)
+    tables, target = open_tables(spark, source), target or new_folder(spark, "reports")
     reports = {report.__name__: report for report in _FIXED_REPORTS} | {
         report.__name__: partial(report, settings=settings) for report in _REPORTS_WITH_SETTINGS
     }
-    run = _fingerprint(tables, settings)
-    unfinished = store.notes.get("missing") if run and store.notes.get("run") == run else None
-    missing = list(unfinished or reports)
-    committing = threading.Lock()
+    run = tables.fingerprint(settings)
+
+    def is_current(name: str) -> bool:
+        mark = Location(spark, f"{target}/{name}/{_RUN_FILE}")
+        return mark.exists() and mark.read_text() == run
 
     def publish(name: str) -> None:
-        files = store.write(name, reports[name](spark, tables))
-        with committing:
-            remaining = [other for other in missing if other != name]
-            store.commit(replace={name: files}, notes={"run": run, "missing": remaining})
-            missing.remove(name)
+        with replacing_folder(spark, target, name) as draft:
+            reports[name](spark, tables).write.parquet(draft)
+            Location(spark, f"{draft}/{_RUN_FILE}").create_text(run or "")
 
+    missing = [name for name in reports if not is_current(name)]
     with scratch_scope(spark):
-        concurrently(spark, [partial(publish, name) for name in missing])
-    return row_counts({name: store.read(name) for name in reports}, "report_name", "row_count")
-
-
-def _fingerprint(tables: Tables, settings: ReportSettings) -> str | None:
-    """Identifies the input files and settings. Tables given as DataFrames cannot be identified."""
-    contents = tables.contents.values()
-    if not all(isinstance(content, Files) for content in contents):
-        return None
-    paths = [path for files in contents for path in files.folders]
-    inputs = [Location(tables.spark, path).signature() for path in paths]
-    return hashlib.sha256(repr((settings, inputs)).encode()).hexdigest()
+        concurrently(spark, [partial(publish, name) for name in missing or reports])
+    only_rows = spark.read.schema(StructType())
+    published = {name: only_rows.parquet(f"{target}/{name}") for name in reports}
+    return row_counts(published, "report_name", "row_count")

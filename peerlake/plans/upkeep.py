@@ -3,29 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlake.operators.frames import local_frame
-from peerlake.plans.exporting import current_exports
 from peerlake.sources.files import Location
 from peerlake.sources.store import Store
 
 
 def stored_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The current rows of any table of a store, such as a quarantine or a published report."""
+    """The current rows of any table of a store, such as a journal or a quarantine."""
     return Store(spark, folder).read(table)
 
 
 def store_contents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each data folder of a store or export, with the tables whose newest version it belongs to.
+    """Each data folder of a store with the tables it is `used_by`, and each replaced export or report.
 
-    The jobs never remove stored data. A folder that no table is `used_by` was superseded or left by
+    No job removes what an earlier run stored. A folder that no table uses was superseded or left by
     a stopped run, and can go once no job and no store that was started from this one reads it.
     """
     store = Store(spark, folder)
     uses = [(path, table) for table, files in store.files.items() for path in files.folders]
-    uses += [(export.path, table) for table, export in current_exports(spark, folder).items()]
+    patterns = dict.fromkeys(Location(spark, store.folder).names("[!_]*"), "v*-*")
     paths = [
         f"{store.folder}/{parent}/{name}"
-        for parent in Location(spark, store.folder).names("[!_]*")
-        for name in Location(spark, f"{store.folder}/{parent}").names("v*-*")
+        for parent, pattern in (patterns | {"_superseded": "*", "_drafts": "*"}).items()
+        for name in Location(spark, f"{store.folder}/{parent}").names(pattern)
     ]
     rows = [
         {"path": path, "used_by": sorted({table for used, table in uses if used.startswith(path)})}

@@ -3,22 +3,21 @@
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlake.functions.clock import format_time, parse_time
-from peerlake.functions.delimited import DELIMITERS
+from peerlake.functions.delimited import DELIMITERS, fits_table, quote_roles, split_record
 from peerlake.operators.frames import stack
 from peerlake.operators.joins import lookup
-from peerlake.operators.ordered import OrderedGroups, total
+from peerlake.operators.ordered import OrderedGroups, greatest, total
 from peerlake.schema import RECORD_TABLES
 from peerlake.sources.scratch import materialize
 
-# A stray quote joins all lines up to the next one. Past this size they are reported as one record
-# without text, which no import accepts, instead of being gathered in a task's memory.
-MAX_RECORD_BYTES = 256 * 2**20
+# A file with line breaks in its records is read by one task, so none may grow without bound.
+RECORDS_PER_FILE = 2_000_000
 
-_ODD_QUOTES = """(octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2 = 1"""
+_RECORD = ["file_name", "first_line"]
 
 
 @dataclass(frozen=True)
@@ -42,7 +41,8 @@ class DelimitedTable:
             rows = rows.withColumn("time_us", format_time(F.col("time_us")))
         # The writer quotes a first field that begins with the comment mark, so that is made a
         # character which forces quotes anyway.
-        rows.write.options(**self._dialect(), comment="\r").csv(self.path)
+        options = {**self._dialect(), "comment": "\r", "maxRecordsPerFile": RECORDS_PER_FILE}
+        rows.write.options(**options).csv(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The written rows, with the table's declared types."""
@@ -54,11 +54,12 @@ class DelimitedTable:
             return rows.withColumn("time_us", parse_time(F.col("time_us")))
         return rows
 
-    def read_texts(self, spark: SparkSession) -> DataFrame:
-        """The written records as `line_text`, without the headers."""
-        lines = spark.read.text(self.path, lineSep="\n").toDF("line_text")
-        if _has_open_quotes(lines):
-            lines = read_import_lines(spark, self.path, self.table, self.delimiter)
+    def read_texts(self, spark: SparkSession, line_breaks: bool) -> DataFrame:
+        """The written records as `line_text`, without the headers, given if any has `line_breaks`."""
+        if line_breaks:
+            lines = read_import_lines(spark, self.path, self.table, self.delimiter, trusted=True)
+        else:
+            lines = spark.read.text(self.path, lineSep="\n").toDF("line_text")
         header = self.delimiter.join(RECORD_TABLES[self.table].columns)
         return lines.select("line_text").where(F.col("line_text") != header)
 
@@ -75,12 +76,14 @@ class DelimitedTable:
 
 
 def read_import_lines(
-    spark: SparkSession, path: str | list[str], table: str, delimiter: str
+    spark: SparkSession, path: str | list[str], table: str, delimiter: str, trusted: bool = False
 ) -> DataFrame:
     """The records of some files, folders or globs in the shape of the `import_lines` inbox.
 
-    Large files are read in parallel. A line break belongs to a record if an odd number of quotes
-    precedes it in the file, and the header is record number 1.
+    Large files are read in parallel, and the header is record number 1. Lines form one record only
+    if a quote at the start of a field is properly closed on a later line and, unless the files are
+    `trusted`, the result fits the table. Any other line is a record of its own, so a stray quote
+    spoils nothing but its line.
     """
     lines = materialize(
         spark.read.text(path, lineSep="\n").selectExpr(
@@ -90,44 +93,56 @@ def read_import_lines(
             "value AS line_text",
         )
     )
-    files = OrderedGroups(lines, ["file_name"], ["block", "position"])
-    if _has_open_quotes(lines):
-        records = _join_quoted_lines(lines, files)
-    else:
-        counted = files.before(lines, earlier=total(F.lit(1)))
-        records = counted.withColumn("line_no", F.col("earlier") + 1)
+    roles = quote_roles(F.col("line_text"), delimiter)
+    text = F.regexp_replace("line_text", r"\r\z", "")
+    records = _numbered(lines, ["block", "position"])
+    if not lines.where(roles["opens"]).isEmpty():
+        fits = F.lit(True) if trusted else fits_table(F.col("fields"), F.lit(table))
+        placed = _with_first_line(materialize(records), roles)
+        joined = _joined_lines(placed).withColumn("fields", split_record(text, F.lit(delimiter)))
+        joined = materialize(joined.where(fits).drop("fields"))
+        single = lookup(placed, joined.select(*_RECORD), _RECORD, "left_anti")
+        both = stack([single, joined.withColumn("line_no", F.col("first_line"))])
+        records = _numbered(materialize(both), ["line_no"])
     return records.select(
         "file_name",
         "line_no",
         F.lit(table).alias("target_table"),
         F.lit(delimiter).alias("delim"),
-        F.regexp_replace("line_text", r"\r\z", "").alias("line_text"),
+        text.alias("line_text"),
     )
 
 
-def _has_open_quotes(lines: DataFrame) -> bool:
-    return lines.where(_ODD_QUOTES).count() > 0
+def _numbered(lines: DataFrame, order: list[str]) -> DataFrame:
+    counted = OrderedGroups(lines, ["file_name"], order).before(lines, earlier=total(F.lit(1)))
+    return counted.selectExpr("file_name", "earlier + 1 AS line_no", "line_text")
 
 
-def _join_quoted_lines(lines: DataFrame, files: OrderedGroups) -> DataFrame:
-    toggles, begins = F.expr(_ODD_QUOTES), F.col("toggles") % 2 == 0
-    quoted = files.before(files.with_slice(lines), toggles=total(toggles))
-    numbered = materialize(
-        files.before(quoted, earlier=total(begins)).withColumns(
-            {"line_no": F.col("earlier") + begins.cast("int"), "whole": begins & ~toggles}
-        )
-    )
-    record = ["file_name", "line_no"]
-    pieces = numbered.where("NOT whole")
-    oversized = (
-        pieces.groupBy(*record)
-        .agg(F.sum(F.octet_length("line_text") + 1).alias("bytes"))
-        .where(F.col("bytes") > MAX_RECORD_BYTES)
+def _with_first_line(lines: DataFrame, roles: dict[str, Column]) -> DataFrame:
+    """Add `first_line` to the lines from one that opens a quoted field to the one that closes it.
+
+    The first line after an opener that does not continue its record must close it. A line that
+    could do either closes if it can, so along a chain of such lines every other link counts.
+    """
+    files = OrderedGroups(lines, ["file_name"], ["line_no"])
+    turns = files.with_slice(lines.where(~roles["continues"]).withColumns(roles).drop("line_text"))
+    turns = files.before(turns, previous=greatest(F.struct("line_no", "opens")), turn=total(F.lit(1)))
+    linked = F.expr("(previous.opens AND closes) IS TRUE")
+    spans = materialize(
+        files.before(turns, chain_start=greatest(F.when(~linked, F.col("turn"))))
+        .where(linked & F.expr("(turn - chain_start) % 2 = 1"))
+        .selectExpr("file_name", "previous.line_no", "struct(previous.line_no, line_no AS end) AS span")
     )
-    in_order = F.sort_array(F.collect_list(F.struct("block", "position", "line_text")))
-    joined = (
-        lookup(pieces, oversized, record, "left_anti")
-        .groupBy(*record)
-        .agg(F.array_join(in_order.line_text, "\n").alias("line_text"))
+    marked = lines.join(spans, ["file_name", "line_no"], "left")
+    span = F.greatest("span", "earlier_span")
+    return materialize(
+        files.before(marked, earlier_span=greatest(F.col("span"))).select(
+            *lines.columns, F.when(F.col("line_no") <= span.end, span.line_no).alias("first_line")
+        )
     )
-    return stack([numbered.where("whole"), joined, oversized])
+
+
+def _joined_lines(placed: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
+    records = placed.where("first_line IS NOT NULL").groupBy(*_RECORD)
+    return records.agg(F.array_join(in_order.line_text, "\n").alias("line_text"))

@@ -14,23 +14,28 @@ from peerlake.functions.delimited import DELIMITERS, fits_table, split_record, t
 from peerlake.operators.frames import local_frame
 from peerlake.plans.exporting import current_exports, export_csv, export_dataset
 from peerlake.plans.importing import import_csv, import_door_files, import_file
-from peerlake.plans.ingesting import bootstrap_from_files, merge_file, merge_imports
+from peerlake.plans.ingesting import (
+    bootstrap_from_files,
+    merge_file,
+    merge_followup_files,
+    merge_imports,
+)
 from peerlake.plans.loading import RejectedRows, load_dataset
 from peerlake.schema import DOOR_EVENTS, IMPORT_LINES, RECORD_TABLES
+from peerlake.session import session_settings
 from peerlake.sources import delimited
 from tests.row_by_row import distinct_in_order, format_record, load, parse_record, records_in_order
 from tests.support import (
     Stop,
     assert_same_rows,
     assert_store_holds,
-    session_settings,
-    stopping_at_version,
+    stopping_after_folders,
     tuples,
 )
 
 
-def imported_records(dataset):
-    records = records_in_order(dataset.rows("import_lines"))
+def imported_records(dataset, inbox="import_lines"):
+    records = records_in_order(dataset.rows(inbox))
     refused = {record["file_name"] for record in records if record["row"] is None}
     return [record for record in records if record["file_name"] not in refused]
 
@@ -129,17 +134,28 @@ def test_import_file_numbers_records_across_splits_and_line_breaks(
     assert_same_rows(staged, [(*peer, line_no) for line_no, peer in enumerate(peers, start=2)])
 
 
-def test_a_stray_quote_refuses_the_file_until_it_is_mended(spark, tmp_path, target, monkeypatch):
-    monkeypatch.setattr(delimited, "MAX_RECORD_BYTES", 50)
-    path = tmp_path / "roster.csv"
-    path.write_text('header\nann,\n"bo,\n' + "cy,\n" * 40)
+def test_a_stray_quote_refuses_the_file_until_it_is_mended(spark, tmp_path, target):
+    path, lines = tmp_path / "roster.csv", ["header", "ann,", '"bo,', *["cy,"] * 40]
+    path.write_text("\n".join(lines))
     verdict = import_file(spark, str(path), "peers", target)
-    assert tuples(verdict.drop("file_name")) == [(2, 1, 3, False)]
+    assert tuples(verdict.drop("file_name")) == [(42, 1, 3, False)]
+    refused = Store(spark, target).read("refused_lines").select("line_no", "line_text")
+    assert_same_rows(refused, enumerate(lines, start=1))
 
     path.write_text("header\nann,\nbo,\n")
     verdict = import_file(spark, str(path), "peers", target)
     assert tuples(verdict.drop("file_name")) == [(2, 0, None, True)]
     assert Store(spark, target).read("staged_peers").count() == 2
+    assert_store_holds(spark, target, {"bad_records": [], "refused_lines": []})
+
+
+def test_lines_are_joined_only_into_records_that_parse(spark, tmp_path, as_if_large):
+    single = ['b"o,', "ann,", '"never closed,', "cy,", '"di",', '"closed', 'but",no date', 'e",']
+    joined = ['"f\n""\ng",', '"\n",', '"\n",', '",\n\n,",2000-01-01']
+    records, path = ["header", *(single + joined) * 5], tmp_path / "roster.csv"
+    path.write_text("\n".join(records))
+    read = delimited.read_import_lines(spark, str(path), "peers", ",")
+    assert_same_rows(read.select("line_no", "line_text"), enumerate(records, start=1))
 
 
 def test_export_csv_returns_the_written_records(spark, dataset):
@@ -176,13 +192,21 @@ def test_export_dataset_loses_nothing(spark, dataset, target):
 
 
 def test_only_a_finished_export_replaces_the_earlier_one(spark, make_dataset, target, monkeypatch):
-    old, new = (make_dataset(peers=[(name, None)]) for name in ("old", "new"))
+    old, new = (make_dataset(peers=[(name, None)] * 3) for name in ("old", "new"))
+    monkeypatch.setattr(delimited, "RECORDS_PER_FILE", 2)
+
+    def exported():
+        return tuples(spark.read.csv(f"{target}/peers", header=True))
+
     export_csv(spark, old.path, target, "peers")
-    with stopping_at_version(monkeypatch, 2), pytest.raises(Stop):
+    Path(target, "notes.txt").write_text("not ours")
+    with stopping_after_folders(monkeypatch, 0), pytest.raises(Stop):
         export_csv(spark, new.path, target, "peers")
-    assert tuples(current_exports(spark, target)["peers"].read(spark)) == [("old", None)]
-    export_csv(spark, new.path, target, "peers")
-    assert tuples(current_exports(spark, target)["peers"].read(spark)) == [("new", None)]
+    assert exported() == [("old", None)] * 3
+    export_dataset(spark, new.path, target)
+    assert exported() == [("new", None)] * 3
+    assert len(list(Path(target, "peers").glob("*.csv"))) == 2
+    assert Path(target, "notes.txt").read_text() == "not ours"
 
 
 def test_load_dataset(spark, dataset, target):
@@ -226,17 +250,17 @@ def test_load_dataset_rejects_missing_and_clashing_keys(spark, make_dataset, tar
     )
 
 
-def ingested_by_hand(dataset, stored=None):
-    stored = stored or defaultdict(list)
+def ingested_by_hand(dataset, stored=None, inbox="import_lines"):
+    live, stored = stored is not None, stored or defaultdict(list)
     taken = {(table, row[0]) for table, rows in stored.items() for row in tuples(rows)}
     parsed, new = Counter(), defaultdict(list)
-    for record in imported_records(dataset):
+    for record in imported_records(dataset, inbox):
         table, row = record["target_table"], record["row"]
         parsed[table] += 1
         if (key := (table, row[RECORD_TABLES[table].key])) not in taken:
             taken.add(key)
             new[table].append(row)
-    tables, counts = load(new, stored), []
+    tables, counts = load(new, stored, live), []
     for table, rows in tables.items():
         offered, loaded = len(new[table]), len(rows) - len(stored[table])
         counts.append((table, parsed[table], parsed[table] - offered, offered - loaded, loaded))
@@ -272,6 +296,43 @@ def test_merge_imports_judges_against_the_stored_rows_once(spark, dataset, targe
     assert_store_holds(spark, target, tables)
 
 
+def test_followup_files_continue_the_stored_records(spark, sample, target):
+    tables, counts = ingested_by_hand(sample, sample.records(), "followup_lines")
+    assert_same_rows(merge_followup_files(spark, sample.path, target), counts)
+    assert_store_holds(spark, target, tables)
+
+
+def test_merged_rows_have_the_effects_of_live_changes(spark, make_dataset, target):
+    records = {
+        "peers": ["cy,", "di,"],
+        "checks": ["1,ann,C1_x,", "2,cy,C1_x,"],
+        "reviews": ["1,1,bo,Start,", "2,1,bo,Success,", "3,2,di,Start,"],
+        "xp_awards": ["1,1,10"],
+    }
+    school = make_dataset(
+        peers=[("ann", None), ("bo", None)],
+        tasks=[("C1_x", None, None)],
+        points_ledger=[(7, "bo", "ann", 4)],
+        import_lines=[
+            (table, line_no, table, ",", text)
+            for table, texts in records.items()
+            for line_no, text in enumerate(texts, start=2)
+        ],
+    )
+    for _ in range(2):
+        merge_imports(spark, school.path, target, open_ledger=True)
+    pairs = "ann cy,bo cy,cy ann,cy bo,ann di,bo di,cy di,di ann,di bo,di cy".split(",")
+    opened = [(n, *pair.split(), int(pair == "di cy")) for n, pair in enumerate(pairs, start=8)]
+    assert_store_holds(
+        spark,
+        target,
+        {
+            "points_ledger": [(7, "bo", "ann", 5), *opened],
+            "rejected_xp_awards": [(1, 1, 10, "no_max_xp")],
+        },
+    )
+
+
 def test_merge_file_takes_a_file_whole_or_not_at_all(spark, make_dataset, tmp_path, target):
     stored = make_dataset(peers=[("ann", None), ("bo", None)], friends=[(1, "ann", "bo")])
     load_dataset(spark, stored.path, target)

@@ -1,47 +1,85 @@
 """Publishing the standard reports, and running jobs from the command line."""
 
 import inspect
+from collections import Counter, defaultdict
 from datetime import date, time
+from pathlib import Path
 
 import pytest
 
 from peerlake import Store
-from peerlake.catalog import JOBS
+from peerlake.catalog import JOBS, PRINTED_ORDER
 from peerlake.cli import main
 from peerlake.plain_sql import plain_statements
 from peerlake.plans.publishing import publish_reports
+from peerlake.plans.rebuilding import rebuild_and_publish
 from peerlake.reports.attendance import early_arrivals, frequent_leavers
 from peerlake.reports.settings import ReportSettings
+from peerlake.validation.structure import orphan_rows
 from peerlake.validation.summary import RULES, integrity_summary
-from tests.row_by_row import rejected_swipes
-from tests.support import Stop, assert_same_rows, stopping_at_version, tuples
+from tests.row_by_row import Programme, load, rejected_swipes
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    assert_store_holds,
+    stopping_after_folders,
+    stopping_at_version,
+    tuples,
+)
+
+
+def published_files(target):
+    folders = Path(target).glob("[!_]*")
+    return {folder.name: sorted(folder.glob("*.parquet")) for folder in folders}
 
 
 def test_a_stopped_run_is_completed_with_the_missing_reports(spark, awkward, target, monkeypatch):
-    with stopping_at_version(monkeypatch, 11), pytest.raises(Stop):
+    with stopping_after_folders(monkeypatch, 10), pytest.raises(Stop):
         publish_reports(spark, awkward.path, target)
-    early = Store(spark, target).files
+    early = published_files(target)
     assert len(early) == 10
 
     counts = dict(tuples(publish_reports(spark, awkward.path, target)))
-    store = Store(spark, target)
-    assert len(counts) == store.version == 24
-    assert all(store.files[name] == files for name, files in early.items())
+    assert len(counts) == len(published_files(target)) == 24
+    assert all(published_files(target)[name] == files for name, files in early.items())
     for name, count in counts.items():
         expected = awkward.sql(plain_statements()[name])
         assert count == len(expected)
-        assert_same_rows(store.read(name), expected, name)
+        assert_same_rows(spark.read.parquet(f"{target}/{name}"), expected, name)
 
 
 def test_a_stopped_run_starts_over_if_the_settings_differ(spark, awkward, target, monkeypatch):
-    with stopping_at_version(monkeypatch, 24), pytest.raises(Stop):
+    with stopping_after_folders(monkeypatch, 23), pytest.raises(Stop):
         publish_reports(spark, awkward.path, target)
+    early = published_files(target)
     settings = ReportSettings(today=date(2030, 1, 1), top_peers=1)
     counts = dict(tuples(publish_reports(spark, awkward.path, target, settings)))
-    assert Store(spark, target).version == 23 + 24
+    assert all(published_files(target)[name] != files for name, files in early.items())
     assert (counts["most_friends"], counts["frequent_leavers"], counts["last_arrival"]) == (1, 0, 0)
 
 
+def test_a_rebuild_that_is_stopped_and_resumed_equals_the_steps_by_hand(
+    spark, sample, target, monkeypatch
+):
+    loaded = load(sample.records())
+    programme = Programme(loaded)
+    handled = programme.apply(sample.rows("write_requests") + sample.rows("correction_requests"))
+    with stopping_at_version(monkeypatch, 1, after_commit=True), pytest.raises(Stop):
+        rebuild_and_publish(spark, sample.path, target)
+    counts = defaultdict(dict)
+    for stage, name, count in tuples(rebuild_and_publish(spark, sample.path, target)):
+        counts[stage][name] = count
+    assert len(counts.pop("published")) == 24
+    assert counts == {
+        "loaded": {table: len(rows) for table, rows in loaded.items()},
+        "requests": Counter(call["outcome"] for call in handled),
+        "stored": {table: len(rows) for table, rows in programme.tables.items()},
+    }
+    assert Store(spark, target).version == 2
+    assert_store_holds(spark, target, programme.tables)
+    assert orphan_rows(spark, target).isEmpty()
+
+
 def test_integrity_summary_counts_the_findings_of_every_rule(spark, awkward):
     statements = plain_statements()
     expected = {"invalid_door_events": len(rejected_swipes(awkward.rows("door_events")))}
@@ -67,6 +105,21 @@ def test_the_printed_result_can_be_sorted(spark, awkward, capsys):
     assert printed.index("A🦉_") < printed.index("C3_RingBuffer") and "C1_ByteKit" not in printed
 
 
+def test_reports_are_printed_in_their_customary_order(spark, make_dataset, capsys):
+    ledger = make_dataset(points_ledger=[(1, "ann", "zed", 1), (2, "zed", "ann", 5)])
+    main(["points_change", ledger.path])
+    printed = capsys.readouterr().out
+    assert printed.index("zed") < printed.index("ann")
+    assert all(main([name, ledger.path]) == 0 for name in PRINTED_ORDER)
+
+
+def test_stayed_all_day_takes_any_day(spark, make_dataset, capsys):
+    log = make_dataset(door_events=[(side, "ann", date(2024, 3, 4), side, side) for side in (1, 2)])
+    for options, listed in (([], False), (["--day", "2024-03-04"], True)):
+        main(["stayed_all_day", log.path, *options])
+        assert ("ann" in capsys.readouterr().out) == listed
+
+
 def test_exits_after_the_reporting_date_can_be_left_out(spark, make_dataset):
     exits = [(day, "ann", date(2024, 11, day), None, 2) for day in range(20, 31)]
     source = make_dataset(door_events=exits).path
