@@ -51,8 +51,8 @@ def _add_awards(store: Store, checks: DataFrame, awards: DataFrame) -> Changes:
         "peer", "bigint(old_xp IS NULL) AS tasks_done", "xp - coalesce(old_xp, 0) AS xp"
     )
     return {
-        "append": {"invalid_awards": invalid},
         "upsert": {
+            "invalid_awards": Upsert(invalid.distinct(), ["id"]),
             "best_awards": Upsert(improved.drop("old_xp"), _TASK),
             "xp_totals": add_to_totals(store, "xp_totals", gains, ["peer"]),
         },

@@ -53,7 +53,8 @@ def stream_door_gate(
     """Accept or refuse swipes as they arrive in id order, and track who is inside on each day.
 
     Swipes go to `accepted_swipes` or, with a `reason`, to `refused_swipes`; incomplete ones are
-    "ignored". `gate_days` holds the state of every peer's day.
+    "ignored". `gate_days` holds the state of every peer's day. A swipe that is delivered after
+    later ones were judged is set aside in `door_gate_out_of_order`.
     """
     store = Store(spark, target)
     judged = is_filled(*DOOR_EVENTS.columns) & F.col("direction").isin(*DIRECTIONS)
@@ -76,8 +77,8 @@ def stream_door_gate(
             "upsert": {"gate_days": Upsert(days, _DAY)},
         }
 
-    job = StreamJob("door_gate", store, feed)
-    job.run_without_copies(job.read(open_tables(spark, source), "door_events"), judge)
+    job, logs = StreamJob("door_gate", store, feed), ("accepted_swipes", "refused_swipes")
+    job.run_in_order(open_tables(spark, source), "door_events", judge, logs)
     open_entry = F.when(_inside(), F.col("latest_entry")).otherwise(0)
     return store.get("gate_days", _GATE_DAYS).select(
         *_DAY,

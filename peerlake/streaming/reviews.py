@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlake.facts import first_start_us
-from peerlake.maintenance.apply import JOURNAL, JOURNAL_SCHEMA, prepare_requests
+from peerlake.maintenance.apply import JOURNAL, JOURNAL_SCHEMA, QUARANTINE, prepare_requests
 from peerlake.maintenance.batch import REVIEW
 from peerlake.operators.frames import filled
 from peerlake.reports.points import starts_with_reviewed
@@ -22,14 +22,16 @@ def stream_record_reviews(
 ) -> DataFrame:
     """Keep checks, reviews and the ledger current from review calls that arrive in `seq` order.
 
-    Each batch is applied like `record_reviews`, whose journal also filters out resent calls.
+    Each batch is applied like `record_reviews`, and resent calls count once. A call that is
+    delivered after later ones were applied is set aside in `record_reviews_out_of_order`.
     Returns the ids that the accepted calls were given.
     """
     inbox = open_tables(spark, source)
     store = continue_store(inbox, target)
     is_review = F.col("kind") == REVIEW
     job = StreamJob("record_reviews", store, feed)
-    job.run(job.read(inbox, "write_requests").where(is_review), partial(prepare_requests, store))
+    apply_batch = partial(prepare_requests, store)
+    job.run_in_order(inbox, "write_requests", apply_batch, (JOURNAL, QUARANTINE), is_review)
     accepted = store.get(JOURNAL, JOURNAL_SCHEMA).where(is_review)
     return accepted.selectExpr("seq", "new_id AS review_id", "recorded_check_id AS check_id")
 

@@ -56,6 +56,8 @@ def _merge(store: Store, lines: DataFrame) -> Changes:
     merged = stack([held, offered]).groupBy("nickname").agg(first).select("nickname", "first.*")
     skipped = records.where("NOT well_formed").select(*LINE, "line_text")
     return {
-        "append": {"skipped_roster_lines": skipped},
-        "upsert": {"peers": Upsert(merged.select(*offered.columns), ["nickname"])},
+        "upsert": {
+            "skipped_roster_lines": Upsert(skipped.distinct(), LINE),
+            "peers": Upsert(merged.select(*offered.columns), ["nickname"]),
+        }
     }

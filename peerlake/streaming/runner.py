@@ -6,16 +6,17 @@ state store: a batch reads the rows of its own keys and writes back those that c
 """
 
 import math
-import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from peerlake.operators.frames import not_seen, stack
+from peerlake.operators.frames import stack
+from peerlake.operators.joins import not_seen
 from peerlake.schema import ALL_TABLES
+from peerlake.session import STREAM_STATE_SETTINGS, session_settings
 from peerlake.sources.files import Location
 from peerlake.sources.scratch import materialize, scratch_scope
 from peerlake.sources.store import Changes, Store, Upsert
@@ -27,8 +28,8 @@ class Feed:
     """Where a streaming job gets its events.
 
     Attributes:
-        feed_folder: A folder to which Parquet files are delivered, and read oldest first. Without
-            one, the job is backfilled by replaying the source's own table in key order.
+        feed_folder: A folder to which Parquet files are delivered. Without one, the job is
+            backfilled by replaying the source's own table.
         files_per_batch: How many of that folder's files a batch may take.
         replay_batches: Into how many batches a replayed table is divided.
         poll_seconds: If positive, keep running and look for new files at this interval. Otherwise
@@ -52,17 +53,15 @@ class StreamJob:
     """
 
     def __init__(self, name: str, store: Store, feed: Feed, stateful: bool = False):
-        self.name, self.store, self.feed = name, store, feed
+        self.name, self.store, self.feed, self.stateful = name, store, feed, stateful
         mode, other = ("live", "backfill") if feed.feed_folder else ("backfill", "live")
         if stateful and f"{name}.{other}" in store.notes:
             raise ValueError(f"The state of {name} in this target belongs to its {other} run.")
-        self._progress = f"{name}.{mode}"
+        self._progress, self._high_mark = f"{name}.{mode}", f"{name}.highest_key"
 
     def read(self, tables: Tables, table: str) -> DataFrame:
         """The feed of one table, as a stream with the table's declared schema."""
-        folder, files_per_batch = self.feed.feed_folder, self.feed.files_per_batch
-        if folder is None:
-            folder, files_per_batch = self._replay(tables, table)
+        folder, files_per_batch = self._folder(tables, table)
         return self._reader(files_per_batch).schema(ALL_TABLES[table].ddl).parquet(folder)
 
     def read_paths(self) -> DataFrame:
@@ -77,57 +76,111 @@ class StreamJob:
         After a stop, Spark offers its last unconfirmed batch again. If the store has it already, it
         is still computed, which restores any stream state, but not handled a second time.
         """
-        spark = self.store.spark
 
         def handle_once(rows: DataFrame, batch_id: int) -> None:
-            with scratch_scope(spark):
-                # Read back in the main session, as a stream's own may lack adaptive execution.
-                rows = materialize(rows, reader=spark)
-                if batch_id > self.store.notes.get(self._progress, -1):
-                    self.store.commit(**handle(rows), notes={self._progress: batch_id})
+            if batch_id > self.store.notes.get(self._progress, -1):
+                changes = handle(rows)
+                changes.setdefault("notes", {})[self._progress] = batch_id
+                self.store.commit(**changes)
 
-        seconds = self.feed.poll_seconds
-        trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
-        query = (
-            stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.store.folder}/_checkpoints/{self._progress}")
-            .trigger(**trigger)
-            .foreachBatch(handle_once)
-            .start()
-        )
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        self._for_each_batch(stream, handle_once)
 
     def run_without_copies(self, stream: DataFrame, handle: Callable[[DataFrame], Changes]) -> None:
         """Like `run`, but `handle` gets each `id` once, however far apart its copies arrive."""
-        seen = f"{self.name}_seen_ids"
+        store, seen = self.store, f"{self.name}_seen_ids"
 
         def handle_new(rows: DataFrame) -> Changes:
-            new = materialize(not_seen(rows, self.store.get(seen, "id bigint"), "id"))
+            mark = store.notes.get(self._high_mark)
+            new = not_seen(rows, store.read(seen), "id", mark) if seen in store else rows.distinct()
+            new = materialize(new)
             changes = handle(new)
-            return changes | {"append": changes.get("append", {}) | {seen: new.select("id")}}
+            changes.setdefault("append", {})[seen] = new.select("id")
+            if mark is not None or seen not in store:
+                mark = new.agg(F.greatest(F.max("id"), F.lit(mark))).first()[0]
+            return changes | {"notes": {self._high_mark: mark}}
 
         self.run(stream, handle_new)
 
-    def _reader(self, files_per_batch: int) -> DataStreamReader:
+    def run_in_order(
+        self,
+        tables: Tables,
+        table: str,
+        handle: Callable[[DataFrame], Changes],
+        logs: Sequence[str],
+        only: Column | str = "true",
+    ) -> None:
+        """Hand a table's distinct rows to `handle` in batches that are rising ranges of their key.
+
+        All waiting files are taken together and cut by key, so neither their names nor their times
+        matter. Each commit records the highest key handled. A row that arrives below that mark is a
+        copy if one of the store's tables `logs` has its key. Otherwise it can no longer be judged in
+        its place, and goes to `<name>_out_of_order` instead.
+        """
+        store, spec = self.store, ALL_TABLES[table]
+        key = F.col(spec.key)
+        folder, files_per_batch = self._folder(tables, table)
+
+        def handle_ranges(rows: DataFrame, _: int) -> None:
+            ends = sorted(row[1] for row in rows.groupBy("file").agg(F.max(key)).collect())
+            rows, mark = rows.drop("file"), store.notes.get(self._high_mark)
+            if mark is not None:
+                seen = stack(store.read(log).select(key) for log in logs)
+                late = materialize(not_seen(rows.where(key <= mark), seen, spec.key, mark))
+                if not late.isEmpty():
+                    store.commit(upsert={f"{self.name}_out_of_order": Upsert(late, [spec.key])})
+            for end in [*ends[files_per_batch - 1 :: files_per_batch], *ends[-1:]]:
+                if mark is None or end > mark:
+                    in_range = key <= end if mark is None else key.between(mark + 1, end)
+                    with scratch_scope(store.spark):
+                        changes = handle(materialize(rows.where(in_range).distinct()))
+                        store.commit(**changes, notes={self._high_mark: end})
+                    mark = end
+
+        stream = self._reader().schema(spec.ddl).parquet(folder).where(only).where(key.isNotNull())
+        self._for_each_batch(stream.selectExpr("*", "_metadata.file_path AS file"), handle_ranges)
+
+    def _for_each_batch(self, stream: DataFrame, take: Callable[[DataFrame, int], None]) -> None:
+        spark = self.store.spark
+
+        def take_written(rows: DataFrame, batch_id: int) -> None:
+            with scratch_scope(spark):
+                # Read back in the main session, as a stream's own may lack adaptive execution.
+                take(materialize(rows, reader=spark), batch_id)
+
+        seconds = self.feed.poll_seconds
+        trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
+        with session_settings(spark, STREAM_STATE_SETTINGS if self.stateful else {}):
+            query = (
+                stream.writeStream.outputMode("update")
+                .option("checkpointLocation", f"{self.store.folder}/_checkpoints/{self._progress}")
+                .trigger(**trigger)
+                .foreachBatch(take_written)
+                .start()
+            )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def _reader(self, files_per_batch: int | None = None) -> DataStreamReader:
         # By default, Spark ignores files that are a week older than the newest.
-        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-        return self.store.spark.readStream.options(**options)
+        reader = self.store.spark.readStream.option("maxFileAge", "36500d")
+        return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+    def _folder(self, tables: Tables, table: str) -> tuple[str, int]:
+        """The folder to read and its files per batch.
 
-    def _replay(self, tables: Tables, table: str) -> tuple[str, int]:
-        """Lay a table out as files whose age follows its key; a restart finds the same files."""
+        For a backfill the table is laid out as files of key ranges; a restart finds the same files.
+        """
+        if self.feed.feed_folder:
+            return self.feed.feed_folder, self.feed.files_per_batch
         store, replay, batches = self.store, f"{self.name}_replay", self.feed.replay_batches
         if replay not in store.notes:
             ranges = batches * store.spark.sparkContext.defaultParallelism
             # The input partition breaks ties, which spreads a flood of copies of one row.
             order = [ALL_TABLES[table].key, F.spark_partition_id()]
             files = store.write(replay, tables[table].repartitionByRange(ranges, *order))
-            folder, now = Location(store.spark, files.paths[0]), int(time.time())
-            names = folder.names("part-*")
-            for age, name in enumerate(reversed(names)):
-                folder.set_modified(name, (now - age) * 1000)
+            names = Location(store.spark, files.paths[0]).names("part-*")
             store.commit(replace={replay: files}, notes={replay: math.ceil(len(names) / batches)})
         return store.files[replay].paths[0], store.notes[replay]
 

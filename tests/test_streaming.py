@@ -3,6 +3,8 @@
 import os
 import random
 from collections import defaultdict
+from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,7 +21,13 @@ from peerlake.streaming.reviews import (
 from peerlake.streaming.rosters import stream_import_peers
 from peerlake.streaming.runner import Feed
 from tests.row_by_row import Programme, distinct_in_order, records_in_order
-from tests.support import assert_same_rows, assert_store_holds, stopping_at_version, write_rows
+from tests.support import (
+    assert_same_rows,
+    assert_store_holds,
+    stopping_at_version,
+    tuples,
+    write_rows,
+)
 
 
 def gate_by_hand(dataset):
@@ -106,10 +114,10 @@ def test_a_stopped_stream_resumes_without_losing_or_doubling(
     folder = tmp_path / "feed"
     folder.mkdir()
     for number in (1, 2, 3):
-        # Each delivery repeats everything that came before it.
+        # Each delivery repeats everything that came before it, and the files' times run backwards.
         path = folder / f"{number}.parquet"
         write_rows(path, table, rows[: len(rows) * number // 3])
-        os.utime(path, (number, number))
+        os.utime(path, (9 - number, 9 - number))
 
     def run():
         return JOBS[name](spark, awkward.path, target, Feed(str(folder), files_per_batch=1))
@@ -121,12 +129,36 @@ def test_a_stopped_stream_resumes_without_losing_or_doubling(
             run()
     wanted = expected(awkward) if expected else awkward.sql(plain_statements()[name])
     assert_same_rows(run(), wanted)
+    store = Store(spark, target)
+    for quarantine in {"invalid_awards", "skipped_roster_lines"} & store.files.keys():
+        entries = tuples(store.read(quarantine))
+        assert len(entries) == len(set(entries)) > 0
+
+
+def test_order_comes_from_the_ids_and_a_latecomer_is_set_aside(spark, empty, tmp_path, target):
+    folder, day = tmp_path / "feed", date(2024, 5, 6)
+    folder.mkdir()
+
+    def deliver(name, *ids):
+        write_rows(folder / name, "door_events", [(n, "ann", day, n, 2 - n // 10 % 2) for n in ids])
+
+    def run():
+        return tuples(stream_door_gate(spark, empty.path, target, Feed(str(folder), 1)))
+
+    for name, swipe in (("a", 30), ("b", 20), ("c", 10)):
+        deliver(name, swipe)
+    assert run() == [("ann", day, 3, 0, True, 10)]
+    deliver("d", 20, 25, 40)
+    assert run() == [("ann", day, 4, 0, False, 20)]
+    assert_store_holds(spark, target, {"door_gate_out_of_order": [(25, "ann", day, 25, 2)]})
 
 
 def test_a_backfill_takes_several_batches_and_is_not_repeated(spark, awkward, target):
     for _ in range(2):
         stream_review_durations(spark, awkward.path, target, Feed(replay_batches=4))
         assert len(Store(spark, target).files["review_durations"].folders) == 4
+    offsets = Path(target, "_checkpoints", "review_durations.backfill", "offsets", "0")
+    assert "RocksDBStateStoreProvider" in offsets.read_text()
 
 
 def test_a_live_feed_continues_a_backfill(spark, awkward, make_dataset, tmp_path, target):
@@ -164,3 +196,11 @@ def test_roster_files_are_picked_up_as_they_are_delivered(
     )
     skipped = Store(spark, target).read("skipped_roster_lines")
     assert_same_rows(skipped.drop("file_name"), [(4, "cy;someday")])
+
+
+def test_a_stray_quote_costs_a_roster_only_its_own_line(spark, empty, tmp_path, target):
+    folder = tmp_path / "rosters"
+    folder.mkdir()
+    lines = ["name,born", "ann,", 'b"o,', '"cy,', *[f"peer{number}," for number in range(40)]]
+    (folder / "a.csv").write_text("\n".join(lines))
+    assert stream_import_peers(spark, empty.path, target, Feed(str(folder)), ",").count() == 41
