@@ -1,8 +1,9 @@
 """Every job that can be run by name. Each takes a session first and returns a DataFrame."""
 
+from peerlake.maintenance import clearing
 from peerlake.maintenance import jobs as maintenance
 from peerlake.models import dropout, forecast, habits, review_success
-from peerlake.plans import exporting, importing, ingesting, loading, publishing, upkeep
+from peerlake.plans import exporting, importing, ingesting, loading, publishing, rebuilding, upkeep
 from peerlake.reports import (
     attendance,
     checks,
@@ -12,6 +13,7 @@ from peerlake.reports import (
     profiles,
     progress,
     reviews,
+    rings,
     social,
 )
 from peerlake.streaming import awards as award_streams
@@ -31,8 +33,10 @@ JOBS = {
         loading.load_dataset,
         ingesting.bootstrap_from_files,
         ingesting.merge_imports,
+        ingesting.merge_followup_files,
         ingesting.merge_file,
         publishing.publish_reports,
+        rebuilding.rebuild_and_publish,
         upkeep.stored_table,
         upkeep.store_contents,
         structure.duplicate_keys,
@@ -54,7 +58,8 @@ JOBS = {
         maintenance.append_social_edges,
         maintenance.register_peers,
         maintenance.delete_cascade,
-        maintenance.delete_where,
+        clearing.delete_where,
+        clearing.delete_matching,
         maintenance.replay_request_log,
         maintenance.accrue_points,
         points.pairwise_net_points,
@@ -78,6 +83,8 @@ JOBS = {
         reviews.friend_review_bias,
         reviews.double_booked_reviewers,
         reviews.reviews_off_campus,
+        rings.review_rings,
+        progress.task_completion_times,
         progress.xp_by_task,
         progress.total_xp,
         progress.most_tasks_completed,
@@ -126,3 +133,16 @@ JOBS = {
         roster_streams.stream_import_peers,
     )
 }
+
+# The order in which the command line prints some reports. The jobs themselves never sort.
+PRINTED_ORDER = {
+    "pairwise_net_points": "1, 2",
+    "xp_by_task": "peer, task",
+    "points_change": "2 DESC, 1",
+    "points_change_from_pairs": "2 DESC, 1",
+    "top_task_per_day": "1 DESC, 2",
+    "total_xp": "xp, peer",
+    "most_friends": "place",
+    "early_arrivals": "peer",
+    "frequent_leavers": "peer",
+}

@@ -7,7 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date, time, timedelta
 
-from peerlake.catalog import JOBS
+from peerlake.catalog import JOBS, PRINTED_ORDER
 from peerlake.functions.clock import micros
 from peerlake.plans.loading import RejectedRows
 from peerlake.session import build_session
@@ -23,6 +23,7 @@ _READERS = {
     int: int,
     float: float,
     date: date.fromisoformat,
+    date | None: date.fromisoformat,
     time: time.fromisoformat,
     timedelta: duration,
 }
@@ -42,8 +43,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         except (FileNotFoundError, RejectedRows) as refusal:
             print(f"peerlake {options.job}: {refusal}", file=sys.stderr)
             return 1
-        if options.order_by:
-            result = spark.sql(f"SELECT * FROM {{rows}} ORDER BY {options.order_by}", rows=result)
+        if order := options.order_by or (not options.output and PRINTED_ORDER.get(options.job)):
+            result = spark.sql(f"SELECT * FROM {{rows}} ORDER BY {order}", rows=result)
         if options.output:
             result.write.parquet(options.output)
         else:

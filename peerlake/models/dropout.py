@@ -1,6 +1,6 @@
 """Which active peers are likely to stop attending and handing in work."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +14,6 @@ from peerlake.sources.tables import Source, Tables, open_tables
 
 # A peer counts as active at a cut-off if they were seen within this many days up to it.
 ACTIVE_DAYS = 30
-# Examples are taken at this many earlier cut-offs, each `ACTIVE_DAYS` before the next.
-TRAINING_CUTOFFS = 6
 # Days with activity are counted over these spans before a cut-off.
 LOOKBACK_DAYS = (7, 14, 30, 90)
 
@@ -25,12 +23,19 @@ def predict_dropout(
 ) -> DataFrame:
     """The `risk` that each peer active at `as_of` is then unseen for `horizon_days`, and the truth.
 
-    The model learns from earlier cut-offs whose horizons end by `as_of`, so no later record
-    influences the risk. Its features are how recently, how often and how well the peer worked.
+    The model learns from every earlier cut-off, `ACTIVE_DAYS` apart, back to the first record. Their
+    horizons end by `as_of`, so no later record influences the risk. Its features are how recently,
+    how often and how well the peer worked.
     """
     tables = open_tables(spark, source)
-    ages = [0, *(horizon_days + step * ACTIVE_DAYS for step in range(TRAINING_CUTOFFS))]
-    cutoffs = F.lit([as_of - timedelta(days=age) for age in ages])
+    # A day matters only to the few cut-offs whose lookback or horizon it can fall into.
+    oldest = F.floor(F.datediff(F.lit(as_of), "day") / ACTIVE_DAYS).cast("int")
+    steps = F.sequence(oldest - (horizon_days + max(LOOKBACK_DAYS)) // ACTIVE_DAYS, oldest)
+    earlier = F.transform(
+        F.filter(steps, lambda step: step >= 0),
+        lambda step: F.date_sub(F.lit(as_of), horizon_days + step * ACTIVE_DAYS),
+    )
+    cutoffs = F.array_append(earlier, as_of)
     age = F.datediff("cutoff", "day")
 
     def within(days: int) -> Column:

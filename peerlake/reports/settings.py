@@ -11,6 +11,7 @@ class ReportSettings:
     Attributes:
         today: The reporting date.
         first_block, second_block: The blocks whose starters are compared.
+        unstarted_blocks: Whether they are compared even if nobody has started one of them.
         first_task, second_task, third_task: Three steps of the curriculum at which peers stall.
         top_peers: How many peers the friendship rankings list.
         lucky_run: How many good checks in a row make a day lucky.
@@ -24,6 +25,7 @@ class ReportSettings:
     today: date = date(2024, 11, 29)
     first_block: str = "A"
     second_block: str = "DO"
+    unstarted_blocks: bool = False
     first_task: str = "C1_ByteKit"
     second_task: str = "C2_TextSlicer"
     third_task: str = "C3_RingBuffer"
