@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.llm.arrays import offsets, starts_run
+from peerlake.llm.shipping import ship_package
 from peerlake.session import session_settings
 from peerlake.sources.scratch import materialize
 
@@ -74,4 +75,5 @@ def map_texts(
             for start, end in zip(cuts, [*cuts[1:], len(batch)]):
                 yield function(batch.slice(start, end - start))
 
+    ship_package(rows.sparkSession)
     return rows.mapInArrow(apply, schema)

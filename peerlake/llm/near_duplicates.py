@@ -16,7 +16,7 @@ from peerlake.llm.documents import KEY, document_key, id_and_text, map_texts, ro
 from peerlake.llm.setsketch import JointLikelihood, sketch_sets
 from peerlake.llm.words import LOWER_CASE, Words, window_hashes
 from peerlake.operators.graphs import connected_components
-from peerlake.operators.joins import salted_lookup
+from peerlake.operators.joins import hot_keys, salted_lookup
 from peerlake.sources.scratch import without_leftovers
 
 # A pair is not verified if its estimate is this much likelier, in nats, than the threshold. By the
@@ -285,7 +285,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
     with_one = salted_lookup(pairs, texts.select("node", "text").toDF("a", "text"), "a")
     others = texts.select("node", "text").toDF("b", "other_text")
-    return map_texts(salted_lookup(with_one, others, "b", sizes_from=pairs), verify, "a long, b long")
+    return map_texts(salted_lookup(with_one, others, "b", hot=hot_keys(pairs, "b")), verify, "a long, b long")
 
 
 def _sketch(similarity: Similarity, batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.llm.arrays import offsets, ranges, starts_run
+from peerlake.llm.shipping import ship_package
 from peerlake.operators.frames import stack
 
 BLOCK_BYTES = 6 << 20
@@ -154,6 +155,7 @@ class Blocks:
     """Documents dealt by content, so alike on every reading, to blocks of about `block_bytes`."""
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
+        ship_package(docs.sparkSession)
         row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(16).cast("long")
         self.total_bytes = docs.agg(F.sum(row_bytes)).first()[0] or 0
         cores = docs.sparkSession.sparkContext.defaultParallelism

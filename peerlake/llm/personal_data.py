@@ -12,10 +12,11 @@ from typing import NamedTuple
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.llm.documents import id_and_text, map_texts
+from peerlake.llm.shipping import ship_package
 
 _DIGITS = frozenset(string.digits)
 _ALPHANUMERIC = frozenset(string.ascii_letters + string.digits)
@@ -53,17 +54,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return map_texts(rows, find, "doc_id long, spans array<struct<kind string, start long, end long>>")
 
 
-def masked(text: Column | str) -> Column:
-    """The text with each item replaced by its kind, as in `[EMAIL]`. Null stays null.
+def mask_documents(docs: DataFrame) -> DataFrame:
+    """All rows and columns, with each item in `text` replaced by its kind, as in `[EMAIL]`.
 
-    Overlapping items become one mark, named after the one that starts first.
+    Overlapping items become one mark, named after the one that starts first. Null stays null.
     """
 
     @F.arrow_udf("string")
     def mask(texts: pa.Array) -> pa.Array:
         return pa.array((_mask(text.as_py()) for text in texts), pa.string(), size=len(texts))
 
-    return mask(F.make_valid_utf8(text))
+    ship_package(docs.sparkSession)
+    return docs.withColumn("text", mask(F.make_valid_utf8("text")))
 
 
 def _mask(text: str | None) -> str | None:

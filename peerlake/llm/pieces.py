@@ -19,6 +19,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from peerlake.llm.arrays import offsets
 from peerlake.llm.documents import id_and_text, map_texts
+from peerlake.llm.shipping import ship_package
 from peerlake.llm.viterbi import Lattice
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -74,6 +75,7 @@ def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataF
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": texts})
 
     rows = encoded.selectExpr("bigint(doc_id)", "CAST(coalesce(ids, array()) AS array<int>) AS ids")
+    ship_package(rows.sparkSession)
     return rows.mapInArrow(decode, "doc_id long, text string")
 
 

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from peerlake.llm.documents import BATCH_BYTES, saved
+from peerlake.llm.shipping import ship_package
 from peerlake.llm.warc_records import Archive, Record, make_member, split_message
-from peerlake.operators.joins import salted_lookup
+from peerlake.operators.joins import hot_keys, salted_lookup
 from peerlake.sources.files import Location
 from peerlake.sources.scratch import without_leftovers
 
@@ -86,10 +87,11 @@ def write_warc(
             .where("pages > 1")
             .drop("pages")
         )
-        records = salted_lookup(rows, originals, "digest", "left", sizes_from=digests)
+        records = salted_lookup(rows, originals, "digest", "left", hot_keys(digests, "digest"))
         task = partial(_write_archive, str(target), date, compression_level)
         return records.mapInArrow(task, "archive string, records long")
 
+    ship_package(spark)
     target.make_folder()
     return without_leftovers(spark, write)
 
@@ -112,6 +114,7 @@ def read_warc(
     ranges = files.where("length > 0").select("path", F.explode(starts).alias("start"))
     total_bytes = files.agg(F.sum("length")).first()[0] or 0
     tasks = max(total_bytes // range_bytes, spark.sparkContext.defaultParallelism)
+    ship_package(spark)
     task = partial(_read_ranges, range_bytes, payloads)
     return ranges.repartition(tasks).mapInArrow(task, from_arrow_schema(_RECORDS))
 
