@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from peerlake import build_session
 from peerlake.llm.decontamination import drop_contaminated
 from peerlake.llm.near_duplicates import drop_near_duplicates
-from peerlake.llm.personal_data import masked
+from peerlake.llm.personal_data import mask_documents
 from peerlake.llm.pieces import encode_documents
 from peerlake.llm.quality import drop_low_quality
 from peerlake.llm.queries import read_table
@@ -38,7 +38,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask personal data in every row, and keep `n_chars` true. A null text stays null."""
-    docs = docs.withColumn("text", masked("text"))
+    docs = mask_documents(docs)
     return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
