@@ -109,11 +109,13 @@ def _fold(rows: DataFrame, keys: list[str], order: str, keep: list[str]) -> Data
     day = Window.partitionBy(*keys).orderBy(order)
     so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     swipe = F.struct(order, "time_us", "direction")
-    opened = "coalesce(opening.inside - 1, 0)"
+    # An opening takes the first rank, although it is no swipe.
+    turns_at_start = F.first(F.expr("coalesce(opening.inside + 1, 0)")).over(so_far)
+    turns = turns_at_start + F.dense_rank().over(day) - 1
     traced = rows.select(
         *dict.fromkeys([*keys, order, *keep]),
         (F.col("opening").isNull() & ~F.lag(swipe).over(day).eqNullSafe(swipe)).alias("_counts"),
-        ((F.dense_rank().over(day) + F.first(F.expr(opened)).over(so_far) + 1) % 2).alias("_inside"),
+        (turns % 2).alias("_inside"),
         *[
             F.greatest(
                 _latest_time(side).over(day.rowsBetween(Window.unboundedPreceding, -1)),
@@ -219,7 +221,7 @@ def _follow(chain: list[_Slice]) -> Iterator[tuple[_Slice, GateState]]:
             untried = {piece.felt(state): None for state, end in zip(states, ends) if end is None}
             yield from ((piece, state) for state in untried)
             guesses = list(reversed(piece.ends.values())) or _FIRST_GUESSES
-            ends += [_with_times_of(piece.start, guesses[0]), *guesses]
+            ends = [ends[0] or _with_times_of(piece.start, guesses[0]), *ends[1:], *guesses]
         states = list(dict.fromkeys(filter(None, ends)))[:GUESSES_PER_PASS]
 
 
