@@ -23,9 +23,9 @@ def predict_dropout(
 ) -> DataFrame:
     """The `risk` that each peer active at `as_of` is then unseen for `horizon_days`, and the truth.
 
-    The model learns from every earlier cut-off, `ACTIVE_DAYS` apart, back to the first record. Their
-    horizons end by `as_of`, so no later record influences the risk. Its features are how recently,
-    how often and how well the peer worked.
+    The model learns from every earlier cut-off, `ACTIVE_DAYS` apart, back to the first record.
+    Their horizons end by `as_of`, so no later record influences the risk. Its features are how
+    recently, how often and how well the peer worked.
     """
     tables = open_tables(spark, source)
     # A day matters only to the few cut-offs whose lookback or horizon it can fall into.

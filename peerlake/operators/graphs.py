@@ -32,10 +32,10 @@ def connected_components(
     `nodes` has a bigint `node`, and `links` names two of them as `a` and `b`.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Each step ranks the nodes by a hash and merges every node into the first-ranked
-    of those that `offers` finds connected to it, by default its neighbours, until no link is left.
-    The graph shrinks by a constant factor whatever its shape, so long chains take logarithmically
-    many steps. A ranking is kept for two steps, which finishes a star of any size.
+    analysis", 2020). Each step ranks the nodes by a hash and merges every node into the
+    first-ranked of those that `offers` finds connected to it, by default its neighbours, until no
+    link is left. The graph shrinks by a constant factor whatever its shape, so long chains take
+    logarithmically many steps. A ranking is kept for two steps, which finishes a star of any size.
     """
     steps = []
     links = materialize(links.where("a != b").select("a", "b"))

@@ -42,9 +42,10 @@ def salted_lookup(
 ) -> DataFrame:
     """Like `lookup`, but splits hot keys itself, whatever the session's skew settings are.
 
-    The rows of a hot key are dealt by content to as many salts as they need, and its rows of `table`
-    are repeated for each salt. Null keys match nothing and are dealt too. Finding the `hot_keys`
-    takes a pass over `rows`, which a caller can spare by passing those of a cheaper frame as `hot`.
+    The rows of a hot key are dealt by content to as many salts as they need, and its rows of
+    `table` are repeated for each salt. Null keys match nothing and are dealt too. Finding the
+    `hot_keys` takes a pass over `rows`, which a caller can spare by passing those of a cheaper
+    frame as `hot`.
     """
     keys = _hashable_keys(rows, table, on)
     key_hash = F.xxhash64(*keys)

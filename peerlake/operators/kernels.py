@@ -25,7 +25,7 @@ _SEQUENCE, _TOO_EARLY = 1, 2
 
 
 def judge_sorted_swipes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace `opening` by a `reason`. A run of swipes begins with one that has its opening state."""
+    """Replace `opening` by a `reason`. The first swipe of each run has its opening state."""
     state = NEW_DAY
     for batch in filter(len, batches):
         firsts = np.flatnonzero(batch["opening"].is_valid())
@@ -65,8 +65,8 @@ def _pass_gate(
 def find_restarts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The `seq` of each repeated Start whose slot a deletion has freed, from events in call order.
 
-    An event is (`seq`, `slot`, `is_repeat`, `id`). Without a slot it deletes the check with that id.
-    Otherwise it is a Start, and the id is the one it would get if no repeat were ever accepted.
+    An event is (`seq`, `slot`, `is_repeat`, `id`). Without a slot it deletes the check with that
+    id. Otherwise it is a Start, and the id is the one it would get if no repeat were ever accepted.
     """
     holders, slots, restarts = {}, {}, 0
     for batch in batches:

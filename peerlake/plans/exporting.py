@@ -64,7 +64,9 @@ def export_tables(
         Location(spark, f"{draft}/{_DELIMITER_FILE}").create_text(delimiter)
 
     with ExitStack() as folders:
-        drafts = {name: folders.enter_context(replacing_folder(spark, target, name)) for name in names}
+        drafts = {
+            name: folders.enter_context(replacing_folder(spark, target, name)) for name in names
+        }
         concurrently(spark, [partial(write, *draft) for draft in drafts.items()])
     return {table: DelimitedTable(table, f"{target}/{table}", delimiter) for table in drafts}
 

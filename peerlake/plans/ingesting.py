@@ -119,7 +119,8 @@ class _Ingested:
 
 
 def _merge(lines: DataFrame, store: Store, strict: bool, open_ledger: bool) -> DataFrame:
-    delivery, stored = Delivery.of_new_files(lines, store, FILE_LOG), Tables(store.spark, store.files)
+    delivery = Delivery.of_new_files(lines, store, FILE_LOG)
+    stored = Tables(store.spark, store.files)
     ingested = _ingest(delivery, store, stored, strict)
     changes = delivery.changes(store, FILE_LOG)
     changes["append"] |= ingested.tables()

@@ -13,7 +13,7 @@ def stored_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def store_contents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each data folder of a store with the tables it is `used_by`, and each replaced export or report.
+    """Each data folder of a store with the tables it is `used_by`, or each replaced output.
 
     No job removes what an earlier run stored. A folder that no table uses was superseded or left by
     a stopped run, and can go once no job and no store that was started from this one reads it.

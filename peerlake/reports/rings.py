@@ -28,7 +28,9 @@ def review_rings(spark: SparkSession, source: Source) -> DataFrame:
             .groupBy(F.expr("least(reviewer, peer) AS a"), F.expr("greatest(reviewer, peer) AS b"))
             .agg(F.expr("bool_or(reviewer < peer) AS ab"), F.expr("bool_or(reviewer > peer) AS ba"))
         )
-        twos = pairs.where("ab AND ba").selectExpr("stack(2, a, b, b, a) AS (peer, partner)", "2 AS n")
+        twos = pairs.where("ab AND ba").selectExpr(
+            "stack(2, a, b, b, a) AS (peer, partner)", "2 AS n"
+        )
         threes = _rings_of_three(pairs).selectExpr(
             "stack(6, a, b, a, c, b, a, b, c, c, a, c, b) AS (peer, partner)", "3 AS n"
         )

@@ -55,7 +55,7 @@ class DelimitedTable:
         return rows
 
     def read_texts(self, spark: SparkSession, line_breaks: bool) -> DataFrame:
-        """The written records as `line_text`, without the headers, given if any has `line_breaks`."""
+        """The written records as `line_text`, without headers. Say if any has `line_breaks`."""
         if line_breaks:
             lines = read_import_lines(spark, self.path, self.table, self.delimiter, trusted=True)
         else:
@@ -126,12 +126,16 @@ def _with_first_line(lines: DataFrame, roles: dict[str, Column]) -> DataFrame:
     """
     files = OrderedGroups(lines, ["file_name"], ["line_no"])
     turns = files.with_slice(lines.where(~roles["continues"]).withColumns(roles).drop("line_text"))
-    turns = files.before(turns, previous=greatest(F.struct("line_no", "opens")), turn=total(F.lit(1)))
+    turns = files.before(
+        turns, previous=greatest(F.struct("line_no", "opens")), turn=total(F.lit(1))
+    )
     linked = F.expr("(previous.opens AND closes) IS TRUE")
     spans = materialize(
         files.before(turns, chain_start=greatest(F.when(~linked, F.col("turn"))))
         .where(linked & F.expr("(turn - chain_start) % 2 = 1"))
-        .selectExpr("file_name", "previous.line_no", "struct(previous.line_no, line_no AS end) AS span")
+        .selectExpr(
+            "file_name", "previous.line_no", "struct(previous.line_no, line_no AS end) AS span"
+        )
     )
     marked = lines.join(spans, ["file_name", "line_no"], "left")
     span = F.greatest("span", "earlier_span")

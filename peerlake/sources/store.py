@@ -177,7 +177,9 @@ class Store:
         """Rewrite only the files that hold one of the keys. Pending upserts are applied first."""
         if old.updates:
             kept = old.read(self.spark)
-            return self.write(table, kept.join(keys, keys.columns, "left_anti").select(kept.columns))
+            return self.write(
+                table, kept.join(keys, keys.columns, "left_anti").select(kept.columns)
+            )
         if not old.paths:
             return old
         rows = old.scan(self.spark, old.paths)

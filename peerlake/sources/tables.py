@@ -35,7 +35,7 @@ class Tables:
         return self[table]
 
     def fingerprint(self, *settings) -> str | None:
-        """Identifies the record tables' files and some settings. DataFrames cannot be identified."""
+        """Identifies the record tables' files and some settings. It is None for DataFrames."""
         contents = [self.contents[table] for table in RECORD_TABLES if table in self.contents]
         if not all(isinstance(content, Files) for content in contents):
             return None

@@ -113,8 +113,8 @@ class StreamJob:
 
         All waiting files are taken together and cut by key, so neither their names nor their times
         matter. Each commit records the highest key handled. A row that arrives below that mark is a
-        copy if one of the store's tables `logs` has its key. Otherwise it can no longer be judged in
-        its place, and goes to `<name>_out_of_order` instead.
+        copy if one of the store's tables `logs` has its key. Otherwise it can no longer be judged
+        in its place, and goes to `<name>_out_of_order` instead.
         """
         store, spec = self.store, ALL_TABLES[table]
         key = F.col(spec.key)

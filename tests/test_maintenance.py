@@ -240,7 +240,9 @@ def test_a_deletion_rewrites_only_the_files_that_lose_rows(spark, school, target
 
     store = Store(spark, target)
     first_files = store.read("door_events").inputFiles()
-    later = store.read("door_events").withColumns({"id": F.lit(2).cast("long"), "peer": F.lit("bo")})
+    later = store.read("door_events").withColumns(
+        {"id": F.lit(2).cast("long"), "peer": F.lit("bo")}
+    )
     store.commit(append={"door_events": later})
     bo = calls({"kind": "delete_peer", "peer": "bo"}, first_seq=2)
     jobs.delete_cascade(spark, school(bo), target)

@@ -71,7 +71,9 @@ def test_ledger_sums_need_one_scan_and_no_join(spark, sample, report):
 
 
 def test_a_salted_lookup_spreads_hot_and_null_keys_without_adaptive_execution(spark):
-    rows = spark.range(30_000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id")
+    rows = spark.range(30_000).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id"
+    )
     table = spark.range(0, 30_000, 2).selectExpr("id AS key", "-id AS value")
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, settings | {"spark.sql.shuffle.partitions": "40"}):
@@ -82,8 +84,12 @@ def test_a_salted_lookup_spreads_hot_and_null_keys_without_adaptive_execution(sp
 
 
 @pytest.mark.parametrize("report", [progress.total_xp, progress.most_xp])
-def test_totals_per_peer_meet_the_roster_without_another_shuffle(spark, sample, as_if_large, report):
-    assert not re.search(r"hashpartitioning\(peer#\d+, _key_hash", plan_of(report(spark, sample.path)))
+def test_totals_per_peer_meet_the_roster_without_another_shuffle(
+    spark, sample, as_if_large, report
+):
+    assert not re.search(
+        r"hashpartitioning\(peer#\d+, _key_hash", plan_of(report(spark, sample.path))
+    )
 
 
 def test_orphans_are_found_without_shuffling_references_by_name(spark, sample):
