@@ -4,7 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, time, timedelta
 
 from peerlake.catalog import JOBS, PRINTED_ORDER
@@ -33,10 +33,10 @@ _HINTS = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. Returns the exit status."""
-    options = _parser().parse_args(argv)
-    job, spark = JOBS[options.job], build_session(options.master)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
+    """Run one of the jobs. Returns the exit status."""
+    options = _parser(jobs).parse_args(argv)
+    job, spark = jobs[options.job], build_session(options.master)
     with scratch_scope(spark):
         try:
             result = job(spark, **_arguments(job, options))
@@ -52,10 +52,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return int(options.expect_empty and not result.isEmpty())
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="peerlake", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,

@@ -8,6 +8,7 @@ version in force, and readers of an older version are never disturbed.
     <folder>/_versions/<version>.json
 """
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Mapping, Sequence
@@ -16,6 +17,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from peerlake.operators.frames import local_frame, stack
 from peerlake.session import concurrently
@@ -39,6 +41,7 @@ class Files:
     """The folders that hold a table. Rows in `updates` supersede older ones with the same `key`.
 
     The `dropped` files of those folders no longer count, because a deletion has rewritten them.
+    In a `partitioned` table, some folders have a subfolder for each value of a column.
     """
 
     schema: str
@@ -46,14 +49,23 @@ class Files:
     key: Sequence[str] = ()
     updates: Sequence[str] = ()
     dropped: Sequence[str] = ()
+    partitioned: bool = False
 
     @property
     def folders(self) -> list[str]:
         return [*self.paths, *self.updates]
 
     def scan(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-        rows = spark.read.schema(self.schema).parquet(*paths)
-        return rows.where(~F.expr(_FILE).isin(*self.dropped)) if self.dropped else rows
+        """The rows of some of the folders, each with its `_file`."""
+
+        def scan_together(*folders: str) -> DataFrame:
+            rows = spark.read.schema(self.schema).parquet(*folders)
+            names = StructType.fromDDL(self.schema).names if self.partitioned else ["*"]
+            return rows.selectExpr(*names, f"{_FILE} AS _file")
+
+        # Spark discovers partitions below only one folder at a time.
+        rows = stack(map(scan_together, paths)) if self.partitioned else scan_together(*paths)
+        return rows.where(~F.col("_file").isin(*self.dropped)) if self.dropped else rows
 
     def read(self, spark: SparkSession, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with `matching`, only those that agree with a row of it."""
@@ -61,7 +73,7 @@ class Files:
         def scan(*paths: str) -> DataFrame:
             if not paths:
                 return local_frame(spark, [], self.schema)
-            rows = self.scan(spark, paths)
+            rows = self.scan(spark, paths).drop("_file")
             if matching is None:
                 return rows
             return rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
@@ -128,14 +140,18 @@ class Store:
         rows.write.parquet(path)
         return Files(_ddl(rows), [path])
 
-    def write_split(self, table: str, rows: DataFrame, accepted: Column) -> tuple[Files, Files]:
+    def write_split(
+        self, table: str, rows: DataFrame, accepted: Column, partition_by: Sequence[str] = ()
+    ) -> tuple[Files, Files]:
         """Write, in one pass, the rows for which `accepted` is true and the others apart."""
         path = self.new_path(table)
         side = F.when(accepted, "accepted").otherwise("rejected")
-        rows.withColumn("rows", side).write.parquet(path, partitionBy="rows")
+        rows = rows.hint("rebalance", *partition_by) if partition_by else rows
+        rows.withColumn("rows", side).write.parquet(path, partitionBy=["rows", *partition_by])
         written = Location(self.spark, path).names("rows=*")
+        empty = Files(_ddl(rows), [], partitioned=bool(partition_by))
         return tuple(
-            Files(_ddl(rows), [f"{path}/{part}"] if part in written else [])
+            dataclasses.replace(empty, paths=[f"{path}/{part}"]) if part in written else empty
             for part in ("rows=accepted", "rows=rejected")
         )
 
@@ -183,13 +199,13 @@ class Store:
         if not old.paths:
             return old
         rows = old.scan(self.spark, old.paths)
-        hits = rows.selectExpr(*keys.columns, f"{_FILE} AS file").join(keys, keys.columns, "semi")
-        touched = [hit.file for hit in hits.select("file").distinct().collect()]
+        hits = rows.join(keys, keys.columns, "left_semi")
+        touched = [name for (name,) in hits.select("_file").distinct().collect()]
         if not touched:
             return old
-        kept = rows.where(F.expr(_FILE).isin(touched)).join(keys, keys.columns, "left_anti")
-        rewritten = self.write(table, kept.select(rows.columns))
-        return Files(old.schema, [*old.paths, *rewritten.paths], dropped=[*old.dropped, *touched])
+        kept = rows.where(F.col("_file").isin(touched)).join(keys, keys.columns, "left_anti")
+        paths = [*old.paths, *self.write(table, kept.select(rows.columns).drop("_file")).paths]
+        return dataclasses.replace(old, paths=paths, dropped=[*old.dropped, *touched])
 
     def _appended(self, table: str, old: Files | None, content: DataFrame | Files) -> Files:
         new = self._replaced(table, old, content)
@@ -199,15 +215,15 @@ class Store:
         if len(paths) >= MAX_APPEND_PARTS:
             paths.sort(key=lambda path: Location(self.spark, path).size())
             small = slice(len(paths) // 2)
-            paths[small] = self.write(table, old.scan(self.spark, paths[small])).paths
-        return Files(old.schema, [*paths, *new.paths], old.key, old.updates, old.dropped)
+            paths[small] = self.write(table, old.scan(self.spark, paths[small]).drop("_file")).paths
+        return dataclasses.replace(old, paths=[*paths, *new.paths])
 
     def _upserted(self, table: str, old: Files | None, change: Upsert) -> Files:
         new = self.write(table, change.rows)
         if old is None:
             return new
         updates = [*old.updates, *new.paths]
-        files = Files(new.schema, old.paths, list(change.key), updates, old.dropped)
+        files = dataclasses.replace(old, schema=new.schema, key=list(change.key), updates=updates)
         if len(files.updates) >= MAX_UPSERT_PARTS:
             return self.write(table, files.read(self.spark))
         return files

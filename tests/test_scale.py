@@ -5,11 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from peerlake.maintenance.clearing import delete_matching
 from peerlake.operators.joins import lookup, not_seen, salted_lookup
+from peerlake.plans.loading import load_dataset
 from peerlake.reports import attendance, checks, points, progress
 from peerlake.session import session_settings
 from peerlake.validation import structure
-from tests.support import assert_same_rows, plan_of, tuples
+from tests.row_by_row import load
+from tests.support import assert_same_rows, assert_store_holds, plan_of, tuples
 
 
 def test_lookup_lets_spark_split_a_hot_key_between_aggregates(spark):
@@ -105,3 +108,13 @@ def test_an_old_resent_id_does_not_shuffle_the_history(spark):
         new = not_seen(batch, history, "id")
         assert re.search("BroadcastHashJoin .*LeftSemi", plan_of(new))
         assert new.count() == 100_000
+
+
+def test_a_one_day_report_opens_one_folder_of_a_partitioned_log(spark, awkward, target):
+    load_dataset(spark, awkward.path, target, daily_folders=True)
+    plan = plan_of(attendance.stayed_all_day(spark, target), "formatted")
+    assert re.search(r"PartitionFilters: .*event_date#\d+ = 2024-11-28", plan)
+
+    delete_matching(spark, target, "door_events", "peer = 'ann'", target)
+    left = [row for row in load(awkward.records())["door_events"] if row["peer"] != "ann"]
+    assert_store_holds(spark, target, {"door_events": left})
