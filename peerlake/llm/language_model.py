@@ -292,7 +292,7 @@ class _Chain:
                 count, tables, told.count[context], after[context, _OPENED], parent
             )
         add_one = (told.count + 1) / (self.train_tokens + self.distinct_words + 1)
-        bounds = offsets(tokens.counts)
+        averaged, bounds = probability / self.samples, offsets(tokens.counts)
         return pa.table(
             {
                 "doc_id": documents["doc_id"],
@@ -301,6 +301,6 @@ class _Chain:
                 "n_known": run_sums((told.count > 0)[words.member], bounds),
                 "train_tokens": np.full(len(documents), self.train_tokens),
                 "base_score": run_sums(np.log10(add_one)[words.member], bounds, float),
-                "score": run_sums(np.log10(probability / self.samples)[pairs.member], bounds, float),
+                "score": run_sums(np.log10(averaged)[pairs.member], bounds, float),
             }
         )

@@ -120,7 +120,9 @@ def _containment_join(
         .select("*", _prefix("tokens", F.lit(min(overlaps))).alias("place", "token"))
     )
     long_enough = F.size("tokens") >= F.col("overlap")
-    enough_follow = F.expr("least(size(tokens) - place, size(template) - template_place) >= overlap")
+    enough_follow = F.expr(
+        "least(size(tokens) - place, size(template) - template_place) >= overlap"
+    )
     return (
         probes.join(F.broadcast(index), "token")
         .where(long_enough & enough_follow)

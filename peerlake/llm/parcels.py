@@ -57,7 +57,7 @@ class Flags:
 
 
 class Counts:
-    """Non-negative numbers in as many seven-bit groups as each needs; with `width`, rows of them."""
+    """Non-negative numbers in as few seven-bit groups as possible; with `width`, rows of them."""
 
     def __init__(self, width: int | None = None):
         self.width = width

@@ -51,7 +51,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         return pa.record_batch({"doc_id": batch["doc_id"], "spans": pa.array(found, spans)})
 
     rows = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
-    return map_texts(rows, find, "doc_id long, spans array<struct<kind string, start long, end long>>")
+    return map_texts(
+        rows, find, "doc_id long, spans array<struct<kind string, start long, end long>>"
+    )
 
 
 def mask_documents(docs: DataFrame) -> DataFrame:

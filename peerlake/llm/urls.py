@@ -63,7 +63,8 @@ def judge_urls(
 
     Returns `page_id`, `host`, `path`, `rule`, `verdict`, `template` and `bad_purity` for each row,
     repeated or not. A url that is null or lacks `://` has an empty host and path. A template
-    without labels gets the rate of its host, and a host without labels is never blocked by the tree.
+    without labels gets the rate of its host, and a host without labels is never blocked by the
+    tree.
     """
     shape = url_path("url")
     for form, wildcard in _VARIABLE_FORMS.items():

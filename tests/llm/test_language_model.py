@@ -38,7 +38,9 @@ def test_the_chain_reaches_the_posterior_of_seating_customers_one_by_one():
         openness = level.draw_openness(sum(tables), mix(NOISE, 3 * sweep))
         tables = [
             level.draw_tables(
-                np.full(DRAWS, orders.count(dish)), openness * parent[dish], mix(NOISE, 3 * sweep + n)
+                customers=np.full(DRAWS, orders.count(dish)),
+                weight=openness * parent[dish],
+                noise=mix(NOISE, 3 * sweep + n),
             )
             for n, dish in enumerate("ab", 1)
         ]

@@ -24,7 +24,10 @@ def passes_luhn(text):
 PATTERNS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda text: max(map(int, text.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda text: 13 <= len(digits(text)) <= 19 and passes_luhn(text)),
+    "card": (
+        r"[0-9]([ -]?[0-9])+",
+        lambda text: 13 <= len(digits(text)) <= 19 and passes_luhn(text),
+    ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 9 <= len(digits(text)) <= 15),
 }
 
@@ -41,7 +44,19 @@ def spans_by_hand(text):
 
 def near_misses(count):
     rng = random.Random(1)
-    parts = [*"@@.... --+()aZ_é🦉İ٣", "1", "25", "256", "007", "4111", "+49", "1.2", ".3", "b.c", "+1 2"]
+    parts = [
+        *"@@.... --+()aZ_é🦉İ٣",
+        "1",
+        "25",
+        "256",
+        "007",
+        "4111",
+        "+49",
+        "1.2",
+        ".3",
+        "b.c",
+        "+1 2",
+    ]
     return ["".join(rng.choices(parts + parts[-10:], k=rng.randrange(60))) for _ in range(count)]
 
 
@@ -93,4 +108,9 @@ def test_masking_merges_overlaps_and_keeps_the_rest(spark):
     docs = documents(spark, enumerate(["é a@10.0.0.1, 10.0.0.2!", "Version 2.0", "", None]))
     masked = mask_documents(docs)
     assert masked.columns == docs.columns
-    assert tuples(masked.select("text")) == [("é [EMAIL], [IP]!",), ("Version 2.0",), ("",), (None,)]
+    assert tuples(masked.select("text")) == [
+        ("é [EMAIL], [IP]!",),
+        ("Version 2.0",),
+        ("",),
+        (None,),
+    ]

@@ -87,6 +87,8 @@ def test_pieces_are_committed_while_the_text_is_still_coming(merges):
 
 def test_lossy_texts_bad_ids_and_empty_tables(spark):
     assert not encode_documents(documents(spark, [(1, "a▁b")])).first().round_trip
-    bad = frame(spark, [(1, None), (2, [None, -1, 10**6]), (3, [258])], "doc_id long, ids array<int>")
+    bad = frame(
+        spark, [(1, None), (2, [None, -1, 10**6]), (3, [258])], "doc_id long, ids array<int>"
+    )
     assert tuples(decode_documents(bad)) == [(1, ""), (2, " ⁇ " * 3), (3, "\ufffd")]
     assert decode_documents(encode_documents(documents(spark, []))).count() == 0

@@ -10,7 +10,9 @@ from tests.support import assert_same_rows
 
 def write_tables(spark, folder, rows, item):
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    frame(spark, [(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    frame(spark, [(1, item)], "item_id long, text string").write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
 
 
 def test_each_stage_takes_effect(spark, target):

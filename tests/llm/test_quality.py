@@ -38,7 +38,9 @@ def test_measures(spark, tmp_path):
 
 def test_only_a_host_with_enough_bad_pages_takes_its_good_ones_along(spark):
     rng, rows = random.Random(2), []
-    hosts = {"farm": (60, 4), "small": (2, 1), None: (60, 4)} | {f"h{n}": (n, 40) for n in range(12)}
+    hosts = {"farm": (60, 4), "small": (2, 1), None: (60, 4)} | {
+        f"h{n}": (n, 40) for n in range(12)
+    }
     for host, (bad, good) in hosts.items():
         texts = ["buy now"] * bad + [" ".join(prose(rng, 60)) for _ in range(good)]
         rows += [(len(rows) + n, text, "en", host) for n, text in enumerate(texts)]

@@ -14,7 +14,7 @@ PAGES = "page_id long, url string, spam boolean"
 
 def test_the_longest_rule_decides(spark):
     cases = [
-        ("https://WWW.Example.ORG/en/12?q=/es/", "www.example.org", "/en/12", "example.org/en/1", 0),
+        ("https://W.Example.ORG/en/12?q=/es/", "w.example.org", "/en/12", "example.org/en/1", 0),
         ("http://example.org/es/", "example.org", "/es/", "example.org/es/", 0),
         ("http://example.org/ES/#x", "example.org", "/ES/", "org/", 1),
         ("http://notexample.org/es/1", "notexample.org", "/es/1", "org/", 1),
@@ -53,7 +53,9 @@ def test_templates_carry_labels_over_to_unlabelled_pages(spark):
             label = None if number >= 60 else number < 60 * rate
             if label is None:
                 expected.append((len(rows), "block" if rate > 0.5 else "allow", template))
-            rows.append((len(rows), "http://" + url.format(name=name, number=number, token=token), label))
+            rows.append(
+                (len(rows), "http://" + url.format(name=name, number=number, token=token), label)
+            )
     judged = judge_urls(frame(spark, rows, PAGES), F.col("spam"))
     unlabelled = judged.where("page_id % 90 >= 60").select("page_id", "verdict", "template")
     assert_same_rows(unlabelled, expected)
