@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.llm.arrays import Groups, offsets, starts_run
+from peerlake.llm.components import first_in_each_task
 from peerlake.llm.documents import KEY, document_key, id_and_text, map_texts, rows_among, saved
 from peerlake.llm.setsketch import JointLikelihood, sketch_sets
 from peerlake.llm.words import LOWER_CASE, Words, window_hashes
@@ -23,7 +24,7 @@ from peerlake.sources.scratch import without_leftovers
 # Chernoff bound that dismisses fewer than one in a million of the pairs right at the threshold.
 DISMISSING_EVIDENCE = 14.0
 _PAIRS_AT_ONCE = 1 << 15
-_CANDIDATES = "a long, b long, estimate double"
+_CANDIDATES = "a long, b long, a_component long, b_component long, estimate double"
 
 
 @dataclass(frozen=True)
@@ -42,13 +43,19 @@ class Similarity:
     tile_side: int = 512
 
     def __post_init__(self):
-        if not (self.shingle_words > 0 and 0 < self.percent <= 100 and 0 < self.band_registers <= 8):
-            raise ValueError("shingles need a word, percent is 1 to 100 and bands take 1 to 8 bytes")
+        if self.shingle_words < 1 or not 0 < self.percent <= 100:
+            raise ValueError("shingle_words must be at least 1, and percent from 1 to 100")
+        if self.bands < 1 or not 0 < self.band_registers <= 8:
+            raise ValueError("there must be a band, and each takes 1 to 8 registers")
 
     @property
     def registers(self) -> int:
         return self.bands * self.band_registers
 
+    def is_reached(self, shared, size, other_size):
+        """Whether sets that share so many elements are linked; for numbers, arrays or columns."""
+        return 100 * shared >= self.percent * (size + other_size - shared)
+
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Link documents whose sets of word shingles are similar, and label the connected groups.
@@ -57,7 +64,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     `kept` (whether that is its own) and `key`. Words have A-Z lower-cased. Every link is confirmed
     on the full sets, of 64-bit shingle hashes.
 
-    No group is expanded into its pairs. Documents with equal sets become one node first. Then:
+    No group is expanded into its pairs. Documents with equal sets become one node first, and a node
+    leaves a bucket if too many of its shingles are its own for it to resemble any member. Then:
 
     1. Each node is compared with the first node of each of its buckets, and verified against one.
     2. Buckets that still hold several groups are compared across groups, in tiles, and each node is
@@ -78,7 +86,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
             .agg(F.min("key").alias("key"), F.min("key.doc_id").alias("first_id"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        components = _link_nodes(nodes, keyed, similarity)
+        components = _link_nodes(nodes, docs, similarity)
         classes = saved(
             nodes.join(components, "node", "left").selectExpr(
                 "set_hash", "first_id", "coalesce(component, node) AS component"
@@ -108,64 +116,100 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _link_nodes(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The `component` of each `node` that shares a bucket with another."""
-    width = similarity.band_registers
-    banded = nodes.selectExpr(
-        "node", "registers", f"explode(sequence(0, {similarity.bands - 1})) AS band"
-    ).selectExpr(
-        "node", f"xxhash64(substring(registers, band * {width} + 1, {width})) AS value", "band"
+    members, hot = _shared_buckets(nodes, similarity)
+    sharing = nodes.join(members.select("node").distinct(), "node")
+    texts = saved(
+        id_and_text(docs, document_key())
+        .join(sharing, "key")
+        .dropDuplicates(["key"])
+        .select("node", "size", "registers", "text")
     )
-    buckets = saved(
-        banded.groupBy("band", "value")
-        .agg(F.min("node").alias("first"), F.count("*").alias("nodes"))
-        .where("nodes > 1")
-        .drop("nodes")
+    sketches = saved(_with_common_shingles(texts, similarity).drop("text"))
+    best_partner_size = F.greatest("smallest", "common")
+    members = saved(
+        members.join(sketches, "node")
+        .where(similarity.is_reached(F.col("common"), F.col("size"), best_partner_size))
+        .select("band", "value", "node", "first")
     )
-    members = saved(salted_lookup(banded, buckets, ["band", "value"]))
-    sketches = saved(nodes.join(members.select("node").distinct(), "node"))
-    texts = saved(rows_among(docs.drop("key"), sketches, once=True).select(document_key(), "text"))
-    texts = saved(texts.join(sketches.select("key", "node"), "key").drop("key"))
-    sketches = sketches.select("node", "size", "registers")
 
     def merge(components: DataFrame, pairs: DataFrame) -> DataFrame:
-        links = saved(_verified(pairs, texts, similarity))
-        for end in "ab":
-            labels = components.withColumnRenamed("node", end)
-            links = salted_lookup(links, labels, end).drop(end).withColumnRenamed("component", end)
-        merged = connected_components(components.toDF("member", "node"), links)
+        links = _verified(pairs, texts, similarity)
+        merged = connected_components(components.toDF("member", "node"), links, first_in_each_task)
         return saved(merged.selectExpr("member AS node", "component"))
 
     components = sketches.selectExpr("node", "node AS component")
-    candidates = _against_first_nodes(members, sketches, similarity)
-    components = merge(components, saved(candidates.groupBy("a").agg(F.min("b").alias("b"))))
-    for likeliest_only in (True, False):
-        members = saved(_in_mixed_buckets(members, components))
-        candidates = _across_components(members, sketches, similarity)
-        if likeliest_only:
-            candidates = candidates.groupBy("a").agg(F.max_by("b", "estimate").alias("b"))
-        candidates = saved(candidates.select("a", "b"))
-        if candidates.isEmpty():
+    components = merge(components, _likeliest(_against_first_nodes(members, sketches, similarity)))
+    for choose in (_likeliest, saved):
+        members = _in_mixed_buckets(members, components, hot)
+        pairs = choose(_across_components(members, sketches, similarity))
+        if pairs.isEmpty():
             break
-        components = merge(components, candidates)
+        components = merge(components, pairs)
     return components
 
 
+def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> tuple[DataFrame, dict]:
+    """Members of shared buckets, with the `first` node and `smallest` size; and the hot buckets."""
+    width = similarity.band_registers
+    banded = (
+        nodes.withColumn("band", F.expr(f"explode(sequence(0, {similarity.bands - 1}))"))
+        .withColumn("value", F.xxhash64(F.substring("registers", F.col("band") * width + 1, width)))
+        .select("band", "value", "node", "size")
+    )
+    buckets = saved(
+        banded.groupBy("band", "value")
+        .agg(F.min("node").alias("first"), F.min("size").alias("smallest"), F.count("*").alias("n"))
+        .where("n > 1")
+        .drop("n")
+    )
+    members = saved(salted_lookup(banded.drop("size"), buckets, ["band", "value"]))
+    return members, hot_keys(members, "band", "value")
+
+
+def _with_common_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add `common`: how many of a node's shingles some other has, which bounds any overlap."""
+
+    def list_shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = _shingle_sets(batch["text"], similarity.shingle_words)
+        shingles = Groups(np.concatenate(sets).view(np.int64))
+        owners = np.repeat(batch["node"].to_numpy(), [len(own) for own in sets])[shingles.example]
+        owners[np.bincount(shingles.member) > 1] = -1
+        return pa.record_batch({"shingle": shingles.keys, "node": owners})
+
+    own_shingles = (
+        map_texts(texts.select("node", "text"), list_shingles, "shingle long, node long")
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("batches"))
+        .where("node >= 0 AND batches = 1")
+        .groupBy("node")
+        .count()
+    )
+    counted = texts.join(own_shingles, "node", "left")
+    return counted.withColumn("common", F.col("size") - F.zeroifnull("count")).drop("count")
+
+
+def _likeliest(candidates: DataFrame) -> DataFrame:
+    best = F.max_by(F.struct("*"), "estimate").alias("pair")
+    return saved(candidates.groupBy("a").agg(best).select("pair.*"))
+
+
 def _against_first_nodes(
     members: DataFrame, sketches: DataFrame, similarity: Similarity
 ) -> DataFrame:
     pairs = saved(members.where("node != first").selectExpr("node AS a", "first AS b").distinct())
-    sketch = F.struct("node", "size", "registers")
-    pairs = salted_lookup(pairs, sketches.select("node", sketch).toDF("b", "right"), "b")
-    pairs = pairs.join(sketches.select("node", sketch).toDF("a", "left"), "a")
+    packed = sketches.selectExpr("node", "struct(*, node AS component)")
+    pairs = salted_lookup(pairs, packed.toDF("b", "right"), "b").join(packed.toDF("a", "left"), "a")
 
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = (_Sketches(batch[side], similarity) for side in ("left", "right"))
-            yield left.plausible_pairs(np.arange(len(batch)), right, np.arange(len(batch)))
+            rows = np.flatnonzero(left.may_reach(slice(None), right, slice(None)))
+            yield left.plausible_pairs(rows, right, rows)
 
     return pairs.mapInArrow(estimate, _CANDIDATES)
 
 
-def _in_mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
+def _in_mixed_buckets(members: DataFrame, components: DataFrame, hot: dict) -> DataFrame:
     """Members of buckets with several components, with the `largest` and the number of `others`."""
     placed = saved(members.select("band", "value", "node").join(components, "node"))
     mixed = (
@@ -179,7 +223,7 @@ def _in_mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
         )
         .where("others > 0")
     )
-    return salted_lookup(placed, mixed, ["band", "value"])
+    return saved(salted_lookup(placed, mixed, ["band", "value"], hot=hot))
 
 
 def _across_components(
@@ -187,9 +231,8 @@ def _across_components(
 ) -> DataFrame:
     """Compare the nodes outside each bucket's largest component, as rows, with all, as columns."""
     rows, columns = (f"ceil({count} / {similarity.tile_side})" for count in ("others", "nodes"))
-    sketched = members.join(sketches, "node").withColumn(
-        "sketch", F.expr("struct(node, size, registers, component, component = largest AS settled)")
-    )
+    sketch = F.struct(*sketches.columns, "component", F.expr("component = largest AS settled"))
+    sketched = members.join(sketches, "node").withColumn("sketch", sketch)
     as_rows = sketched.where("component != largest").selectExpr(
         "band",
         "value",
@@ -229,8 +272,10 @@ def _compare_tiles(
             tile = np.searchsorted(first_pair, pair, side="right") - 1
             row, column = np.divmod(pair - first_pair[tile], widths[tile])
             row, column = row + first_row[tile], column + first_column[tile]
-            wanted = (left["component"][row] != right["component"][column]) & (
-                right["settled"][column] | (left["node"][row] > right["node"][column])
+            wanted = (
+                (left["component"][row] != right["component"][column])
+                & (right["settled"][column] | (left["node"][row] > right["node"][column]))
+                & left.may_reach(row, right, column)
             )
             tile, row, column = tile[wanted], row[wanted], column[wanted]
             here = (left_bands[row] == right_bands[column]).argmax(axis=1) == band[tile]
@@ -253,24 +298,36 @@ class _Sketches(dict):
         padded = np.pad(self["registers"].reshape(-1, width), ((0, 0), (0, 8 - width)))
         return padded.view(np.uint64).reshape(-1, bands)
 
-    def plausible_pairs(self, own: np.ndarray, other: "_Sketches", its: np.ndarray):
-        """Those of the pairs that neither their sizes nor their sketches rule out."""
-        percent = self._similarity.percent
-        sizes = self["size"][own], other["size"][its]
-        fitting = 100 * np.minimum(*sizes) >= percent * np.maximum(*sizes)
-        own, its = own[fitting], its[fitting]
+    def may_reach(self, own: np.ndarray, other: "_Sketches", its: np.ndarray) -> np.ndarray:
+        """Whether each pair has enough common shingles for its sizes."""
+        most = np.minimum(self["common"][own], other["common"][its])
+        return self._similarity.is_reached(most, self["size"][own], other["size"][its])
+
+    def plausible_pairs(
+        self, own: np.ndarray, other: "_Sketches", its: np.ndarray
+    ) -> pa.RecordBatch:
+        """Those of the pairs that their sketches do not rule out."""
+        threshold = self._similarity.percent / 100
         likelihood = JointLikelihood(
             self["registers"][own], other["registers"][its], self["size"][own], other["size"][its]
         )
         estimate = likelihood.estimate()
-        evidence = likelihood.log(estimate) - likelihood.log(percent / 100)
-        kept = (estimate >= percent / 100) | (evidence < DISMISSING_EVIDENCE)
-        a, b = self["node"][own[kept]], other["node"][its[kept]]
-        return pa.record_batch({"a": a, "b": b, "estimate": estimate[kept]})
+        evidence = likelihood.log(estimate) - likelihood.log(threshold)
+        kept = (estimate >= threshold) | (evidence < DISMISSING_EVIDENCE)
+        own, its = own[kept], its[kept]
+        return pa.record_batch(
+            {
+                "a": self["node"][own],
+                "b": other["node"][its],
+                "a_component": self["component"][own],
+                "b_component": other["component"][its],
+                "estimate": estimate[kept],
+            }
+        )
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose full sets reach the threshold."""
+    """The components, as `a` and `b`, of the pairs whose full sets reach the threshold."""
 
     def verify(batch: pa.RecordBatch) -> pa.RecordBatch:
         nodes = Groups(np.concatenate([batch["a"], batch["b"]]))
@@ -278,14 +335,15 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         sets = _shingle_sets(both.take(nodes.example), similarity.shingle_words)
         linked = []
         for a, b in nodes.member.reshape(2, -1).T:
-            union = np.count_nonzero(starts_run(np.sort(np.concatenate([sets[a], sets[b]]))))
-            shared = len(sets[a]) + len(sets[b]) - union
-            linked.append(100 * shared >= similarity.percent * union)
-        return batch.select(["a", "b"]).filter(linked)
-
-    with_one = salted_lookup(pairs, texts.select("node", "text").toDF("a", "text"), "a")
-    others = texts.select("node", "text").toDF("b", "other_text")
-    return map_texts(salted_lookup(with_one, others, "b", hot=hot_keys(pairs, "b")), verify, "a long, b long")
+            shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+            linked.append(similarity.is_reached(shared, len(sets[a]), len(sets[b])))
+        links = batch.filter(linked)
+        return pa.record_batch({"a": links["a_component"], "b": links["b_component"]})
+
+    hot = hot_keys(pairs.select(F.explode(F.array("a", "b"))), "col")
+    for end, name in (("a", "text"), ("b", "other_text")):
+        pairs = salted_lookup(pairs, texts.select("node", "text").toDF(end, name), end, hot=hot)
+    return map_texts(pairs, verify, "a long, b long")
 
 
 def _sketch(similarity: Similarity, batch: pa.RecordBatch) -> pa.RecordBatch:
