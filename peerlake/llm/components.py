@@ -20,15 +20,21 @@ def first_in_each_task(links: DataFrame) -> DataFrame:
     return links.coalesce(tasks).mapInArrow(_offer_firsts, "label long, first long, rank long")
 
 
+def least_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of `range(nodes)`, the least that it reaches by the links in two rows of `ends`."""
+    least = np.arange(nodes)
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(least, ends.max(axis=0), ends.min(axis=0))
+        while (least[least] != least).any():
+            least = least[least]
+        ends = least[ends]
+    return least
+
+
 def _offer_firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while held := list(islice(batches, _BATCHES_AT_ONCE)):
         links = pa.Table.from_batches(held)
         ranks = Groups(np.concatenate([links["rank_a"], links["rank_b"]]))
         nodes = np.concatenate([links["a"], links["b"]])[ranks.example]
-        first, ends = np.arange(len(nodes)), ranks.member.reshape(2, -1)
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(first, ends.max(axis=0), ends.min(axis=0))
-            while (first[first] != first).any():
-                first = first[first]
-            ends = first[ends]
+        first = least_connected(ranks.member.reshape(2, -1), len(nodes))
         yield pa.record_batch({"label": nodes, "first": nodes[first], "rank": ranks.keys[first]})

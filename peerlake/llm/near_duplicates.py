@@ -6,25 +6,27 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.llm.arrays import Groups, offsets, starts_run
-from peerlake.llm.components import first_in_each_task
+from peerlake.llm.arrays import Groups, starts_run
+from peerlake.llm.components import first_in_each_task, least_connected
 from peerlake.llm.documents import KEY, document_key, id_and_text, map_texts, rows_among, saved
 from peerlake.llm.setsketch import JointLikelihood, sketch_sets
 from peerlake.llm.words import LOWER_CASE, Words, window_hashes
+from peerlake.operators.frames import stack
 from peerlake.operators.graphs import connected_components
 from peerlake.operators.joins import hot_keys, salted_lookup
 from peerlake.sources.scratch import without_leftovers
 
-# A pair is not verified if its estimate is this much likelier, in nats, than the threshold. By the
-# Chernoff bound that dismisses fewer than one in a million of the pairs right at the threshold.
+# A pivot is not worth verifying if a lower similarity is this much likelier, in nats, than the
+# threshold. A pair that is dismissed wrongly is still found in the tiles.
 DISMISSING_EVIDENCE = 14.0
-_PAIRS_AT_ONCE = 1 << 15
-_CANDIDATES = "a long, b long, a_component long, b_component long, estimate double"
+# In a tile, a document weighs at least this many shingles, which bounds the tile's pairs too.
+_LEAST_WEIGHT = 300
+_SHINGLES_AT_ONCE = 4096
+_BUCKET = ["band", "value"]
 
 
 @dataclass(frozen=True)
@@ -39,8 +41,8 @@ class Similarity:
     percent: int = 80
     bands: int = 60
     band_registers: int = 7
-    # A bucket's comparisons are cut into tiles with about this many documents on each side.
-    tile_side: int = 512
+    # Exhaustive comparisons are cut into tiles with about this many shingles on each side.
+    tile_shingles: int = 300_000
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
@@ -67,10 +69,12 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     No group is expanded into its pairs. Documents with equal sets become one node first, and a node
     leaves a bucket if too many of its shingles are its own for it to resemble any member. Then:
 
-    1. Each node is compared with the first node of each of its buckets, and verified against one.
-    2. Buckets that still hold several groups are compared across groups, in tiles, and each node is
-       verified against its likeliest partner. This joins large groups at the cost of one pair each.
-    3. Every plausible pair that still lies across groups is verified, so no link is lost.
+    1. Each node's similarity to the pivot of each of its buckets is estimated by joint likelihood,
+       and the likeliest is verified.
+    2. Buckets that still hold several groups get a pivot from their largest, and step 1 is repeated
+       for the nodes outside it. So even large groups join at the cost of one pair for each node.
+    3. The few nodes that are still outside are verified against all that they share a bucket with,
+       in tiles of bounded size, so no link is lost. A tile returns only a spanning set of links.
 
     A text shorter than a shingle is one shingle. One that is null or has no words links to nothing.
     Repeated rows get the same result. A null id is kept only if its whole group has no other.
@@ -116,7 +120,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _link_nodes(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The `component` of each `node` that shares a bucket with another."""
-    members, hot = _shared_buckets(nodes, similarity)
+    members = _shared_buckets(nodes, similarity)
+    hot = hot_keys(members, *_BUCKET)
     sharing = nodes.join(members.select("node").distinct(), "node")
     texts = saved(
         id_and_text(docs, document_key())
@@ -129,27 +134,25 @@ def _link_nodes(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> Da
     members = saved(
         members.join(sketches, "node")
         .where(similarity.is_reached(F.col("common"), F.col("size"), best_partner_size))
-        .select("band", "value", "node", "first")
+        .selectExpr(*_BUCKET, "node", "pivot", "node AS component", "pivot AS largest")
     )
 
-    def merge(components: DataFrame, pairs: DataFrame) -> DataFrame:
-        links = _verified(pairs, texts, similarity)
+    def merge(components: DataFrame, links: DataFrame) -> DataFrame:
         merged = connected_components(components.toDF("member", "node"), links, first_in_each_task)
         return saved(merged.selectExpr("member AS node", "component"))
 
     components = sketches.selectExpr("node", "node AS component")
-    components = merge(components, _likeliest(_against_first_nodes(members, sketches, similarity)))
-    for choose in (_likeliest, saved):
+    for _ in range(2):
+        pairs = _likeliest_pivots(members, sketches, similarity)
+        components = merge(components, _verified(pairs, texts, similarity))
         members = _in_mixed_buckets(members, components, hot)
-        pairs = choose(_across_components(members, sketches, similarity))
-        if pairs.isEmpty():
-            break
-        components = merge(components, pairs)
-    return components
+        if members.isEmpty():
+            return components
+    return merge(components, _verified_in_tiles(members, texts, similarity))
 
 
-def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> tuple[DataFrame, dict]:
-    """Members of shared buckets, with the `first` node and `smallest` size; and the hot buckets."""
+def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Members of buckets of two or more, with one of them as `pivot` and the `smallest` size."""
     width = similarity.band_registers
     banded = (
         nodes.withColumn("band", F.expr(f"explode(sequence(0, {similarity.bands - 1}))"))
@@ -157,13 +160,12 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> tuple[DataFrame
         .select("band", "value", "node", "size")
     )
     buckets = saved(
-        banded.groupBy("band", "value")
-        .agg(F.min("node").alias("first"), F.min("size").alias("smallest"), F.count("*").alias("n"))
+        banded.groupBy(*_BUCKET)
+        .agg(F.min("node").alias("pivot"), F.min("size").alias("smallest"), F.count("*").alias("n"))
         .where("n > 1")
         .drop("n")
     )
-    members = saved(salted_lookup(banded.drop("size"), buckets, ["band", "value"]))
-    return members, hot_keys(members, "band", "value")
+    return saved(salted_lookup(banded.drop("size"), buckets, _BUCKET))
 
 
 def _with_common_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -188,142 +190,47 @@ def _with_common_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame
     return counted.withColumn("common", F.col("size") - F.zeroifnull("count")).drop("count")
 
 
-def _likeliest(candidates: DataFrame) -> DataFrame:
-    best = F.max_by(F.struct("*"), "estimate").alias("pair")
-    return saved(candidates.groupBy("a").agg(best).select("pair.*"))
-
-
-def _against_first_nodes(
-    members: DataFrame, sketches: DataFrame, similarity: Similarity
-) -> DataFrame:
-    pairs = saved(members.where("node != first").selectExpr("node AS a", "first AS b").distinct())
-    packed = sketches.selectExpr("node", "struct(*, node AS component)")
-    pairs = salted_lookup(pairs, packed.toDF("b", "right"), "b").join(packed.toDF("a", "left"), "a")
-
-    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = (_Sketches(batch[side], similarity) for side in ("left", "right"))
-            rows = np.flatnonzero(left.may_reach(slice(None), right, slice(None)))
-            yield left.plausible_pairs(rows, right, rows)
-
-    return pairs.mapInArrow(estimate, _CANDIDATES)
-
-
 def _in_mixed_buckets(members: DataFrame, components: DataFrame, hot: dict) -> DataFrame:
-    """Members of buckets with several components, with the `largest` and the number of `others`."""
-    placed = saved(members.select("band", "value", "node").join(components, "node"))
+    """Members of buckets with several components, with the `largest` and a `pivot` from it."""
+    placed = saved(members.select(*_BUCKET, "node").join(components, "node"))
     mixed = (
-        placed.groupBy("band", "value", "component")
-        .count()
-        .groupBy("band", "value")
-        .agg(
-            F.expr("max(struct(count, component)).component AS largest"),
-            F.expr("sum(count) AS nodes"),
-            F.expr("sum(count) - max(count) AS others"),
-        )
-        .where("others > 0")
-    )
-    return saved(salted_lookup(placed, mixed, ["band", "value"], hot=hot))
-
-
-def _across_components(
-    members: DataFrame, sketches: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Compare the nodes outside each bucket's largest component, as rows, with all, as columns."""
-    rows, columns = (f"ceil({count} / {similarity.tile_side})" for count in ("others", "nodes"))
-    sketch = F.struct(*sketches.columns, "component", F.expr("component = largest AS settled"))
-    sketched = members.join(sketches, "node").withColumn("sketch", sketch)
-    as_rows = sketched.where("component != largest").selectExpr(
-        "band",
-        "value",
-        f"pmod(xxhash64(node), {rows}) AS row",
-        f"explode(sequence(0, {columns} - 1)) AS col",
-        "sketch AS left",
+        placed.groupBy(*_BUCKET, "component")
+        .agg(F.expr("count(*) AS n"), F.expr("min_by(node, xxhash64(band, node)) AS pivot"))
+        .groupBy(*_BUCKET)
+        .agg(F.expr("max(struct(n, component, pivot)) AS top"), F.expr("count(*) AS components"))
+        .where("components > 1")
+        .selectExpr(*_BUCKET, "top.component AS largest", "top.pivot")
     )
-    as_columns = sketched.selectExpr(
-        "band",
-        "value",
-        f"explode(sequence(0, {rows} - 1)) AS row",
-        f"pmod(xxhash64(node), {columns}) AS col",
-        "sketch AS right",
-    )
-    tiles = (
-        as_rows.unionByName(as_columns, allowMissingColumns=True)
-        .repartition("band", "value", "row", "col")
-        .groupBy("band", "value", "row", "col")
-        .agg(F.collect_list("left").alias("left"), F.collect_list("right").alias("right"))
-    )
-    return tiles.mapInArrow(partial(_compare_tiles, similarity), _CANDIDATES)
+    return saved(salted_lookup(placed, mixed, _BUCKET, hot=hot))
 
 
-def _compare_tiles(
-    similarity: Similarity, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The plausible pairs of different components, each only in the first band that it shares."""
-    for tiles in batches:
-        left, right = (_Sketches(tiles[side].flatten(), similarity) for side in ("left", "right"))
-        heights, widths = (
-            pc.list_value_length(tiles[side]).to_numpy().astype(int) for side in ("left", "right")
-        )
-        first_row, first_column, first_pair = map(offsets, (heights, widths, heights * widths))
-        band, left_bands, right_bands = tiles["band"].to_numpy(), left.bands(), right.bands()
-        for start in range(0, first_pair[-1], _PAIRS_AT_ONCE):
-            pair = np.arange(start, min(start + _PAIRS_AT_ONCE, first_pair[-1]))
-            tile = np.searchsorted(first_pair, pair, side="right") - 1
-            row, column = np.divmod(pair - first_pair[tile], widths[tile])
-            row, column = row + first_row[tile], column + first_column[tile]
-            wanted = (
-                (left["component"][row] != right["component"][column])
-                & (right["settled"][column] | (left["node"][row] > right["node"][column]))
-                & left.may_reach(row, right, column)
+def _likeliest_pivots(members: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node `a` with the pivot `b` that it resembles most, unless the sketches rule out all."""
+    pair, threshold = ["a", "b", "a_component", "b_component"], similarity.percent / 100
+
+    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = (b"".join(batch[f"{end}_registers"].to_pylist()) for end in "ab")
+            likelihood = JointLikelihood(
+                *(np.frombuffer(own, np.uint8).reshape(len(batch), -1) for own in packed),
+                *(batch[f"{end}_size"].to_numpy() for end in "ab"),
             )
-            tile, row, column = tile[wanted], row[wanted], column[wanted]
-            here = (left_bands[row] == right_bands[column]).argmax(axis=1) == band[tile]
-            yield left.plausible_pairs(row[here], right, column[here])
-
-
-class _Sketches(dict):
-    """The fields of an Arrow array of nodes as NumPy arrays, with `registers` as a matrix."""
-
-    def __init__(self, nodes: pa.StructArray, similarity: Similarity):
-        self._similarity = similarity
-        for name in nodes.type.names:
-            self[name] = nodes.field(name).to_numpy(zero_copy_only=False)
-        packed = np.frombuffer(b"".join(self["registers"]), np.uint8)
-        self["registers"] = packed.reshape(-1, similarity.registers)
-
-    def bands(self) -> np.ndarray:
-        """Each band's registers as one number."""
-        bands, width = self._similarity.bands, self._similarity.band_registers
-        padded = np.pad(self["registers"].reshape(-1, width), ((0, 0), (0, 8 - width)))
-        return padded.view(np.uint64).reshape(-1, bands)
-
-    def may_reach(self, own: np.ndarray, other: "_Sketches", its: np.ndarray) -> np.ndarray:
-        """Whether each pair has enough common shingles for its sizes."""
-        most = np.minimum(self["common"][own], other["common"][its])
-        return self._similarity.is_reached(most, self["size"][own], other["size"][its])
-
-    def plausible_pairs(
-        self, own: np.ndarray, other: "_Sketches", its: np.ndarray
-    ) -> pa.RecordBatch:
-        """Those of the pairs that their sketches do not rule out."""
-        threshold = self._similarity.percent / 100
-        likelihood = JointLikelihood(
-            self["registers"][own], other["registers"][its], self["size"][own], other["size"][its]
-        )
-        estimate = likelihood.estimate()
-        evidence = likelihood.log(estimate) - likelihood.log(threshold)
-        kept = (estimate >= threshold) | (evidence < DISMISSING_EVIDENCE)
-        own, its = own[kept], its[kept]
-        return pa.record_batch(
-            {
-                "a": self["node"][own],
-                "b": other["node"][its],
-                "a_component": self["component"][own],
-                "b_component": other["component"][its],
-                "estimate": estimate[kept],
-            }
-        )
+            likeliest = likelihood.estimate()
+            evidence = likelihood.log(likeliest) - likelihood.log(threshold)
+            plausible = (likeliest >= threshold) | (evidence < DISMISSING_EVIDENCE)
+            yield batch.select(pair).append_column("estimate", likeliest).filter(plausible)
+
+    outside = members.where("component != largest")
+    pairs = saved(outside.select("node", "pivot", "component", "largest").toDF(*pair).distinct())
+    sketch = sketches.select("node", "size", "registers")
+    return saved(
+        salted_lookup(pairs, sketch.toDF("b", "b_size", "b_registers"), "b")
+        .join(sketch.toDF("a", "a_size", "a_registers"), "a")
+        .mapInArrow(estimate, ", ".join([*(f"{name} long" for name in pair), "estimate double"]))
+        .groupBy("a")
+        .agg(F.max_by(F.struct(*pair), "estimate").alias("pair"))
+        .select("pair.*")
+    )
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -346,6 +253,67 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     return map_texts(pairs, verify, "a long, b long")
 
 
+def _verified_in_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links that join, as `a` and `b`, all components with similar members in a common bucket.
+
+    Buckets with the same largest component are pooled, so a pair is not compared once per band. The
+    nodes outside that component are the rows of a grid, and all nodes its columns.
+    """
+    pooled = members.select("largest", "node", "component").distinct()
+    pooled = saved(pooled.join(texts.select("node", "size"), "node"))
+    is_outside = F.col("component") != F.col("largest")
+    share = F.greatest("size", F.lit(_LEAST_WEIGHT)) / similarity.tile_shingles
+    grids = pooled.groupBy("largest").agg(
+        F.ceil(F.sum(F.when(is_outside, share))).alias("rows"), F.ceil(F.sum(share)).alias("cols")
+    )
+    placed = salted_lookup(pooled, grids, "largest").join(texts.select("node", "text"), "node")
+
+    def dealt(nodes: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
+        return nodes.selectExpr(
+            "largest",
+            "component",
+            "text",
+            f"pmod(xxhash64(node), {own_axis}s) AS {own_axis}",
+            f"explode(sequence(0, {other_axis}s - 1)) AS {other_axis}",
+            f"{own_axis == 'row'} AS is_row",
+        )
+
+    def verify(tile):
+        return _links_in_tile(tile, similarity)
+
+    tiles = stack([dealt(placed.where(is_outside), "row", "col"), dealt(placed, "col", "row")])
+    return tiles.groupBy("largest", "row", "col").applyInArrow(verify, "a long, b long")
+
+
+def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    sets = _shingle_sets(tile["text"], similarity.shingle_words)
+    sizes, is_row = np.array([len(own) for own in sets]), tile["is_row"].to_numpy()
+    rows, columns = np.flatnonzero(is_row), np.flatnonzero(~is_row)
+    shared = _overlaps(sets, is_row)
+    row, column = np.nonzero(similarity.is_reached(shared, sizes[rows, None], sizes[columns]))
+    components = Groups(tile["component"].to_numpy())
+    ends = components.member[np.array([rows[row], columns[column]])]
+    joined_to = components.keys[least_connected(ends, len(components.keys))]
+    return pa.table({"a": components.keys, "b": joined_to}).filter(components.keys != joined_to)
+
+
+def _overlaps(sets: list[np.ndarray], is_row: np.ndarray) -> np.ndarray:
+    """How many elements each set that `is_row` shares with each other set, by matrix products."""
+    owners = np.repeat(np.arange(len(sets)), [len(own) for own in sets])
+    elements = Groups(np.concatenate(sets))
+    on_both_sides = (elements.sum(is_row[owners]) > 0) & (elements.sum(~is_row[owners]) > 0)
+    matters = on_both_sides[elements.member]
+    numbers = (np.cumsum(on_both_sides) - 1)[elements.member[matters]]
+    owners, (chunks, places) = owners[matters], np.divmod(numbers, _SHINGLES_AT_ONCE)
+    shared = np.zeros((is_row.sum(), (~is_row).sum()), np.int64)
+    for chunk in range(chunks.max(initial=-1) + 1):
+        here = chunks == chunk
+        holds = np.zeros((len(sets), places[here].max() + 1), np.float32)
+        holds[owners[here], places[here]] = 1
+        shared += (holds[is_row] @ holds[~is_row].T).astype(np.int64)
+    return shared
+
+
 def _sketch(similarity: Similarity, batch: pa.RecordBatch) -> pa.RecordBatch:
     sets = _shingle_sets(batch["text"], similarity.shingle_words)
     return pa.record_batch(
