@@ -149,14 +149,14 @@ def _telling_seeds(items: DataFrame, overlap: Overlap) -> DataFrame:
     return (
         shared.groupBy("item")
         .agg(F.expr("array_sort(collect_list(struct(place, seed, uses))) AS seeds"))
-        .selectExpr("*", "seeds.uses AS uses", f"size(seeds) + {width - 1} AS n_words")
+        .selectExpr("*", f"size(seeds) + {width - 1} AS n_words")
         .selectExpr(
             "item",
             "seeds",
             f"""element_at(
-                sort_array(transform(sequence(1, size(uses) + {width - 1}), word ->
-                    array_max(slice(uses, greatest(word - {width - 1}, 1), least(word, {width})))
-                ), false),
+                sort_array(transform(sequence(1, n_words), word -> array_max(
+                    slice(seeds, greatest(word - {width - 1}, 1), least(word, {width})).uses
+                )), false),
                 int(ceil(n_words * {overlap.percent} / 100))
             ) AS most_uses""",
         )
