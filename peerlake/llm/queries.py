@@ -127,9 +127,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document holds benchmark items, which ones, and where."""
+    """Whether each document holds benchmark items, which ones, and how much of the best."""
     documents, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
-    return find_contamination(documents, benchmark).drop("key")
+    item_ids = F.array_join(F.col("items.item_id").cast("array<string>"), ",").alias("item_ids")
+    found = find_contamination(documents, benchmark)
+    return found.select("doc_id", "contaminated", "coverage", item_ids)
 
 
 def warc_round_trip(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
