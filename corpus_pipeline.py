@@ -57,11 +57,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, writing each result as Parquet for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = without_leftovers(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply the stages to `documents`, writing each result as Parquet for the next to read.
+
+    Only the last result stays in the shared folder.
+    """
+
+    def apply_stages() -> DataFrame:
+        docs = read_table(spark, sf_dir, "documents")
+        *earlier, last = (stage for _, stage in STAGES)
+        for stage in earlier:
+            docs = without_leftovers(spark, partial(stage, spark, docs, sf_dir))
+        return last(spark, docs, sf_dir)
+
+    return without_leftovers(spark, apply_stages)
 
 
 if __name__ == "__main__":
