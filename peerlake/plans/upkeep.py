@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerlake.operators.frames import local_frame
 from peerlake.sources.files import Location
-from peerlake.sources.store import Store
+from peerlake.sources.store import Files, Store
 
 
 def stored_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -17,6 +17,7 @@ def store_contents(spark: SparkSession, folder: str) -> DataFrame:
 
     No job removes what an earlier run stored. A folder that no table uses was superseded or left by
     a stopped run, and can go once no job and no store that was started from this one reads it.
+    Single files that a deletion has rewritten are listed as unused too.
     """
     store = Store(spark, folder)
     uses = [(path, table) for table, files in store.files.items() for path in files.folders]
@@ -30,4 +31,15 @@ def store_contents(spark: SparkSession, folder: str) -> DataFrame:
         {"path": path, "used_by": sorted({table for used, table in uses if used.startswith(path)})}
         for path in paths
     ]
+    rows += [{"path": path, "used_by": []} for path in _rewritten_files(store)]
     return local_frame(spark, rows, "path string, used_by array<string>")
+
+
+def _rewritten_files(store: Store) -> list[str]:
+    """The store's own files that every table whose folder they lie in has dropped."""
+    dropped, held = set(), set()
+    for files in store.files.values():
+        for folder in (path for path in files.paths if path.startswith(f"{store.folder}/")):
+            for path in Files(files.schema, [folder]).read(store.spark).inputFiles():
+                (dropped if path.endswith(tuple(files.dropped)) else held).add(path)
+    return sorted(dropped - held)

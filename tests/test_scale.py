@@ -73,6 +73,12 @@ def test_ledger_sums_need_one_scan_and_no_join(spark, sample, report):
     assert plan.count("FileScan") == 1 and "Join" not in plan
 
 
+@pytest.mark.parametrize("join", [lookup, salted_lookup])
+def test_keys_of_different_types_are_refused(spark, join):
+    with pytest.raises(TypeError, match="int"):
+        join(spark.range(3).selectExpr("int(id)"), spark.range(3), "id")
+
+
 def test_a_salted_lookup_spreads_hot_and_null_keys_without_adaptive_execution(spark):
     rows = spark.range(30_000).selectExpr(
         "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id"

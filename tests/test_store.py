@@ -25,6 +25,15 @@ def test_a_new_version_replaces_the_old_without_disturbing_its_readers(spark, ma
     assert [used_by for _, used_by in folders] == [[], ["check_outcomes"]]
 
 
+def test_a_file_that_a_deletion_rewrote_is_listed_as_unused(spark, target):
+    store = Store(spark, target)
+    store.commit(replace={"numbers": spark.range(10, numPartitions=2)})
+    store.commit(delete={"numbers": spark.range(1)})
+    assert_same_rows(store.read("numbers"), spark.range(1, 10))
+    (unused,) = [path for path, used_by in tuples(store_contents(spark, target)) if not used_by]
+    assert_same_rows(spark.read.parquet(unused), spark.range(5))
+
+
 def test_the_second_of_two_writers_fails(spark, target):
     first, second = Store(spark, target), Store(spark, target)
     first.commit(replace={"numbers": spark.range(1)})
