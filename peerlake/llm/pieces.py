@@ -2,10 +2,10 @@
 
 import os
 import re
+import sys
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -20,13 +20,13 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from peerlake.llm.arrays import offsets
 from peerlake.llm.documents import id_and_text, map_texts
 from peerlake.llm.shipping import ship_package
-from peerlake.llm.viterbi import Lattice
+from peerlake.llm.viterbi import Lattice, Memo
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # Models are broadcast. One with 256,000 pieces takes under 5 MB.
 MAX_MODEL_BYTES = 64 << 20
-# Each worker remembers the ids of this many words, of up to this many characters.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 600_000, 24
+# Each worker remembers the ids of this many words, in about 100 MB.
+REMEMBERED_WORDS = 600_000
 
 _SPACE_MARK = "▁"
 _Piece = ModelProto.SentencePiece
@@ -101,7 +101,7 @@ class Tokenizer:
         self._ids, self._byte_ids, scores, surfaces = {}, {}, {}, []
         for number, piece in enumerate(proto.pieces):
             if piece.type == _Piece.NORMAL:
-                text = piece.piece.replace(_SPACE_MARK, " ")
+                text = sys.intern(piece.piece.replace(_SPACE_MARK, " "))
                 self._ids[text], scores[text] = number, piece.score
                 surfaces.append(text.encode())
             elif piece.type == _Piece.BYTE:
@@ -114,10 +114,11 @@ class Tokenizer:
             [piece.piece.startswith(_SPACE_MARK) for piece in proto.pieces]
         ) & bool(proto.normalizer_spec.add_dummy_prefix)
         self._lattice = Lattice(scores, merges=trainer.model_type == TrainerSpec.BPE)
-        # All paths converge at the end of a word, unless some piece runs on into the next.
-        spans_words = any(" " in text.lstrip(" ") for text in scores)
-        self._stretches = re.compile("(?s).+" if spans_words else " *[^ ]+| +").findall
-        self._remembered = _Remembered(self._encode_stretch)
+        # All paths converge at the end of a word or line, unless some piece runs on past one.
+        line_end = "\n" if self._byte_ids and not any("\n" in text for text in scores) else ""
+        runs_on = any(" " in text.lstrip(" ") for text in scores)
+        self._stretches = re.compile("(?s).+" if runs_on else f" *[^ {line_end}]+| +|\n+").findall
+        self._remembered = Memo(self._encode_stretch, REMEMBERED_WORDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         packed = []
@@ -129,13 +130,13 @@ class Tokenizer:
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
 
     def _encode_stretch(self, text: str) -> bytes:
-        ids = array("i")
-        for known, pieces in groupby(self._lattice.segment(text), self._ids.__contains__):
-            if known:
-                ids.extend(map(self._ids.get, pieces))
+        ids, known = array("i"), self._ids
+        for piece in self._lattice.segment(text):
+            if piece in known:
+                ids.append(known[piece])
             elif self._byte_ids:
-                ids.extend(map(self._byte_ids.get, "".join(pieces).encode()))
-            else:
+                ids.extend(map(self._byte_ids.get, piece.encode()))
+            elif not ids or ids[-1] != self._unknown:
                 ids.append(self._unknown)
         return ids.tobytes()
 
@@ -152,21 +153,6 @@ class Tokenizer:
         return pa.array(texts, pa.string())
 
 
-class _Remembered(dict):
-    """A bounded memo of a function of short strings, whose hits cost only a dictionary lookup."""
-
-    def __init__(self, function):
-        self._function = function
-
-    def __missing__(self, text: str) -> bytes:
-        value = self._function(text)
-        if len(text) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[text] = value
-        return value
-
-
 @lru_cache(1)
 def _tokenizer(model: bytes) -> Tokenizer:
     return Tokenizer(model)

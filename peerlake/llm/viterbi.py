@@ -8,13 +8,32 @@ neighbours and is impossible otherwise, and the one path left is what merging wo
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from functools import lru_cache
+import sys
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 
 # How far SentencePiece scores an unknown character below its worst piece.
 UNKNOWN_PENALTY = 10.0
-REMEMBERED_NEIGHBOURS = 1 << 18
+REMEMBERED_NEIGHBOURS = 400_000
+
+
+class Memo(dict):
+    """Up to `size` results of a function, whose hits cost only a dictionary lookup.
+
+    When it is full, the newest quarter goes: the keys that came first are the frequent ones.
+    """
+
+    def __init__(self, function: Callable, size: int, longest_key: int = 24):
+        self._function, self._size, self._longest_key = function, size, longest_key
+
+    def __missing__(self, key):
+        value = self._function(key)
+        if len(key) <= self._longest_key:
+            if len(self) >= self._size:
+                for _ in range(self._size // 4):
+                    self.popitem()
+            self[key] = value
+        return value
 
 
 class Lattice:
@@ -22,12 +41,12 @@ class Lattice:
 
     def __init__(self, scores: Mapping[str, float], merges: bool):
         self.scores = scores
-        self.unfinished = {piece[:end] for piece in scores for end in range(len(piece))}
+        self.prefixes = {piece[:end] for piece in scores for end in range(len(piece) + 1)}
         self.suffixes: dict[str, _Suffix] = {}
         self._start = _Suffix(self, "")
-        self._merges = merges
-        self._unknown_score = min(scores.values(), default=0) - UNKNOWN_PENALTY
-        self._may_follow = lru_cache(REMEMBERED_NEIGHBOURS)(self._survive_merging)
+        self._longest = max(map(len, scores))
+        self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
+        self._may_follow = Memo(self._survive_merging, REMEMBERED_NEIGHBOURS) if merges else None
 
     def segment(self, characters: Iterable[str]) -> Iterator[str]:
         """Yield each piece of the best path as soon as no later character can change it.
@@ -39,57 +58,55 @@ class Lattice:
         converge on that path's next boundary, and the piece between the two is committed.
         """
         pieces, totals, holds = [""], [0.0], [1]
-        suffix, window = self._start, 0
-        best_step = self._merged_step if self._merges else self._likeliest_step
+        suffix, window, may_follow = self._start, self._longest, self._may_follow
         for character in characters:
             suffix = suffix[character]
-            piece, total = best_step(suffix.pieces, pieces, totals)
-            holds[-len(piece)] += 1
-            new_window = len(holds) - suffix.reach
-            pieces.append(piece)
-            totals.append(total)
+            if may_follow is None:
+                piece, back = self._likeliest_step(suffix.pieces, totals)
+            else:
+                for piece, back in suffix.pieces:
+                    if back == -1 or may_follow[pieces[back], piece]:
+                        break
+            holds[back] += 1
             holds.append(1)
-            if window == new_window:
-                continue
-            for boundary in range(window, new_window):
-                holds[boundary] -= 1
-                while not holds[boundary]:
-                    boundary -= len(pieces[boundary])
-                    holds[boundary] -= 1
-            committed = 0
-            while committed < new_window and holds[committed] == 1:
-                committed += 1
-                while not holds[committed]:
-                    committed += 1
-                yield pieces[committed]
-            window = new_window - committed
-            del pieces[:committed], totals[:committed], holds[:committed]
+            pieces.append(piece)
+            if len(holds) > window:
+                yield from self._slide_window(pieces, totals, holds)
         rest, boundary = [], len(pieces) - 1
         while boundary:
-            rest.append(pieces[boundary])
-            boundary -= len(pieces[boundary])
+            rest.append(piece := pieces[boundary])
+            boundary -= len(piece)
         yield from reversed(rest)
 
-    def _likeliest_step(
-        self, ending: list[str], pieces: list[str], totals: list[float]
-    ) -> tuple[str, float]:
-        best, best_total = "", -math.inf
-        for piece in ending:
-            total = totals[-len(piece)] + self.scores.get(piece, self._unknown_score)
-            if total > best_total:
-                best, best_total = piece, total
-        return best, best_total
-
-    def _merged_step(
-        self, ending: list[str], pieces: list[str], totals: list[float]
-    ) -> tuple[str, float]:
-        for piece in ending:
-            if len(piece) == 1 or self._may_follow(pieces[-len(piece)], piece):
-                break
-        return piece, 0.0
+    def _slide_window(self, pieces: list[str], totals: list[float], holds: list[int]) -> list[str]:
+        """Let go of the boundary that has left the window; commit and forget what has converged."""
+        boundary = left_behind = len(holds) - 1 - self._longest
+        holds[boundary] -= 1
+        while not holds[boundary]:
+            boundary -= len(pieces[boundary])
+            holds[boundary] -= 1
+        committed, boundary = [], 0
+        while boundary <= left_behind and holds[boundary] == 1:
+            boundary += 1
+            while not holds[boundary]:
+                boundary += 1
+            committed.append(pieces[boundary])
+        del pieces[:boundary], totals[:boundary], holds[:boundary]
+        return committed
 
-    def _survive_merging(self, left: str, right: str) -> bool:
+    def _likeliest_step(
+        self, ending: list[tuple[str, int]], totals: list[float]
+    ) -> tuple[str, int]:
+        """The last piece of the best path to a new boundary, whose score is added to `totals`."""
+        sums = [
+            totals[back] + self.scores.get(piece, self._unknown_score) for piece, back in ending
+        ]
+        totals.append(max(sums))
+        return ending[sums.index(totals[-1])]
+
+    def _survive_merging(self, neighbours: tuple[str, str]) -> bool:
         """Whether merging the characters of two pieces, best and leftmost first, restores them."""
+        left, right = neighbours
         parts = list(left + right)
         while len(parts) > 1:
             gains = [self.scores.get(a + b, -math.inf) for a, b in pairwise(parts)]
@@ -103,21 +120,20 @@ class Lattice:
 class _Suffix(dict):
     """The longest end of the text read so far that begins a piece; maps a character to the next.
 
-    `pieces` are those that end here, longest first, down to the bare character. `reach` is how far
-    back a piece that is still unfinished may have started.
+    `pieces` are those that end here, longest first, down to the bare character, each with its
+    negated length.
     """
 
-    __slots__ = ("_lattice", "_text", "pieces", "reach")
+    __slots__ = ("_lattice", "_text", "pieces")
 
     def __init__(self, lattice: Lattice, text: str):
         self._lattice, self._text = lattice, text
-        ends = [text[start:] for start in range(len(text))]
-        self.pieces = [end for end in ends if end in lattice.scores or len(end) == 1]
-        self.reach = next((len(end) for end in ends if end in lattice.unfinished), 0)
+        ends = [sys.intern(text[start:]) for start in range(len(text))]
+        self.pieces = [(end, -len(end)) for end in ends if end in lattice.scores or len(end) == 1]
 
     def __missing__(self, character: str) -> "_Suffix":
         lattice, text = self._lattice, self._text + character
-        while text not in lattice.unfinished and text not in lattice.scores:
+        while text not in lattice.prefixes:
             text = text[1:]
         if not text:
             return _Suffix(lattice, character)
