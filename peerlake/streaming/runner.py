@@ -128,6 +128,9 @@ class StreamJob:
                 late = materialize(not_seen(rows.where(key <= mark), seen, spec.key, mark))
                 if not late.isEmpty():
                     store.commit(upsert={f"{self.name}_out_of_order": Upsert(late, [spec.key])})
+            elif not ends:
+                # Even an empty first delivery creates the job's tables.
+                store.commit(**handle(rows))
             for end in [*ends[files_per_batch - 1 :: files_per_batch], *ends[-1:]]:
                 if mark is None or end > mark:
                     in_range = key <= end if mark is None else key.between(mark + 1, end)
