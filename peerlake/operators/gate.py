@@ -91,7 +91,7 @@ def judge_swipes(
     # Sorting by date first is free, and lets readers of the written swipes skip other dates.
     by_date = F.shiftleft(F.unix_date("event_date").cast("bigint"), 32) + F.hash(SLICE)
     rows = rows.withColumn("_by_date", by_date)
-    verdicts = _fold(rows, ["_by_date", SLICE, *days.group], order, swipes.columns)
+    verdicts = _judge_days(rows, ["_by_date", SLICE, *days.group], order, swipes.columns)
     return verdicts.withColumn("reason", F.when(judged, F.col("reason")))
 
 
@@ -104,7 +104,7 @@ def _latest_time(direction: int) -> Column:
     return F.max(F.when(F.col("direction") == direction, time))
 
 
-def _fold(rows: DataFrame, keys: list[str], order: str, keep: list[str]) -> DataFrame:
+def _judge_days(rows: DataFrame, keys: list[str], order: str, keep: list[str]) -> DataFrame:
     """The columns `keep` and a `reason`. A row with an `opening` is no swipe but sets the state."""
     day = Window.partitionBy(*keys).orderBy(order)
     so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -131,16 +131,19 @@ def _fold(rows: DataFrame, keys: list[str], order: str, keep: list[str]) -> Data
     )
     traced = traced.withColumn("_offences", F.count_if(offends).over(so_far))
     state = F.struct("_inside", "_latest_entry", "_latest_exit")
-    schema = StructType([rows.schema[name] for name in keep]).add("reason", StringType())
-    folded = (
+    folded = _walk(
         traced.where("_offences > 0")
         .sortWithinPartitions(*keys, order)
         .select(*keep, F.when(offends & (F.col("_offences") == 1), state).alias("opening"))
-        .mapInArrow(judge_sorted_swipes, schema)
     )
     return stack([folded, traced.where("_offences = 0").select(*keep)])
 
 
+def _walk(in_order: DataFrame) -> DataFrame:
+    schema = StructType([*in_order.drop("opening").schema]).add("reason", StringType())
+    return in_order.mapInArrow(judge_sorted_swipes, schema)
+
+
 @dataclass
 class _Slice:
     """What is known of a slice: the range of its times, and where some starting states lead."""
@@ -182,7 +185,7 @@ def _slice_openings(rows: DataFrame, days: OrderedGroups, order: str) -> DataFra
     """
     keys = [SLICE, *days.group]
     cut = materialize(
-        rows.where(days.is_cut()).select(*keys, order, "time_us", "direction", "opening")
+        rows.where(days.is_cut()).select(*keys, order, "time_us", "direction", "opening").distinct()
     )
     chains = _describe_slices(cut, days.group)
     while trials := [trial for chain in chains for trial in _follow(chain)]:
@@ -235,9 +238,11 @@ def _try_starts(
         cut.select(*keys, "opening", F.lit(0).alias("_trial")).schema,
     )
     swipes = cut.where("opening IS NULL").join(F.broadcast(starts.drop("opening")), keys)
-    rows = stack([swipes, starts]).drop(*keys)
-    verdicts = _fold(rows, ["_trial"], order, ["_trial", "time_us", "direction"])
-    accepted = verdicts.where("reason IS NULL")
+    # A trial's state rides on a first swipe in the wrong direction, which changes nothing.
+    wrong_way = F.when(F.col("opening.inside") == 1, ENTRY).otherwise(EXIT)
+    rows = stack([swipes, starts.withColumn("direction", wrong_way)]).drop(*keys)
+    in_order = rows.repartition("_trial").sortWithinPartitions("_trial", order)
+    accepted = _walk(in_order).where("reason IS NULL")
     gains = dict(accepted.groupBy("_trial").agg(_state_after_all()).collect())
     for number, (piece, start) in enumerate(trials):
         turns, *latest = gains.get(number, NEW_DAY)
