@@ -79,20 +79,34 @@ def score_documents(
     def learn_and_score() -> DataFrame:
         chain = _Chain(contexts, root, samples, seed, blocks.count)
         pair_counts = saved(deliver(_total_pairs, blocks.send(chain.count_pairs)))
+        chain, vocabulary = _run_chain(chain, blocks, pair_counts, burn_in + samples)
+        answers = deliver(chain.answer_all, blocks.send(chain.ask_words), vocabulary)
+        return blocks.receive(chain.score, pair_counts, answers, schema=_SCORES)
+
+    scores = without_leftovers(docs.sparkSession, learn_and_score)
+    return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
+
+
+def _run_chain(
+    chain: "_Chain", blocks: Blocks, pair_counts: DataFrame, sweeps: int
+) -> tuple["_Chain", DataFrame]:
+    """The chain and the vocabulary after the sweeps. Their other working tables are removed."""
+
+    def sample() -> DataFrame:
+        nonlocal chain
         menus = saved(blocks.receive(chain.write_menu, pair_counts))
         first_tables = saved(deliver(_total_tallies, only(menus, _TALLIES)))
         vocabulary = saved(deliver(chain.seat_root, first_tables))
         chain = chain.after_sweep(vocabulary)
-        for _ in range(burn_in + samples):
+        for _ in range(sweeps):
             latest = deliver(chain.answer_latest, only(menus, _QUESTIONS), vocabulary)
             further_tables = deliver(chain.seat_contexts, only(menus, _DISHES, _MENU_WORDS), latest)
             vocabulary = saved(deliver(chain.seat_root, first_tables, further_tables, vocabulary))
             chain = chain.after_sweep(vocabulary)
-        answers = deliver(chain.answer_all, blocks.send(chain.ask_words), vocabulary)
-        return blocks.receive(chain.score, pair_counts, answers, schema=_SCORES)
+        return vocabulary
 
-    scores = without_leftovers(docs.sparkSession, learn_and_score)
-    return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
+    vocabulary = without_leftovers(pair_counts.sparkSession, sample)
+    return chain, vocabulary
 
 
 class _Tokens:
