@@ -73,7 +73,10 @@ class Files:
         def scan(*paths: str) -> DataFrame:
             if not paths:
                 return local_frame(spark, [], self.schema)
-            rows = self.scan(spark, paths).drop("_file")
+            if self.dropped or self.partitioned:
+                rows = self.scan(spark, paths).drop("_file")
+            else:
+                rows = spark.read.schema(self.schema).parquet(*paths)
             if matching is None:
                 return rows
             return rows.join(matching, matching.columns, "left_semi").select(*rows.columns)

@@ -23,10 +23,12 @@ class Tables:
             if table not in self.contents:
                 raise KeyError(f"no table {table!r} in the source, which has {list(self.contents)}")
             content = self.contents[table]
-            rows = content.read(self.spark) if isinstance(content, Files) else content
-            declared = ALL_TABLES[table].columns.items()
-            typed = [f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in declared]
-            self._opened[table] = rows.selectExpr(*typed)
+            columns = ALL_TABLES[table].columns
+            if isinstance(content, Files):
+                self._opened[table] = content.read(self.spark).selectExpr(*columns)
+            else:
+                typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()]
+                self._opened[table] = content.selectExpr(*typed)
         return self._opened[table]
 
     def __getattr__(self, table: str) -> DataFrame:
