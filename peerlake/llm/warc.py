@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from peerlake.llm.documents import BATCH_BYTES, saved
 from peerlake.llm.shipping import ship_package
-from peerlake.llm.warc_records import Archive, Record, make_member, split_message
+from peerlake.llm.warc_records import Archive, Damage, Record, make_member, split_message
 from peerlake.operators.joins import hot_keys, salted_lookup
 from peerlake.sources.files import Location
 from peerlake.sources.scratch import without_leftovers
@@ -30,6 +30,8 @@ from peerlake.sources.scratch import without_leftovers
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # A page's id, in the ids of the records written here.
 PAGE_IN_RECORD_ID = r"^<urn:page:(-?[0-9]+):"
+# The `record_type` of a row that stands for unreadable bytes.
+DAMAGED = "damaged"
 
 _RECORDS = pa.schema(
     {
@@ -97,7 +99,11 @@ def write_warc(
 
 
 def read_warc(
-    spark: SparkSession, path: str, range_bytes: int = 32 << 20, payloads: bool = True
+    spark: SparkSession,
+    path: str,
+    range_bytes: int = 32 << 20,
+    payloads: bool = True,
+    strict: bool = True,
 ) -> DataFrame:
     """One row for each record of the `*.warc.gz` files at `path`, with no index needed.
 
@@ -107,7 +113,11 @@ def read_warc(
     The `payload` of an HTTP record is its body as transferred, and of any other its whole block; it
     is null for a revisit, or without `payloads`. `payload_bytes` and the hex SHA-1 `payload_digest`
     are measured, except that for a revisit they are what its headers say of the full payload. No
-    files give no rows, and a damaged file fails the job.
+    files give no rows.
+
+    A damaged file fails the job if `strict`. Otherwise each unreadable stretch is one row of the
+    type `DAMAGED`, with its `offset` and `length`, and reading resumes after it. Two faults less
+    than 64 KB apart count as one stretch, together with the records between them.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
     starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_bytes))
@@ -115,7 +125,7 @@ def read_warc(
     total_bytes = files.agg(F.sum("length")).first()[0] or 0
     tasks = max(total_bytes // range_bytes, spark.sparkContext.defaultParallelism)
     ship_package(spark)
-    task = partial(_read_ranges, range_bytes, payloads)
+    task = partial(_read_ranges, range_bytes, payloads, strict)
     return ranges.repartition(tasks).mapInArrow(task, from_arrow_schema(_RECORDS))
 
 
@@ -175,23 +185,26 @@ def _page_record(page: dict, date: str) -> tuple[dict[str, str], bytes]:
 
 
 def _read_ranges(
-    range_bytes: int, payloads: bool, batches: Iterator[pa.RecordBatch]
+    range_bytes: int, payloads: bool, strict: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for part in (part for batch in batches for part in batch.to_pylist()):
         name, start = part["path"], part["start"]
         files, path = _file_system(name)
         with files.open_input_file(path) as file:
-            for record in Archive(name, file).records(start, start + range_bytes):
-                rows.append({"archive": name, **_describe(record, payloads)})
-                held += len(record.block) + record.end - record.start
+            for record in Archive(name, file).records(start, start + range_bytes, strict):
+                row = {"archive": name, "offset": record.start, "length": record.end - record.start}
+                rows.append(row | _describe(record, payloads))
+                held += row["length"] + len(rows[-1]["payload"] or b"")
                 if held >= BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
                     rows, held = [], 0
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
-def _describe(record: Record, payloads: bool) -> dict:
+def _describe(record: Record | Damage, payloads: bool) -> dict:
+    if isinstance(record, Damage):
+        return {"record_type": DAMAGED, "payload": None}
     headers = record.headers
     is_http = headers.get("content-type", "").startswith("application/http")
     http_headers, payload = split_message(record.block) if is_http else ({}, record.block)
@@ -202,8 +215,6 @@ def _describe(record: Record, payloads: bool) -> dict:
     else:
         size, digest = len(payload), hashlib.sha1(payload).hexdigest()
     return {
-        "offset": record.start,
-        "length": record.end - record.start,
         "record_type": headers["warc-type"],
         "record_id": headers.get("warc-record-id"),
         "refers_to_id": headers.get("warc-refers-to"),

@@ -24,6 +24,13 @@ class Record(NamedTuple):
     end: int
 
 
+class Damage(NamedTuple):
+    """The bytes from where no record could be read to where valid ones follow again."""
+
+    start: int
+    end: int
+
+
 def make_member(headers: Mapping[str, str], block: bytes, level: int) -> bytes:
     lines = [f"{name}: {value}" for name, value in headers.items()]
     head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"]).encode()
@@ -45,20 +52,23 @@ class Archive:
         self._name, self._file, self._size = name, file, file.size()
         self._buffer, self._buffered_from = b"", 0
 
-    def records(self, start: int, end: int) -> Iterator[Record]:
+    def records(self, start: int, end: int, strict: bool = True) -> Iterator[Record | Damage]:
         """The records that begin in a range. Ranges that make up the file give each one once.
 
-        Damage raises ValueError in the range before it, so no record is skipped unnoticed.
+        Damage raises ValueError if `strict`, and is otherwise given once too. No range can validate
+        a start just before damage, so the range that runs into it reads on to the next valid one.
         """
         end = min(end, self._size)
         offset = self._first_record(start, end) if start else 0
         if offset is None:
             return
-        while offset < end and (record := self._record_at(offset)):
-            yield record
-            offset = record.end
-        if not self._begins_records(offset):
-            raise ValueError(f"{self._name} is damaged at or shortly after byte {offset}")
+        while offset < end or not self._begins_records(offset):
+            if (found := self._record_at(offset)) is None:
+                if strict:
+                    raise ValueError(f"{self._name} is damaged at or shortly after byte {offset}")
+                found = Damage(offset, self._first_record(offset + 1, self._size) or self._size)
+            yield found
+            offset = found.end
 
     def _first_record(self, offset: int, end: int) -> int | None:
         while offset < end:
