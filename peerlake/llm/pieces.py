@@ -28,6 +28,8 @@ MAX_MODEL_BYTES = 64 << 20
 # Each worker remembers the ids of this many words, in about 100 MB.
 REMEMBERED_WORDS = 600_000
 
+# A unigram model scores a user-defined piece so much for each byte after its first.
+_USER_DEFINED_BONUS = 0.1
 _SPACE_MARK = "▁"
 _Piece = ModelProto.SentencePiece
 
@@ -94,16 +96,25 @@ class Tokenizer:
         trainer = proto.trainer_spec
         if trainer.model_type not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM):
             raise ValueError("only BPE and unigram models are supported")
-        if any(piece.type in (_Piece.USER_DEFINED, _Piece.UNUSED) for piece in proto.pieces):
-            raise ValueError("models with user-defined or unused pieces are not supported")
+        if any(piece.type == _Piece.UNUSED for piece in proto.pieces):
+            raise ValueError("models with a restricted vocabulary are not supported")
+        merges = trainer.model_type == TrainerSpec.BPE
         self._normalize = SentencePieceProcessor(model_proto=model).normalize
         self._unknown = trainer.unk_id
         self._ids, self._byte_ids, scores, surfaces = {}, {}, {}, []
+        # BPE cuts its user-defined pieces out of the text first, and never merges them.
+        self._symbols: set[str] = set()
         for number, piece in enumerate(proto.pieces):
-            if piece.type == _Piece.NORMAL:
+            if piece.type in (_Piece.NORMAL, _Piece.USER_DEFINED):
                 text = sys.intern(piece.piece.replace(_SPACE_MARK, " "))
-                self._ids[text], scores[text] = number, piece.score
+                self._ids[text] = number
                 surfaces.append(text.encode())
+                if piece.type == _Piece.NORMAL:
+                    scores[text] = piece.score
+                elif merges:
+                    self._symbols.add(text)
+                else:
+                    scores[text] = _USER_DEFINED_BONUS * (len(piece.piece.encode()) - 1)
             elif piece.type == _Piece.BYTE:
                 surfaces.append(bytes.fromhex(piece.piece[3:5]))
                 self._byte_ids[surfaces[-1][0]] = number
@@ -113,11 +124,13 @@ class Tokenizer:
         self._has_added_space = np.array(
             [piece.piece.startswith(_SPACE_MARK) for piece in proto.pieces]
         ) & bool(proto.normalizer_spec.add_dummy_prefix)
-        self._lattice = Lattice(scores, merges=trainer.model_type == TrainerSpec.BPE)
+        self._lattice = Lattice(scores, merges)
         # All paths converge at the end of a word or line, unless some piece runs on past one.
         line_end = "\n" if self._byte_ids and not any("\n" in text for text in scores) else ""
         runs_on = any(" " in text.lstrip(" ") for text in scores)
-        self._stretches = re.compile("(?s).+" if runs_on else f" *[^ {line_end}]+| +|\n+").findall
+        self._words = re.compile("(?s).+" if runs_on else f" *[^ {line_end}]+| +|\n+").findall
+        longest_first = sorted(self._symbols, key=len, reverse=True)
+        self._split_at_symbols = re.compile(f"({'|'.join(map(re.escape, longest_first))})").split
         self._remembered = Memo(self._encode_stretch, REMEMBERED_WORDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -129,9 +142,17 @@ class Tokenizer:
         ids = np.frombuffer(b"".join(packed), np.int32)
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
 
+    def _stretches(self, text: str) -> list[str]:
+        """The parts of a text that no piece runs across."""
+        first, *rest = self._split_at_symbols(text) if self._symbols else [text]
+        stretches = self._words(first)
+        for symbol, following in zip(rest[::2], rest[1::2]):
+            stretches += symbol, *self._words(following)
+        return stretches
+
     def _encode_stretch(self, text: str) -> bytes:
         ids, known = array("i"), self._ids
-        for piece in self._lattice.segment(text):
+        for piece in [text] if text in self._symbols else self._lattice.segment(text):
             if piece in known:
                 ids.append(known[piece])
             elif self._byte_ids:

@@ -43,17 +43,33 @@ def test_sample_documents_encode_as_with_the_library(spark, data_root, model):
     assert dict(tuples(encoded)) == dict(zip(table["doc_id"], expected))
 
 
-def test_unigram_scores_give_the_ids_of_the_library(model):
+def as_unigram(model):
     proto, rng = ModelProto.FromString(model), random.Random(2)
     proto.trainer_spec.model_type = TrainerSpec.UNIGRAM
     for piece in proto.pieces:
         # Made-up scores that add up exactly in single precision.
         piece.score = -rng.randrange(256, 2048) / 128
-    unigram, texts = proto.SerializeToString(), jumbles(600)
+    return proto.SerializeToString()
+
+
+def test_unigram_scores_give_the_ids_of_the_library(model):
+    unigram, texts = as_unigram(model), jumbles(600)
     expected = SentencePieceProcessor(model_proto=unigram).encode(texts)
     assert Tokenizer(unigram).encode(pa.array(texts)).to_pylist() == expected
 
 
+@pytest.mark.parametrize("unigram", [False, True])
+def test_user_defined_pieces_give_the_ids_of_the_library(model, unigram):
+    proto = ModelProto.FromString(as_unigram(model) if unigram else model)
+    for symbol in ("\n", "\n\n", "<0x4", "<0x41><s>", "🦉", "g▁", "▁=-", "heing", "ion="):
+        proto.pieces.add(piece=symbol, type=ModelProto.SentencePiece.USER_DEFINED)
+    extended, texts = proto.SerializeToString(), jumbles(600)
+    tokenizer = Tokenizer(extended)
+    ids = tokenizer.encode(pa.array(texts))
+    assert ids.to_pylist() == SentencePieceProcessor(model_proto=extended).encode(texts)
+    assert tokenizer.decode(ids).to_pylist() == texts
+
+
 def test_the_path_is_the_best_of_all_segmentations():
     rng = random.Random(3)
     pieces = ["a", "b", "ab", "ba", "aa", "bab", "abab", "aaaab"]
