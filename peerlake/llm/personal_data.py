@@ -1,8 +1,8 @@
 """Finding and masking personal data by anchor expansion.
 
 One Aho-Corasick pass finds the anchors: at-signs, digits, schemes and cue words. From each, a small
-parser walks outwards to the boundaries of one kind of item and validates it. A parser never goes
-back over text that it has passed, so the work is linear in the text, whatever it holds.
+parser walks outwards to the boundaries of one kind of item and validates it. A parser reads no
+character more than a few times, so the work is linear in the text, whatever it holds.
 """
 
 import string
@@ -28,6 +28,9 @@ _SECRET = _ALPHANUMERIC | frozenset("-._~+/=!@#$%^&*")
 _IBAN = frozenset(string.ascii_uppercase + string.digits)
 _AFTER_CUE = frozenset(" \t:=#.\"'")
 _NAME = frozenset(string.ascii_letters + string.digits + "'-.")
+# The sizes of the groups in which card numbers are printed, and the big issuers' first digits.
+_CARD_LAYOUTS = {(4, 4, 4, 4), (4, 6, 5), *((size,) for size in range(13, 20))}
+_CARD_ISSUERS = frozenset("3456")
 
 
 class Span(NamedTuple):
@@ -114,9 +117,25 @@ def _ip_address(text: str, anchor: int, after: int, passed: int) -> _Parsed:
 
 def _card(text: str, anchor: int, after: int, passed: int) -> _Parsed:
     end = _joined_runs_end(text, anchor, _DIGITS, " -")
-    digits = [int(digit) for digit in _digits(text[anchor:end])]
+    return anchor, end, _is_card_number(text[anchor:end])
+
+
+def _run_on_card(text: str, anchor: int, after: int, passed: int) -> _Parsed:
+    """A card in a usual layout that runs into a neighbouring number, such as its expiry date."""
+    for most in (4, 3, 1):
+        end = _joined_runs_end(text, anchor, _DIGITS, " -", most)
+        number = text[anchor:end]
+        layout = tuple(map(len, number.replace("-", " ").split()))
+        if layout in _CARD_LAYOUTS and number[0] in _CARD_ISSUERS and _is_card_number(number):
+            sides = text[max(anchor - 2, 0) : anchor][::-1], text[end : end + 2]
+            return anchor, end, any(side[1:] in _DIGITS and side[0] in " -" for side in sides)
+    return anchor, end, False
+
+
+def _is_card_number(number: str) -> bool:
+    digits = [int(digit) for digit in _digits(number)]
     luhn_sum = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
-    return anchor, end, 13 <= len(digits) <= 19 and luhn_sum % 10 == 0
+    return 13 <= len(digits) <= 19 and luhn_sum % 10 == 0
 
 
 def _phone(text: str, anchor: int, after: int, passed: int) -> _Parsed:
@@ -125,6 +144,18 @@ def _phone(text: str, anchor: int, after: int, passed: int) -> _Parsed:
     return anchor, end, valid
 
 
+def _run_on_phone(text: str, anchor: int, after: int, passed: int) -> _Parsed:
+    """As many groups as a phone number can have, where the next number makes the run too long."""
+    run_end = _phone_end(text, after)
+    end, digits = anchor, 0
+    for group in text[after:run_end].split(" "):
+        if digits + len(_digits(group)) > 15:
+            end = after + len(text[after:end].rstrip(" ().-"))
+            return anchor, end, text[after] in _DIGITS and digits >= 9
+        end, digits = end + 1 + len(group), digits + len(_digits(group))
+    return anchor, run_end, False
+
+
 def _local_phone(text: str, anchor: int, after: int, passed: int) -> _Parsed:
     start = _value_start(text, after)
     end = _phone_end(text, start)
@@ -197,6 +228,8 @@ KINDS = {
     "ip": _Kind(tuple(string.digits), _ip_address),
     "card": _Kind(tuple(string.digits), _card),
     "phone": _Kind(("+",), _phone),
+    "run_on_card": _Kind(tuple(string.digits), _run_on_card),
+    "run_on_phone": _Kind(("+",), _run_on_phone),
     "local_phone": _Kind(("tel:", "telephone", "phone", "mobile", "fax"), _local_phone),
     "iban": _Kind(("iban",), _iban),
     "account": _Kind(("account", "acct"), _account),

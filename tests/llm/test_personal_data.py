@@ -114,3 +114,19 @@ def test_masking_merges_overlaps_and_keeps_the_rest(spark):
         ("",),
         (None,),
     ]
+
+
+@pytest.mark.parametrize(
+    ("text", "items"),
+    [
+        ("call +1 (555) 010-0199 192.0.2.17 now", {"+1 (555) 010-0199", "192.0.2.17"}),
+        ("4111 1111 1111 1111 12/29", {"4111 1111 1111 1111"}),
+        ("192.0.2.17 4111-1111-1111-1111", {"192.0.2.17", "4111-1111-1111-1111"}),
+        ("4111111111111111 3782 822463 10005", {"4111111111111111", "3782 822463 10005"}),
+        ("4111 1111 1111 1112 11/29", set()),
+        ("+1234567890123456789 +1 2 1234567890123456", set()),
+        (" ".join(map(str, range(1900, 2030))), set()),
+    ],
+)
+def test_a_neighbouring_number_hides_no_item(text, items):
+    assert {text[start:end] for _, start, end in find_spans(text)} == items
