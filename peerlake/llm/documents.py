@@ -29,6 +29,19 @@ def id_and_text(docs: DataFrame, *others: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *others)
 
 
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """Deal out a table whose scan would leave half the cores idle, ahead of costly work on rows.
+
+    A Parquet row group is read by one task, however long its texts are. A table of many files or
+    row groups is left as it is, so a large corpus is not shuffled.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if 2 * len(table.inputFiles()) > cores:
+        return table
+    busy = table.select(F.spark_partition_id()).distinct().count()
+    return table if 2 * busy > cores else table.repartition(cores)
+
+
 def document_key() -> Column:
     """`key`, which tells rows apart even where `doc_id` is null or used for different texts."""
     doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string")

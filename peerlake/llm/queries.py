@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlake.llm.decontamination import find_contamination
+from peerlake.llm.documents import on_all_cores
 from peerlake.llm.language_model import score_documents
 from peerlake.llm.licenses import scan_licenses
 from peerlake.llm.near_duplicates import Similarity, group_near_duplicates
@@ -33,7 +34,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def sentencepiece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token ids, and whether they decode to its text."""
-    return encode_documents(read_table(spark, folder, "documents"))
+    return encode_documents(on_all_cores(read_table(spark, folder, "documents")))
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +59,7 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     def listed(labels: Column | str) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
 
-    return scan_licenses(read_table(spark, folder, "documents")).select(
+    return scan_licenses(on_all_cores(read_table(spark, folder, "documents"))).select(
         "doc_id",
         "n_words",
         F.size("phrases").cast("long").alias("n_base"),

@@ -1,13 +1,15 @@
-"""Word hashing and packed parcels."""
+"""Word hashing, packed parcels and dealing rows to tasks."""
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from peerlake.llm.documents import on_all_cores
 from peerlake.llm.parcels import Ascending, Counts, Fixed, Flags, Parcel
 from peerlake.llm.words import Words, window_hashes
 from tests.llm.corpus import windows, words_of
+from tests.support import assert_same_rows
 
 QUICK = settings(deadline=None, database=None, derandomize=True)
 
@@ -32,3 +34,14 @@ def test_parcels_return_what_was_packed(records):
     unpacked = parcel.unpack(pa.concat_tables([other_kind, parcel.pack(to, 7, **fields)]))
     assert all(np.array_equal(getattr(unpacked, name), sent) for name, sent in fields.items())
     assert unpacked.sender.tolist() == [7] * len(records)
+
+
+def test_only_a_table_of_few_row_groups_is_dealt_out(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for name, files in (("one", 1), ("many", cores)):
+        spark.range(0, 1000, 1, files).write.parquet(str(tmp_path / name))
+    one, many = (spark.read.parquet(str(tmp_path / name)) for name in ("one", "many"))
+    dealt = on_all_cores(one)
+    assert_same_rows(dealt, one)
+    assert dealt.selectExpr("spark_partition_id()").distinct().count() == cores
+    assert on_all_cores(many) is many
