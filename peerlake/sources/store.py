@@ -193,12 +193,21 @@ class Store:
         return content if isinstance(content, Files) else self.write(table, content)
 
     def _without(self, table: str, old: Files, keys: DataFrame) -> Files:
-        """Rewrite only the files that hold one of the keys. Pending upserts are applied first."""
+        """Rewrite only the files that hold one of the keys, and any pending upserts.
+
+        An upsert may have changed any column outside its key. Rows that are named by such a column
+        can be found only after all upserts are applied, which rewrites the table.
+        """
+
+        def write_remaining(rows: DataFrame) -> Files:
+            remaining = rows.join(keys, keys.columns, "left_anti")
+            return self.write(table, remaining.select(rows.columns))
+
         if old.updates:
-            kept = old.read(self.spark)
-            return self.write(
-                table, kept.join(keys, keys.columns, "left_anti").select(kept.columns)
-            )
+            if not set(keys.columns) <= set(old.key):
+                return write_remaining(old.read(self.spark))
+            pending = dataclasses.replace(old, paths=[]).read(self.spark)
+            old = dataclasses.replace(old, updates=write_remaining(pending).paths)
         if not old.paths:
             return old
         rows = old.scan(self.spark, old.paths)
@@ -206,8 +215,8 @@ class Store:
         touched = [name for (name,) in hits.select("_file").distinct().collect()]
         if not touched:
             return old
-        kept = rows.where(F.col("_file").isin(touched)).join(keys, keys.columns, "left_anti")
-        paths = [*old.paths, *self.write(table, kept.select(rows.columns).drop("_file")).paths]
+        rewritten = write_remaining(rows.where(F.col("_file").isin(touched)).drop("_file"))
+        paths = [*old.paths, *rewritten.paths]
         return dataclasses.replace(old, paths=paths, dropped=[*old.dropped, *touched])
 
     def _appended(self, table: str, old: Files | None, content: DataFrame | Files) -> Files:

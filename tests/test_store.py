@@ -82,3 +82,18 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_deletion_beside_pending_upserts_keeps_the_untouched_files(spark, target):
+    store = Store(spark, target)
+    store.commit(replace={"scores": spark.range(0, 40, 1, 4).selectExpr("id", "0L AS points")})
+    for points in (1, 2):
+        changed = spark.range(points, 5).selectExpr("id", f"{points}L AS points")
+        store.commit(upsert={"scores": Upsert(changed, ["id"])})
+    store.commit(delete={"scores": spark.range(4, 7)})
+    expected = {n: 0 for n in range(40) if n not in (4, 5, 6)} | {1: 1, 2: 2, 3: 2}
+    assert sorted(Store(spark, target).read("scores").collect()) == list(expected.items())
+    assert len(store.files["scores"].dropped) == 1
+
+    store.commit(delete={"scores": spark.range(2, 3).toDF("points")})
+    assert sorted(store.read("scores").collect()) == [row for row in expected.items() if row[1] < 2]
