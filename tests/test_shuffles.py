@@ -2,11 +2,12 @@
 
 import pytest
 
+from peerlake.maintenance.clearing import delete_where
 from peerlake.operators import joins
 from peerlake.plans import publishing
 from peerlake.reports import points
 from peerlake.sources.store import Store, Upsert
-from tests.shuffles import shuffled_rows
+from tests.shuffles import HISTORY_ROWS, long_history, shuffled_rows, shuffles_of_writes
 from tests.support import assert_same_rows, tuples
 
 
@@ -44,3 +45,26 @@ def test_reports_share_one_merge_of_pending_upserts(spark, target, monkeypatch):
     for report in reports:
         published = spark.read.parquet(f"{target}-reports/{report.__name__}")
         assert_same_rows(published, [("a", 4), ("b", -4)])
+
+
+@pytest.mark.parametrize("slice_rows", [3, 100_000])
+def test_rules_are_matched_and_applied_without_shuffling_the_table(
+    spark, make_dataset, target, monkeypatch, slice_rows
+):
+    records, least, most = long_history(), -(2**63), 2**63 - 1
+    records["door_events"] += [(key, "p0", None, 5, 1) for key in (least, -1, most)]
+    rules = [
+        (1, "door_events", "id", "between", ["-1", "1"]),
+        (2, "door_events", "id", "below", ["3"]),
+        (3, "door_events", "id", "between", ["4095", "4096"]),
+        (4, "door_events", "id", "in", ["77", str(most), *map(str, range(10_000, 10_050))]),
+        (5, "door_events", "event_date", "is_null", []),
+    ]
+    source = make_dataset(**records, delete_conditions=rules).path
+    with shuffles_of_writes(spark, monkeypatch, slice_rows) as shuffled:
+        deleted = delete_where(spark, source, target)
+    rule_of = {-1: 1, 0: 1, 1: 1, 2: 2, least: 2, 4095: 3, 4096: 3, 77: 4, most: 4}
+    assert_same_rows(deleted, [("door_events", str(key), rule) for key, rule in rule_of.items()])
+    left = [row for row in records["door_events"] if row[0] not in rule_of]
+    assert_same_rows(Store(spark, target).read("door_events"), left)
+    assert sum(shuffled) < HISTORY_ROWS / 2
