@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from peerlake.maintenance.apply import deleted_before
 from peerlake.maintenance.ledger import ledger_after_import
 from peerlake.operators.frames import stack
-from peerlake.operators.joins import mark_found, without
+from peerlake.operators.joins import mark_found, narrowed, without
 from peerlake.plans.exporting import current_exports, export_tables
 from peerlake.plans.importing import LINE, Delivery, first_lines, typed_records
 from peerlake.plans.loading import Load, load_tables, refuse_any
@@ -158,6 +158,7 @@ def _mark_new_keys(records: DataFrame, stored: Tables | None) -> DataFrame:
             stored[table].selectExpr(f"'{table}' AS fit_for", f"string({spec.key}) AS key")
             for table, spec in RECORD_TABLES.items()
         )
+        taken = narrowed(taken, records.withColumn("key", key), ["fit_for", "key"])
         firsts = without(firsts, taken, ["fit_for", "key"])
     return mark_found(records, firsts.select(*LINE), "is_new")
 

@@ -4,7 +4,7 @@ import pytest
 
 from peerlake.maintenance.clearing import delete_where
 from peerlake.operators import joins
-from peerlake.plans import publishing
+from peerlake.plans import ingesting, publishing
 from peerlake.reports import points
 from peerlake.sources.store import Store, Upsert
 from tests.shuffles import HISTORY_ROWS, long_history, shuffled_rows, shuffles_of_writes
@@ -68,3 +68,22 @@ def test_rules_are_matched_and_applied_without_shuffling_the_table(
     left = [row for row in records["door_events"] if row[0] not in rule_of]
     assert_same_rows(Store(spark, target).read("door_events"), left)
     assert sum(shuffled) < HISTORY_ROWS / 2
+
+
+def test_merging_files_does_not_shuffle_the_stored_tables(spark, make_dataset, monkeypatch):
+    # Made-up files, each with a new record, a stored key and a record that breaks a rule.
+    files = {
+        "checks": ["9000,p1,C1_Kit,2025-01-01", "1,p1,C1_Kit,", "9001,p1,C1_Kit,2024-01-01"],
+        "reviews": ["9000,7,p2,Start,10:00", "1,7,p3,Start,10:00", "9001,8888,p2,Start,10:00"],
+        "door_events": ["9000,p1,2024-01-01,10:00,2", "1,p1,,,1", "9001,p1,2024-01-30,10:00,1"],
+    }
+    lines = [
+        (f"{table}.csv", number, table, ",", text)
+        for table, texts in files.items()
+        for number, text in enumerate(texts, 2)
+    ]
+    source = make_dataset(**long_history(), followup_lines=lines).path
+    with shuffles_of_writes(spark, monkeypatch) as shuffled:
+        counts = ingesting.merge_followup_files(spark, source)
+    assert_same_rows(counts.where("rows_parsed > 0"), [(table, 3, 1, 1, 1) for table in files])
+    assert sum(shuffled) < HISTORY_ROWS / 2
