@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from peerlake.maintenance.apply import deleted_before
 from peerlake.maintenance.ledger import ledger_after_import
-from peerlake.operators.frames import stack
-from peerlake.operators.joins import mark_found, narrowed, without
+from peerlake.operators.frames import is_filled, stack
+from peerlake.operators.joins import narrowed, sparse_lookup
 from peerlake.plans.exporting import current_exports, export_tables
-from peerlake.plans.importing import LINE, Delivery, first_lines, typed_records
+from peerlake.plans.importing import LINE, Delivery, typed_records
 from peerlake.plans.loading import Load, load_tables, refuse_any
 from peerlake.schema import FOLLOWUP_LINES, RECORD_TABLES, TABLES_WITH_IDS
 from peerlake.session import concurrently
@@ -148,19 +148,34 @@ def _ingest(
 
 
 def _mark_new_keys(records: DataFrame, stored: Tables | None) -> DataFrame:
-    """Add `is_new`, for the first record of a key that is not stored. "007" repeats the id "7"."""
-    text = F.col("fields")[0]
+    """Add `is_new`, for the first record of a key that is not stored. "007" repeats the id "7".
+
+    Only keys are shuffled, to find the few that are stored or come more than once.
+    """
+    text, on = F.col("fields")[0], ["fit_for", "key"]
     has_id = F.col("fit_for").isin(*TABLES_WITH_IDS)
     key = F.when(has_id, text.cast("bigint").cast("string")).otherwise(text)
-    firsts = first_lines(records.withColumn("key", key), ["fit_for", "key"])
+    keyed = records.withColumn("key", key)
+    claims = keyed.select(*on, *LINE)
     if stored is not None:
         taken = stack(
             stored[table].selectExpr(f"'{table}' AS fit_for", f"string({spec.key}) AS key")
             for table, spec in RECORD_TABLES.items()
         )
-        taken = narrowed(taken, records.withColumn("key", key), ["fit_for", "key"])
-        firsts = without(firsts, taken, ["fit_for", "key"])
-    return mark_found(records, firsts.select(*LINE), "is_new")
+        # A stored key has no file or line, so it comes before every record.
+        claims = stack([claims, narrowed(taken, claims, on)])
+    contested = materialize(
+        claims.groupBy(*on)
+        .agg(
+            F.min(F.struct(*LINE)).alias("first"),
+            F.expr("count(*) > 1 AND count(line_no) > 0 AS contested"),
+        )
+        .where("contested")
+        .drop("contested")
+    )
+    is_first = F.col("first").isNull() | (F.col("first") == F.struct(*LINE))
+    is_new = (is_filled(*LINE) & is_first).alias("is_new")
+    return sparse_lookup(keyed, contested, on).select(*records.columns, is_new)
 
 
 def _delivered_lines(spark: SparkSession, source: Source, delimiter: str) -> DataFrame:

@@ -87,3 +87,14 @@ def test_merging_files_does_not_shuffle_the_stored_tables(spark, make_dataset, m
         counts = ingesting.merge_followup_files(spark, source)
     assert_same_rows(counts.where("rows_parsed > 0"), [(table, 3, 1, 1, 1) for table in files])
     assert sum(shuffled) < HISTORY_ROWS / 2
+
+
+def test_repeated_keys_are_found_with_one_shuffle(spark, monkeypatch):
+    records = spark.range(5_003).selectExpr(
+        "'a.csv' AS file_name", "id AS line_no", "'friends' AS fit_for"
+    )
+    records = records.selectExpr("*", "array(string(line_no % 5000), 'a', 'b') AS fields")
+    with shuffles_of_writes(spark, monkeypatch) as shuffled:
+        marked = ingesting._mark_new_keys(records, None)
+        assert sum(shuffled) + shuffled_rows(marked) <= 5_003
+    assert_same_rows(marked.where("NOT is_new").select("line_no"), [(5000,), (5001,), (5002,)])
