@@ -3,11 +3,12 @@
 import pytest
 
 from peerlake.maintenance.clearing import delete_where
+from peerlake.maintenance.jobs import replay_request_log
 from peerlake.operators import joins
 from peerlake.plans import ingesting, publishing
 from peerlake.reports import points
 from peerlake.sources.store import Store, Upsert
-from tests.shuffles import HISTORY_ROWS, long_history, shuffled_rows, shuffles_of_writes
+from tests.shuffles import FIRST_DAY, HISTORY_ROWS, long_history, shuffled_rows, shuffles_of_writes
 from tests.support import assert_same_rows, tuples
 
 
@@ -98,3 +99,20 @@ def test_repeated_keys_are_found_with_one_shuffle(spark, monkeypatch):
         marked = ingesting._mark_new_keys(records, None)
         assert sum(shuffled) + shuffled_rows(marked) <= 5_003
     assert_same_rows(marked.where("NOT is_new").select("line_no"), [(5000,), (5001,), (5002,)])
+
+
+def test_replaying_requests_does_not_shuffle_the_history(spark, make_dataset, monkeypatch):
+    start = {"kind": "review", "other_peer": "p2", "task": "C1_Kit", "status": "Start"}
+    requests = [
+        {"seq": 1, "kind": "delete_peer", "peer": "p5"},
+        {"seq": 2, "kind": "delete_check", "check_id": 6},
+        {"seq": 3, "kind": "award", "check_id": 5, "xp_amount": 10},
+        {"seq": 4, "kind": "award", "check_id": 7, "xp_amount": 10},
+        {"seq": 5, "peer": "p1", "request_date": FIRST_DAY, **start},
+    ]
+    source = make_dataset(**long_history(), write_requests=requests).path
+    with shuffles_of_writes(spark, monkeypatch) as shuffled:
+        decided = replay_request_log(spark, source)
+    outcomes = ["accepted", "accepted", "unknown_check", "accepted", "duplicate"]
+    assert_same_rows(decided.select("seq", "outcome"), list(enumerate(outcomes, 1)))
+    assert sum(shuffled) < HISTORY_ROWS / 2
