@@ -6,6 +6,7 @@ from peerlake.maintenance.clearing import delete_where
 from peerlake.maintenance.jobs import replay_request_log
 from peerlake.operators import joins
 from peerlake.plans import ingesting, publishing
+from peerlake.plans.loading import load_dataset
 from peerlake.reports import points
 from peerlake.sources.store import Store, Upsert
 from tests.shuffles import FIRST_DAY, HISTORY_ROWS, long_history, shuffled_rows, shuffles_of_writes
@@ -116,3 +117,24 @@ def test_replaying_requests_does_not_shuffle_the_history(spark, make_dataset, mo
     outcomes = ["accepted", "accepted", "unknown_check", "accepted", "duplicate"]
     assert_same_rows(decided.select("seq", "outcome"), list(enumerate(outcomes, 1)))
     assert sum(shuffled) < HISTORY_ROWS / 2
+
+
+def test_loading_shuffles_a_large_table_once(spark, make_dataset, target, monkeypatch):
+    reviews = [(n, 1, "p0", "Start", n) for n in range(HISTORY_ROWS)]
+    faulty = [(9000, 1, "p0", "Start", 3), (9001, 2, "p0", "Start", 3), (9002, 1, "x", "Start", 3)]
+    untimed = [(9003, 1, "p0", "Start", None), (9004, 1, "p0", "Start", None)]
+    source = make_dataset(
+        peers=[("p0", None)],
+        tasks=[("C1_Kit", None, 100)],
+        checks=[(1, "p0", "C1_Kit", FIRST_DAY)],
+        reviews=reviews + reviews[:5] + (faulty + untimed) * 2,
+    ).path
+    with shuffles_of_writes(spark, monkeypatch, slice_rows=1_000) as shuffled:
+        load_dataset(spark, source, target)
+    store = Store(spark, target)
+    assert_same_rows(store.read("reviews"), reviews + untimed)
+    assert_same_rows(
+        store.read("rejected_reviews").select("id", "rule"),
+        [(9000, "duplicate_row"), (9001, "unknown_check_id"), (9002, "unknown_reviewer")],
+    )
+    assert sum(shuffled) < 1.5 * HISTORY_ROWS
