@@ -78,7 +78,7 @@ def stream_door_gate(
         }
 
     job, logs = StreamJob("door_gate", store, feed), ("accepted_swipes", "refused_swipes")
-    job.run_in_order(open_tables(spark, source), "door_events", judge, logs)
+    job.run_in_order(open_tables(spark, source), "door_events", judge, logs, with_copies=True)
     open_entry = F.when(_inside(), F.col("latest_entry")).otherwise(0)
     return store.get("gate_days", _GATE_DAYS).select(
         *_DAY,

@@ -108,6 +108,7 @@ class StreamJob:
         handle: Callable[[DataFrame], Changes],
         logs: Sequence[str],
         only: Column | str = "true",
+        with_copies: bool = False,
     ) -> None:
         """Hand a table's distinct rows to `handle` in batches that are rising ranges of their key.
 
@@ -115,6 +116,9 @@ class StreamJob:
         matter. Each commit records the highest key handled. A row that arrives below that mark is a
         copy if one of the store's tables `logs` has its key. Otherwise it can no longer be judged
         in its place, and goes to `<name>_out_of_order` instead.
+
+        A `handle` that drops copies itself can take its batches `with_copies`, which spares
+        shuffling and writing them once more.
         """
         store, spec = self.store, ALL_TABLES[table]
         key = F.col(spec.key)
@@ -135,7 +139,8 @@ class StreamJob:
                 if mark is None or end > mark:
                     in_range = key <= end if mark is None else key.between(mark + 1, end)
                     with scratch_scope(store.spark):
-                        changes = handle(materialize(rows.where(in_range).distinct()))
+                        batch = rows.where(in_range)
+                        changes = handle(batch if with_copies else materialize(batch.distinct()))
                         store.commit(**changes, notes={self._high_mark: end})
                     mark = end
 

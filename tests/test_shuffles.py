@@ -9,6 +9,7 @@ from peerlake.plans import ingesting, publishing
 from peerlake.plans.loading import load_dataset
 from peerlake.reports import points
 from peerlake.sources.store import Store, Upsert
+from peerlake.streaming.doors import stream_door_gate
 from tests.shuffles import FIRST_DAY, HISTORY_ROWS, long_history, shuffled_rows, shuffles_of_writes
 from tests.support import assert_same_rows, tuples
 
@@ -138,3 +139,13 @@ def test_loading_shuffles_a_large_table_once(spark, make_dataset, target, monkey
         [(9000, "duplicate_row"), (9001, "unknown_check_id"), (9002, "unknown_reviewer")],
     )
     assert sum(shuffled) < 1.5 * HISTORY_ROWS
+
+
+def test_the_streamed_gate_drops_copies_without_another_shuffle(spark, make_dataset, monkeypatch):
+    swipes = [(n, "p0", FIRST_DAY, n, 1 + n % 2) for n in range(HISTORY_ROWS)]
+    source = make_dataset(door_events=swipes + swipes[::100]).path
+    with shuffles_of_writes(spark, monkeypatch) as shuffled:
+        days = stream_door_gate(spark, source)
+    assert_same_rows(days, [("p0", FIRST_DAY, HISTORY_ROWS, 0, False, HISTORY_ROWS // 2)])
+    # One shuffle lays the log out as a feed, and one brings each day's swipes together.
+    assert sum(shuffled) < 2.5 * HISTORY_ROWS
