@@ -60,6 +60,7 @@ def judge_swipes(
     badge: Sequence[str] = ("peer",),
     judged: Column | None = None,
     openings: DataFrame | None = None,
+    size: int | None = None,
 ) -> DataFrame:
     """Add `reason`: null for an accepted swipe, else "sequence" or "too_early".
 
@@ -73,11 +74,12 @@ def judge_swipes(
         badge: The columns that say whose swipes alternate; not null in judged rows.
         judged: Which rows to judge. The others are passed on without a reason.
         openings: The `badge`, `event_date` and `opening` state of days that have begun already.
+        size: The number of swipes, if known already.
     """
     judged = F.lit(True) if judged is None else judged
     shares_day = judged & F.col("event_date").isNotNull()
     rows = swipes.withColumn("_alone", F.when(shares_day, NO_SWIPE).otherwise(F.col(order)))
-    days = OrderedGroups(rows, [*badge, "event_date", "_alone"], [order])
+    days = OrderedGroups(rows, [*badge, "event_date", "_alone"], [order], size)
     if days.has_crowded_position:
         rows = rows.distinct()
     rows = rows.withColumn("opening", F.lit(None).cast(_STATE_TYPE))

@@ -9,11 +9,11 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from peerlake.operators.frames import stack
+from peerlake.operators.frames import local_frame, stack
 from peerlake.operators.joins import not_seen
 from peerlake.schema import ALL_TABLES
 from peerlake.session import STREAM_STATE_SETTINGS, session_settings
@@ -45,6 +45,19 @@ class Feed:
 BACKFILL = Feed()
 
 
+@dataclass(frozen=True)
+class Extent:
+    """What is known of a batch without reading it again.
+
+    Attributes:
+        size: Its number of rows, copies included, or None if they have yet to be counted.
+        bounds: Rows with the same least and greatest values as the batch in some of its columns.
+    """
+
+    size: int | None
+    bounds: DataFrame
+
+
 class StreamJob:
     """A named stream and the store that holds its results, its progress and its checkpoint.
 
@@ -105,10 +118,11 @@ class StreamJob:
         self,
         tables: Tables,
         table: str,
-        handle: Callable[[DataFrame], Changes],
+        handle: Callable[[DataFrame, Extent], Changes],
         logs: Sequence[str],
         only: Column | str = "true",
         with_copies: bool = False,
+        bounded: Sequence[str] = (),
     ) -> None:
         """Hand a table's distinct rows to `handle` in batches that are rising ranges of their key.
 
@@ -118,15 +132,17 @@ class StreamJob:
         in its place, and goes to `<name>_out_of_order` instead.
 
         A `handle` that drops copies itself can take its batches `with_copies`, which spares
-        shuffling and writing them once more.
+        shuffling and writing them once more. The pass that finds the cuts also gives each batch's
+        `Extent`, with bounds for the key and the columns `bounded`.
         """
         store, spec = self.store, ALL_TABLES[table]
-        key = F.col(spec.key)
+        key, columns = F.col(spec.key), [spec.key, *bounded]
         folder, files_per_batch = self._folder(tables, table)
 
         def handle_ranges(rows: DataFrame, _: int) -> None:
-            ends = sorted(row[1] for row in rows.groupBy("file").agg(F.max(key)).collect())
-            rows, mark = rows.drop("file"), store.notes.get(self._high_mark)
+            mark = store.notes.get(self._high_mark)
+            files = _describe_files(rows, columns, mark)
+            rows, ends = rows.drop("file"), sorted(file.end for file in files)
             if mark is not None:
                 seen = stack(store.read(log).select(key) for log in logs)
                 late = materialize(not_seen(rows.where(key <= mark), seen, spec.key, mark))
@@ -134,14 +150,15 @@ class StreamJob:
                     store.commit(upsert={f"{self.name}_out_of_order": Upsert(late, [spec.key])})
             elif not ends:
                 # Even an empty first delivery creates the job's tables.
-                store.commit(**handle(rows))
+                store.commit(**handle(rows, Extent(0, rows)))
             for end in [*ends[files_per_batch - 1 :: files_per_batch], *ends[-1:]]:
                 if mark is None or end > mark:
                     in_range = key <= end if mark is None else key.between(mark + 1, end)
                     with scratch_scope(store.spark):
                         batch = rows.where(in_range)
-                        changes = handle(batch if with_copies else materialize(batch.distinct()))
-                        store.commit(**changes, notes={self._high_mark: end})
+                        extent = _extent(batch.select(columns), files, mark, end)
+                        batch = batch if with_copies else materialize(batch.distinct())
+                        store.commit(**handle(batch, extent), notes={self._high_mark: end})
                     mark = end
 
         stream = self._reader().schema(spec.ddl).parquet(folder).where(only).where(key.isNotNull())
@@ -198,3 +215,36 @@ def add_to_totals(store: Store, table: str, gains: DataFrame, key: Sequence[str]
     held = store.get(table, gains.schema.toDDL(), matching=gains.select(*key).distinct())
     sums = [F.sum(name).alias(name) for name in gains.columns if name not in key]
     return Upsert(stack([held, gains]).groupBy(*key).agg(*sums), key)
+
+
+def _describe_files(rows: DataFrame, columns: Sequence[str], mark: int | None) -> list[Row]:
+    """Each file's greatest key as `end`, and a summary of its rows above the mark.
+
+    That is their `size`, their least key as `start`, and the `low` and `high` values of the
+    `columns`, of which the key is the first.
+    """
+    key = F.col(columns[0])
+    is_new = F.lit(True) if mark is None else key > mark
+
+    def of_new_rows(extreme: Callable[[Column], Column]) -> Column:
+        return F.struct(*[extreme(F.when(is_new, F.col(name))).alias(name) for name in columns])
+
+    summaries = rows.groupBy("file").agg(
+        F.max(key).alias("end"),
+        F.min(F.when(is_new, key)).alias("start"),
+        F.count_if(is_new).alias("size"),
+        of_new_rows(F.min).alias("low"),
+        of_new_rows(F.max).alias("high"),
+    )
+    return summaries.drop("file").collect()
+
+
+def _extent(batch: DataFrame, files: list[Row], mark: int | None, end: int) -> Extent:
+    """From the batch's files. If it shares one with another batch, only its own rows can tell."""
+    above = -math.inf if mark is None else mark
+    own = [file for file in files if file.end > above and file.start <= end]
+    if any(file.start <= above or file.end > end for file in own):
+        return Extent(None, batch)
+    bounds = [values.asDict() for file in own for values in (file.low, file.high)]
+    size = sum(file.size for file in own)
+    return Extent(size, local_frame(batch.sparkSession, bounds, batch.schema).coalesce(1))

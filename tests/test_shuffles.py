@@ -1,5 +1,7 @@
 """Large tables are shuffled once if a job must judge them, and not at all if it only reads them."""
 
+from datetime import timedelta
+
 import pytest
 
 from peerlake.maintenance.clearing import delete_where
@@ -149,3 +151,16 @@ def test_the_streamed_gate_drops_copies_without_another_shuffle(spark, make_data
     assert_same_rows(days, [("p0", FIRST_DAY, HISTORY_ROWS, 0, False, HISTORY_ROWS // 2)])
     # One shuffle lays the log out as a feed, and one brings each day's swipes together.
     assert sum(shuffled) < 2.5 * HISTORY_ROWS
+
+
+def test_the_streamed_gate_looks_up_only_dates_that_it_has_stored(spark, make_dataset, monkeypatch):
+    # Made up for the test: 150 peers come and go on 20 days, two of which span two batches.
+    swipes = [
+        (n, f"p{n % 150}", FIRST_DAY + timedelta(n // 300), n, 1 + n // 150 % 2)
+        for n in range(HISTORY_ROWS)
+    ]
+    with shuffles_of_writes(spark, monkeypatch) as shuffled:
+        days = stream_door_gate(spark, make_dataset(door_events=swipes).path)
+    assert tuples(days.groupBy("accepted", "campus_us").count()) == [(2, 150, HISTORY_ROWS // 2)]
+    # Summing up the days adds half as many rows to the two shuffles of the swipes.
+    assert sum(shuffled) < 2.85 * HISTORY_ROWS

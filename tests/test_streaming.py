@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from peerlake import Store
 from peerlake.catalog import JOBS
 from peerlake.plain_sql import plain_statements
+from peerlake.sources.tables import open_tables
 from peerlake.streaming.doors import stream_door_gate
 from peerlake.streaming.reviews import (
     stream_points_ledger,
@@ -19,7 +20,7 @@ from peerlake.streaming.reviews import (
     stream_review_durations,
 )
 from peerlake.streaming.rosters import stream_import_peers
-from peerlake.streaming.runner import Feed
+from peerlake.streaming.runner import Feed, StreamJob
 from tests.row_by_row import Programme, distinct_in_order, records_in_order
 from tests.support import (
     assert_same_rows,
@@ -153,6 +154,79 @@ def test_order_comes_from_the_ids_and_a_latecomer_is_set_aside(spark, empty, tmp
     assert_store_holds(spark, target, {"door_gate_out_of_order": [(25, "ann", day, 25, 2)]})
 
 
+def test_the_gate_learns_about_all_batches_in_one_pass(spark, awkward, monkeypatch):
+    frame, passes = type(spark.range(0)), []
+
+    def noting(action):
+        def run(rows):
+            passes.append(any("/scratch-" in file for file in rows.inputFiles()))
+            return action(rows)
+
+        return run
+
+    for name in ("collect", "count"):
+        monkeypatch.setattr(frame, name, noting(getattr(frame, name)))
+    stream_door_gate(spark, awkward.path)
+    assert sum(passes) == 1
+
+
+def test_extents_are_exact_with_resent_rows_and_overlapping_files(spark, empty, tmp_path, target):
+    folder, extents = tmp_path / "feed", []
+    folder.mkdir()
+
+    def note(batch, extent):
+        dates = extent.bounds.selectExpr("min(day(event_date))", "max(day(event_date))").first()
+        extents.append((extent.size, *dates))
+        return {"append": {"log": batch}}
+
+    def run(**files):
+        for name, ids in files.items():
+            swipes = [(n, "ann", date(2024, 5, n) if n < 30 else None, n, 1) for n in ids]
+            write_rows(folder / name, "door_events", swipes)
+        job = StreamJob("notes", Store(spark, target), Feed(str(folder), 1))
+        tables = open_tables(spark, empty.path)
+        job.run_in_order(tables, "door_events", note, ["log"], bounded=["event_date"])
+
+    run(a=[1, 2, 2], b=[3, 5])
+    run(copies=[1], resent=[2, 6, 7], d=[10, 14], overlapping=[12, 16], undated=[30])
+    assert extents == [
+        (3, 1, 2),
+        (2, 3, 5),
+        (2, 6, 7),
+        (None, 10, 14),
+        (None, 16, 16),
+        (1, None, None),
+    ]
+
+
+def test_the_gate_continues_old_days_among_nulls_and_copies(spark, empty, tmp_path, target):
+    old, middle, new = (date(year, 5, 6) for year in (1999, 2024, 2999))
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    # These swipes are made up for the test.
+    deliveries = [
+        [(1, None, middle, 1, 1), (2, "ann", None, 1, 1)],
+        [(3, "ann", old, 10, 1), (4, "ann", middle, 10, 1), (None, "ann", old, 11, 2)],
+        [(5, "ann", None, 12, 2), (6, None, None, None, None)],
+        [(7, "ann", new, 10, 1), *[(8, "ann", middle, 30, 2)] * 2, (9, None, middle, 31, 1)],
+        [(10, "ann", old, 15, 2), (11, "ann", middle, 20, 1), (12, "ann", new, None, 2)],
+    ]
+    for number, swipes in enumerate(deliveries):
+        write_rows(folder / f"{number}.parquet", "door_events", swipes)
+    assert_same_rows(
+        stream_door_gate(spark, empty.path, target, Feed(str(folder), 1)),
+        [
+            ("ann", old, 2, 0, False, 5),
+            ("ann", middle, 2, 1, False, 20),
+            ("ann", new, 1, 0, True, 0),
+        ],
+    )
+    assert_same_rows(
+        Store(spark, target).read("refused_swipes").select("id", "reason"),
+        [*[(n, "ignored") for n in (1, 2, 5, 6, 9, 12)], (11, "too_early")],
+    )
+
+
 def test_a_backfill_takes_several_batches_and_is_not_repeated(spark, awkward, target):
     for _ in range(2):
         stream_review_durations(spark, awkward.path, target, Feed(replay_batches=4))
