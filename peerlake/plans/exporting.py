export_dataset: hold less in each task when counting values

Symptom: Reading a large export back spilled to disk while it counted each column's distinct values.
Evidence: Every value was held with a slot and a counter for all columns, and the counting tasks were sized by compressed bytes. The largest task held 151 MB at ten times sf0.1, where nothing spills yet.
Fix: Values are counted as narrow entries of column and value, in partitions whose number grows with the size of the export.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 993 -> 927 s, shuffle 1.42 -> 1.30 GB, spill 0.32 -> 0.00 GB, read 5.20 -> 5.20 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 705 -> 336 MB; at 6 GB of input CPU 5285 -> 4504 s, shuffle 8.57 -> 8.05 GB, spill 2.96 -> 0.00 GB, read 31.16 -> 31.16 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 940 -> 1074 MB; with hot keys, at 1 GB of input CPU 1052 -> 895 s, shuffle 1.41 -> 1.30 GB, spill 0.32 -> 0.00 GB, read 5.18 -> 5.18 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 705 -> 336 MB.

@@ -4,6 +4,7 @@ Each table goes to `<target>/<table>/`, where any tool can read it. A new export
 once it is complete; nothing else in the target is touched.
 """
 
+import math
 from collections.abc import Iterable
 from contextlib import ExitStack
 from functools import partial
@@ -12,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlake.functions.delimited import first_field, typed_value
-from peerlake.operators.frames import stack
+from peerlake.operators.frames import local_frame, stack
 from peerlake.schema import RECORD_TABLES
-from peerlake.session import concurrently
+from peerlake.session import concurrently, session_settings, shuffle_partitions
 from peerlake.sources.delimited import DelimitedTable
 from peerlake.sources.files import Location, replacing_folder
 from peerlake.sources.scratch import new_folder
@@ -23,6 +24,11 @@ from peerlake.sources.tables import Source, Tables, open_tables
 # Beside a table's files, this one holds their delimiter. Readers skip it for its underscore.
 _DELIMITER_FILE = "_delimiter"
 
+# A task that counts distinct values holds them all, at some twenty times their shuffled size. So it
+# gets those of at most this much text, and small partitions are merged only up to this size.
+TEXT_BYTES_PER_PARTITION = 32 * 2**20
+MERGED_PARTITION_BYTES = 4 * 2**20
+
 
 def export_csv(
     spark: SparkSession,
@@ -49,7 +55,9 @@ def export_dataset(
 ) -> DataFrame:
     """Export all ten tables, and profile each column as read back to show that nothing was lost."""
     written = export_tables(open_tables(spark, source), RECORD_TABLES, target, delimiter)
-    return stack(_column_profile(table, files.read(spark)) for table, files in written.items())
+    profile = stack(_column_profile(table, files.read(spark)) for table, files in written.items())
+    with session_settings(spark, _partitions_for(spark, written.values())):
+        return local_frame(spark, [row.asDict() for row in profile.collect()], profile.schema)
 
 
 def export_tables(
@@ -81,12 +89,45 @@ def current_exports(spark: SparkSession, folder: str) -> dict[str, DelimitedTabl
     }
 
 
+def _partitions_for(spark: SparkSession, written: Iterable[DelimitedTable]) -> dict[str, str]:
+    """Settings under which a larger export is profiled by more tasks instead of larger ones."""
+    needed = max(Location(spark, files.path).size() for files in written) / TEXT_BYTES_PER_PARTITION
+    merging = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    usual = spark._jvm.org.apache.spark.util.Utils.byteStringAsBytes(spark.conf.get(merging))
+    return {
+        "spark.sql.shuffle.partitions": str(max(shuffle_partitions(spark), math.ceil(needed))),
+        merging: str(min(usual, MERGED_PARTITION_BYTES)),
+    }
+
+
 def _column_profile(table: str, rows: DataFrame) -> DataFrame:
     """Rows, nulls and distinct values of every column, from one pass over a table."""
+    values = _value_counts(rows).withColumn("missing", F.expr("number IS NULL AND text IS NULL"))
     figures = ", ".join(
-        f"'{name}', count(*), count(*) - count({name}), count(DISTINCT {name})"
-        for name in rows.columns
+        f"'{name}', zeroifnull(sum(if(place = {place}, count, 0))),"
+        f" zeroifnull(sum(if(place = {place} AND missing, count, 0))),"
+        f" count_if(place = {place} AND NOT missing)"
+        for place, name in enumerate(rows.columns)
     )
     names = "column_name, row_count, null_values, distinct_values"
-    profile = rows.selectExpr(f"stack({len(rows.columns)}, {figures}) AS ({names})")
+    profile = values.selectExpr(f"stack({len(rows.columns)}, {figures}) AS ({names})")
     return profile.select(F.lit(table).alias("table_name"), "*")
+
+
+def _value_counts(rows: DataFrame) -> DataFrame:
+    """The `count` of each value, a `number` or a `text`, in the column at each `place`.
+
+    A `count(DISTINCT)` per column would hold each value with a slot and a counter for all columns.
+    """
+    as_number_and_text = {
+        "string": "bigint(NULL), {}",
+        "date": "bigint(unix_date({})), string(NULL)",
+        "int": "bigint({}), string(NULL)",
+        "bigint": "{}, string(NULL)",
+    }
+    cells = ", ".join(
+        f"{place}, {as_number_and_text[sql_type].format(name)}"
+        for place, (name, sql_type) in enumerate(rows.dtypes)
+    )
+    values = rows.selectExpr(f"stack({len(rows.columns)}, {cells}) AS (place, number, text)")
+    return values.groupBy("place", "number", "text").count()

@@ -1,6 +1,7 @@
 """Importing, loading and exporting. The broken records here are made up for the tests."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date
 from pathlib import Path
@@ -12,6 +13,7 @@ from peerlake import Store
 from peerlake.functions.clock import DAY_US
 from peerlake.functions.delimited import DELIMITERS, fits_table, split_record, typed_fields
 from peerlake.operators.frames import local_frame
+from peerlake.plans import exporting
 from peerlake.plans.exporting import current_exports, export_csv, export_dataset
 from peerlake.plans.importing import import_csv, import_door_files, import_file
 from peerlake.plans.ingesting import (
@@ -29,6 +31,7 @@ from tests.support import (
     Stop,
     assert_same_rows,
     assert_store_holds,
+    plan_of,
     stopping_after_folders,
     tuples,
 )
@@ -175,6 +178,54 @@ def test_any_text_survives_an_export(spark, make_dataset, target, delimiter):
     assert_same_rows(current_exports(spark, target)["peers"].read(spark), rows)
 
 
+def test_an_export_is_profiled_by_narrow_entries_in_tasks_that_follow_its_size(
+    spark, make_dataset, monkeypatch
+):
+    frame, plans = type(spark.range(0)), []
+    collect = frame.collect
+
+    def note_and_collect(rows):
+        plans.append(plan_of(rows))
+        return collect(rows)
+
+    monkeypatch.setattr(frame, "collect", note_and_collect)
+    monkeypatch.setattr(exporting, "TEXT_BYTES_PER_PARTITION", 1_000, raising=False)
+    swipes = [(n, "ann", date(2024, 5, 6), 0, 1) for n in range(1_000, 2_000)]
+    settings = spark.conf.getAll
+    export_dataset(spark, make_dataset(door_events=swipes).path).collect()
+    shuffles = re.findall(r"hashpartitioning\((.*?), (\d+)\)", plans[0])
+    assert len(shuffles) == plans[0].count("FileScan csv") == len(RECORD_TABLES)
+    assert max(len(keys.split(", ")) for keys, _ in shuffles) == 3
+    assert min(int(partitions) for _, partitions in shuffles) > 30
+    assert spark.conf.getAll == settings
+
+
+def test_the_profile_of_an_export_tells_nulls_and_like_values_apart(spark, make_dataset):
+    # These rows are made up for the test.
+    swipes = [
+        *[(0, "0", date(1970, 1, 1), 0, 0)] * 2,
+        (0, "", date(1969, 12, 31), DAY_US, None),
+        (None, "0 ", None, -1, None),
+        (2**63 - 1, None, None, 1, None),
+        (2**63 - 2, None, None, None, -1),
+    ]
+    source = make_dataset(door_events=swipes, peers=[("", None)]).path
+    profile = export_dataset(spark, source)
+    assert_same_rows(
+        profile.where("row_count + null_values + distinct_values > 0").drop("table_name"),
+        [
+            ("id", 6, 1, 3),
+            ("peer", 6, 2, 3),
+            ("event_date", 6, 3, 2),
+            ("time_us", 6, 3, 2),
+            ("direction", 6, 3, 2),
+            ("nickname", 1, 0, 1),
+            ("birthday", 1, 1, 0),
+        ],
+    )
+    assert profile.where("row_count = 0").count() == 29
+
+
 def test_export_dataset_loses_nothing(spark, dataset, target):
     tables = {table: as_exported(rows) for table, rows in dataset.records().items()}
     profile = [
